@@ -1,0 +1,47 @@
+"""Literal datasets and number ranges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The literal readings and integers of the original collection-source job.
+LITERAL_READINGS = [("name_1", 1, 1.0), ("name_2", 1, 1.0), ("name_3", 1, 1.0)]
+LITERAL_VALUES = [1, 2, 4, 56, 7]
+
+
+def literal_readings(spark: SparkSession, like: T.StructType | None = None,
+                     rows=LITERAL_READINGS) -> DataFrame:
+    """Readings from literals, typed like the id, timestamp and temperature
+    fields of `like` (the readings table's schema) when given."""
+    fields = {f.name: f.dataType for f in like.fields} if like is not None else {}
+    schema = T.StructType([
+        T.StructField("id", fields.get("id", T.StringType())),
+        T.StructField("timestamp", fields.get("timestamp", T.LongType())),
+        T.StructField("temperature", fields.get("temperature", T.DoubleType())),
+    ])
+    return spark.createDataFrame(list(rows), schema)
+
+
+def literal_values(spark: SparkSession, values=LITERAL_VALUES) -> DataFrame:
+    """A one-column dataset of integers with their 0-based position in the list."""
+    return spark.createDataFrame([(i, v) for i, v in enumerate(values)],
+                                 "position int, value int")
+
+
+def sequence_range(spark: SparkSession, start: int, end: int,
+                   partitions: int | None = None) -> DataFrame:
+    """The whole numbers `start..end`, both ends included, generated in parallel."""
+    return spark.range(start, end + 1, 1, partitions).withColumnRenamed("id", "value")
+
+
+def sequence_between(df: DataFrame, start: str, end: str) -> DataFrame:
+    """`sequence_range` with both ends taken from a one-row DataFrame, so the
+    bounds never pass through the driver."""
+    bounds = df.select(F.col(start).cast("long").alias("lo"), F.col(end).cast("long").alias("hi"))
+    spark = df.sparkSession
+    row = bounds.first()
+    if row is None or row.lo is None or row.hi is None:
+        return spark.range(0).withColumnRenamed("id", "value")
+    return sequence_range(spark, row.lo, row.hi)
