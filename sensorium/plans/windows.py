@@ -115,7 +115,7 @@ def all_sensors_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ALL_SENSORS_WINDOW_SQL = f"""
 SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 15) AS window_end, count(*) AS count,
-       CAST(sum(CAST(temperature AS DECIMAL(38,10))) FILTER (WHERE {VALID}) AS DOUBLE)
+       CAST(sum(CAST(CASE WHEN {VALID} THEN temperature END AS DECIMAL(38,10))) AS DOUBLE)
          / count(*) FILTER (WHERE {VALID}) AS avg_temp
 FROM {_windowed(15)} GROUP BY ws
 """

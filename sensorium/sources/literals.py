@@ -37,8 +37,8 @@ def sequence_range(spark: SparkSession, start: int, end: int,
 
 
 def sequence_between(df: DataFrame, start: str, end: str) -> DataFrame:
-    """`sequence_range` with both ends taken from a one-row DataFrame, so the
-    bounds never pass through the driver."""
+    """`sequence_range` with both ends read from a one-row DataFrame of bounds
+    (two numbers are fetched; the range itself is generated in parallel)."""
     bounds = df.select(F.col(start).cast("long").alias("lo"), F.col(end).cast("long").alias("hi"))
     spark = df.sparkSession
     row = bounds.first()

@@ -1,0 +1,184 @@
+"""Stateful processors for `transformWithStateInPandas`, one state per key.
+
+Every processor skips rows whose `seq` is not above the last one it handled
+for the key, so copies and replayed input change nothing. Rows of a key in
+one micro-batch are sorted by `seq` before use.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+# Processors are also instantiated in a Python process beside the driver that
+# does not see files added with addPyFile; shipping this module's code inside
+# the pickled processors makes them independent of where the package is installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _fresh(rows: Iterator[pd.DataFrame], last_seq, order=("seq",)) -> pd.DataFrame:
+    pdf = pd.concat(list(rows), ignore_index=True)
+    pdf = pdf.sort_values(list(order), kind="stable").drop_duplicates("seq")
+    if last_seq is not None:
+        pdf = pdf[pdf["seq"] > last_seq]
+    return pdf
+
+
+def _valid(pdf: pd.DataFrame) -> pd.DataFrame:
+    t = pdf["temperature"]
+    return pdf[t.notna() & ~np.isnan(t.astype("float64"))]
+
+
+class JumpAlertProcessor(StatefulProcessor):
+    """Keeps (last seq, previous temperature) per sensor and emits readings
+    whose temperature moved by at least `threshold` from the previous one."""
+
+    OUTPUT = "seq long, id string, temperature double, change double"
+
+    def __init__(self, threshold: float = 10.0):
+        self.threshold = threshold
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("last", "seq long, temperature double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        last = self.state.get() if self.state.exists() else None
+        last_seq, prev = (last[0], last[1]) if last else (None, None)
+        pdf = _fresh(rows, last_seq)
+        if pdf.empty:
+            return
+        new_last_seq = int(pdf["seq"].iloc[-1])
+        pdf = _valid(pdf)
+        if not pdf.empty:
+            temps = pdf["temperature"].astype("float64").to_numpy()
+            prevs = np.concatenate([[np.nan if prev is None else prev], temps[:-1]])
+            change = temps - prevs
+            hit = ~np.isnan(change) & (np.abs(change) >= self.threshold)
+            prev = float(temps[-1])
+            out = pd.DataFrame({"seq": pdf["seq"].to_numpy()[hit], "id": key[0],
+                                "temperature": temps[hit], "change": change[hit]})
+            if len(out):
+                yield out
+        self.state.update((new_last_seq, prev))
+
+    def close(self) -> None:
+        pass
+
+
+class RollingMaxByProcessor(StatefulProcessor):
+    """Keeps each sensor's hottest record (earliest on ties) and emits it for
+    every new valid reading."""
+
+    OUTPUT = "seq long, id string, max_seq long, timestamp long, temperature double"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "best", "last_seq long, max_seq long, timestamp long, temperature double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        last_seq = st[0] if st else None
+        best = (st[1], st[2], st[3]) if st and st[1] is not None else None
+        pdf = _fresh(rows, last_seq)
+        if pdf.empty:
+            return
+        new_last_seq = int(pdf["seq"].iloc[-1])
+        pdf = _valid(pdf)
+        out = []
+        for seq, ts, temp in zip(pdf["seq"].tolist(), pdf["timestamp"].tolist(),
+                                 pdf["temperature"].astype("float64").tolist()):
+            ts = None if ts is None or (isinstance(ts, float) and np.isnan(ts)) else int(ts)
+            if best is None or temp > best[2]:
+                best = (int(seq), ts, temp)
+            out.append((int(seq), key[0], best[0], best[1], best[2]))
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "id", "max_seq", "timestamp", "temperature"]).astype(
+                {"timestamp": "Int64"})
+        self.state.update((new_last_seq, *(best if best else (None, None, None))))
+
+    def close(self) -> None:
+        pass
+
+
+class RunningCountProcessor(StatefulProcessor):
+    """Counts occurrences of a key in arrival order (`line_id`, `position`)
+    and emits the running count of each one."""
+
+    OUTPUT = "line_id long, position int, word string, count long"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("seen", "count long, last_line long, last_pos int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        count, last = (st[0], (st[1], st[2])) if st else (0, None)
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["line_id", "position"])
+        if last is not None:
+            after = (pdf["line_id"] > last[0]) | ((pdf["line_id"] == last[0]) & (pdf["position"] > last[1]))
+            pdf = pdf[after]
+        if pdf.empty:
+            return
+        n = len(pdf)
+        yield pd.DataFrame({"line_id": pdf["line_id"].to_numpy(), "position": pdf["position"].to_numpy(),
+                            "word": key[0], "count": np.arange(count + 1, count + n + 1, dtype="int64")})
+        self.state.update((count + n, int(pdf["line_id"].iloc[-1]), int(pdf["position"].iloc[-1])))
+
+    def close(self) -> None:
+        pass
+
+
+class SustainedRiseProcessor(StatefulProcessor):
+    """The sustained-rise rule with event-time timers: a rise arms a deadline
+    (a timer), a fall cancels it, and the timer fires an alert when the
+    watermark passes it. A reading at or after a pending deadline fires it
+    first and arms a new one."""
+
+    OUTPUT = "id string, alert_time_ms long"
+
+    def __init__(self, interval_s: int = 10):
+        self.interval_ms = int(interval_s) * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("rise", "last_seq long, last double, deadline long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        last_seq, last, deadline = (st[0], st[1], st[2]) if st else (None, None, None)
+        pdf = _fresh(rows, last_seq)
+        if pdf.empty:
+            return
+        new_last_seq = int(pdf["seq"].iloc[-1])
+        pdf = _valid(pdf[pdf["event_ms"].notna()])
+        alerts = []
+        for t, temp in zip(pdf["event_ms"].astype("int64").tolist(),
+                           pdf["temperature"].astype("float64").tolist()):
+            if deadline is not None and t >= deadline:
+                alerts.append(deadline)
+                self.handle.deleteTimer(deadline)
+                deadline, last = None, None
+            if deadline is None and (last is None or temp > last):
+                deadline = t + self.interval_ms
+                self.handle.registerTimer(deadline)
+            elif deadline is not None and temp < last:
+                self.handle.deleteTimer(deadline)
+                deadline = None
+            last = temp
+        self.state.update((new_last_seq, last, deadline))
+        if alerts:
+            yield pd.DataFrame({"id": key[0], "alert_time_ms": alerts})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        fired = expiredTimerInfo.getExpiryTimeInMs()
+        if st and st[2] == fired:
+            self.state.update((st[0], None, None))
+            yield pd.DataFrame({"id": [key[0]], "alert_time_ms": [fired]})
+
+    def close(self) -> None:
+        pass
