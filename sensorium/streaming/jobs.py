@@ -170,14 +170,16 @@ def decode_records(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_p", parsed)
 
 
-def distinct_records(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of a record (same topic, partition, offset)."""
-    if messages.isStreaming:
-        messages = messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
-            ["topic", "partition", "offset"])
-    else:
-        messages = messages.dropDuplicates(["topic", "partition", "offset"])
-    return messages
+def distinct_records(messages: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a record (same topic, partition, offset).
+    On a stream, each partition's highest handled offset is kept in state and
+    only higher offsets pass, which is exact because offsets rise within a
+    partition; the state is one number per partition."""
+    if not messages.isStreaming:
+        return messages.dropDuplicates(["topic", "partition", "offset"])
+    _stateful(messages.sparkSession)
+    return messages.groupBy("topic", "partition").transformWithStateInPandas(
+        P.OffsetDedupProcessor(messages.columns), messages.schema, "Append", "None")
 
 
 def landed_records(decoded: DataFrame) -> DataFrame:
@@ -254,6 +256,8 @@ def topic_upsert_stream(messages: DataFrame, table: DataFrame, out_dir: str, che
         newest = both.groupBy("id").agg(F.max_by(F.struct("temp", "_order"), rank).alias("_r"))
         newest.select("id", "_r.temp", "_r._order").write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
 
-    run_available_now(distinct_records(messages).writeStream.foreachBatch(write), checkpoint)
+    # Copies of a record carry the same order key and value, so the newest-wins
+    # merge needs no de-duplication.
+    run_available_now(messages.writeStream.foreachBatch(write), checkpoint)
     newest_version = spark.read.parquet(out_dir).agg(F.max("v")).first()[0]
     return spark.read.parquet(f"{out_dir}/v={newest_version}").select("id", "temp")

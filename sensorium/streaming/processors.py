@@ -182,3 +182,30 @@ class SustainedRiseProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class OffsetDedupProcessor(StatefulProcessor):
+    """Per topic partition, passes each offset once: records are sorted by
+    offset and those at or below the highest offset already passed are
+    dropped. Offsets rise within a partition, so this removes redelivered
+    copies exactly while keeping one number of state per partition."""
+
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("high", "offset long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        high = self.state.get()[0] if self.state.exists() else None
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("offset", kind="stable")
+        pdf = pdf.drop_duplicates("offset")
+        if high is not None:
+            pdf = pdf[pdf["offset"] > high]
+        if pdf.empty:
+            return
+        self.state.update((int(pdf["offset"].iloc[-1]),))
+        yield pdf[self.columns]
+
+    def close(self) -> None:
+        pass
