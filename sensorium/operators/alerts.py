@@ -19,29 +19,32 @@ KEY = ["id"]
 ORDER = ["seq"]
 
 
-def _chunked(df: DataFrame, chunk_rows: int) -> DataFrame:
-    df = O.with_range_chunks(df, "seq", chunk_rows)
-    return O.distinct_in_order(df, KEY, ORDER)
+def _chunked(df: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
+    raw = O.with_range_chunks(df, "seq", chunk_rows)
+    return raw, O.distinct_in_order(raw, KEY, ORDER)
 
 
-def with_previous(df: DataFrame, col: str) -> DataFrame:
+def with_previous(chunked: tuple[DataFrame, DataFrame], col: str) -> DataFrame:
     """Add `_prev_<col>`: the value of `col` on the key's previous row in seq
-    order, across chunk boundaries. Expects rows from `_chunked`."""
+    order, across chunk boundaries. Takes the pair from `_chunked`; the last
+    value per chunk is aggregated from the rows before de-duplication."""
+    raw, df = chunked
     prev = f"_prev_{col}"
     df = df.withColumn("_lag", F.lag(col).over(O.in_chunk(KEY, ORDER)))
-    last = df.groupBy(*KEY, O.CHUNK).agg(F.max_by(col, "seq").alias("_last"))
+    last = raw.groupBy(*KEY, O.CHUNK).agg(F.max_by(col, "seq").alias("_last"))
     carry = last.select(*KEY, O.CHUNK, F.lag("_last").over(O.over_chunks(KEY)).alias("_carry"))
     df = O.join_summary(df, carry, KEY)
     return (df.withColumn(prev, F.when(F.col(O.POS) == 1, F.col("_carry")).otherwise(F.col("_lag")))
               .drop("_lag", "_carry"))
 
 
-def with_next(df: DataFrame, col: str) -> DataFrame:
+def with_next(chunked: tuple[DataFrame, DataFrame], col: str) -> DataFrame:
     """Add `_next_<col>`: the value of `col` on the key's next row in seq order."""
+    raw, df = chunked
     nxt = f"_next_{col}"
     df = df.withColumn("_lead", F.lead(col).over(O.in_chunk(KEY, ORDER)))
     df = df.withColumn("_is_last", F.lead("seq").over(O.in_chunk(KEY, ORDER)).isNull())
-    first = df.groupBy(*KEY, O.CHUNK).agg(F.min_by(col, "seq").alias("_first"))
+    first = raw.groupBy(*KEY, O.CHUNK).agg(F.min_by(col, "seq").alias("_first"))
     carry = first.select(*KEY, O.CHUNK, F.lead("_first").over(O.over_chunks(KEY)).alias("_carry"))
     df = O.join_summary(df, carry, KEY)
     return (df.withColumn(nxt, F.when(F.col("_is_last"), F.col("_carry")).otherwise(F.col("_lead")))

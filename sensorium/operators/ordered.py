@@ -25,16 +25,38 @@ DEFAULT_CHUNK_ROWS = 2_000_000
 BROADCAST_SUMMARY_ROWS = 1_000_000
 
 
-def with_range_chunks(df: DataFrame, col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+_BOUNDS: dict[tuple, tuple[int, int]] = {}
+
+
+def chunk_bounds(df: DataFrame, col: str, chunk_rows: int, min_chunks: int = 1) -> tuple[int, int]:
+    """(lowest value, chunk width) for `col`, read with one small aggregate and
+    remembered per plan. Chunking stays correct with stale bounds (chunks are a
+    monotone function of the column); only their balance would suffer."""
+    key = (df.semanticHash(), col, chunk_rows, min_chunks)
+    if key not in _BOUNDS:
+        stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
+                       F.count(F.lit(1)).alias("n")).first()
+        if stats is None or stats.lo is None:
+            _BOUNDS[key] = (0, 1 << 62)
+        else:
+            chunks = max(1, math.ceil(stats.n / max(1, chunk_rows)), min(min_chunks, stats.n))
+            _BOUNDS[key] = (int(stats.lo), (int(stats.hi) - int(stats.lo)) // chunks + 1)
+    return _BOUNDS[key]
+
+
+def with_range_chunks(df: DataFrame, col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                      min_chunks: int = 1) -> DataFrame:
     """Add `_chunk`, a monotone function of `col` cutting its range into about
-    `rows / chunk_rows` equal-width pieces. One small aggregate reads the bounds."""
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats.lo is None:
-        return df.withColumn(CHUNK, F.lit(0).cast("long"))
-    chunks = max(1, math.ceil(stats.n / max(1, chunk_rows)))
-    width = (int(stats.hi) - int(stats.lo)) // chunks + 1
-    return df.withColumn(CHUNK, F.expr(f"(`{col}` - {int(stats.lo)}) div {width}"))
+    `rows / chunk_rows` equal-width pieces (at least `min_chunks`). Keyed scans
+    get their parallelism from the keys; scans without keys ask for enough
+    chunks to occupy every core (`spread_chunks`)."""
+    lo, width = chunk_bounds(df, col, chunk_rows, min_chunks)
+    return df.withColumn(CHUNK, F.expr(f"(`{col}` - {lo}) div {width}"))
+
+
+def spread_chunks(df: DataFrame) -> int:
+    """A chunk count that keeps every core busy for a scan without keys."""
+    return 2 * df.sparkSession.sparkContext.defaultParallelism
 
 
 def distinct_in_order(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -77,18 +99,21 @@ def join_summary(df: DataFrame, summary: DataFrame, keys: list[str], how: str =
     return df.join(summary, on, how)
 
 
-def prefix_counts(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (key, chunk): `_off`, the number of rows in earlier chunks of the key.
-    Expects `_pos` from `distinct_in_order`."""
-    counts = df.groupBy(*keys, CHUNK).agg(F.max(POS).alias("_n"))
+def prefix_counts(raw: DataFrame, keys: list[str], distinct: str | None = "seq") -> DataFrame:
+    """Per (key, chunk): `_off`, the number of rows in earlier chunks of the key,
+    counted from the chunked rows before de-duplication (distinct values of
+    `distinct`, or all rows when None) with hash aggregates."""
+    n = F.count_distinct(distinct) if distinct else F.count(F.lit(1))
+    counts = raw.groupBy(*keys, CHUNK).agg(n.alias("_n"))
     return counts.select(*keys, CHUNK,
                          F.coalesce(F.sum("_n").over(before_chunk(keys)), F.lit(0)).cast("long")
                          .alias("_off"))
 
 
-def ordinal(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Add `_k`, the 1-based position of each row within its key over all chunks."""
-    return (join_summary(df, prefix_counts(df, keys), keys)
+def ordinal(df: DataFrame, raw: DataFrame, keys: list[str], distinct: str | None = "seq") -> DataFrame:
+    """Add `_k`, the 1-based position of each row within its key over all
+    chunks. `df` comes from `distinct_in_order` over the chunked rows `raw`."""
+    return (join_summary(df, prefix_counts(raw, keys, distinct), keys)
             .withColumn("_k", F.col("_off") + F.col(POS)).drop("_off"))
 
 

@@ -18,27 +18,29 @@ ORDER = ["seq"]
 
 
 def _prepared(readings: DataFrame, skip_bad_temperature: bool,
-              chunk_rows: int) -> DataFrame:
+              chunk_rows: int) -> tuple[DataFrame, DataFrame]:
+    """(chunked rows, chunked rows without copies and with positions). Chunk
+    summaries that copies cannot change are aggregated from the first."""
     df = readings.select("seq", "id", "timestamp", "temperature")
     if skip_bad_temperature:
         df = df.where(valid_temperature())
-    df = O.with_range_chunks(df, "seq", chunk_rows)
-    return O.distinct_in_order(df, KEY, ORDER)
+    raw = O.with_range_chunks(df, "seq", chunk_rows)
+    return raw, O.distinct_in_order(raw, KEY, ORDER)
 
 
 def keyed_counter(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Number each sensor's readings 1, 2, 3, ... in arrival order."""
-    df = O.ordinal(_prepared(readings, False, chunk_rows), KEY)
-    return df.select("seq", "id", F.col("_k").alias("count"))
+    raw, df = _prepared(readings, False, chunk_rows)
+    return O.ordinal(df, raw, KEY).select("seq", "id", F.col("_k").alias("count"))
 
 
 def rolling_max(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Running maximum temperature per sensor, one row per reading. As with a
     field maximum, the other fields stay those of the sensor's first reading."""
-    df = _prepared(readings, True, chunk_rows)
+    raw, df = _prepared(readings, True, chunk_rows)
     df = df.withColumn("_run", F.max("temperature").over(O.running(KEY, ORDER)))
-    summary = df.groupBy(*KEY, O.CHUNK).agg(F.max("temperature").alias("_cmax"),
-                                          F.min_by("timestamp", "seq").alias("_cts"))
+    summary = raw.groupBy(*KEY, O.CHUNK).agg(F.max("temperature").alias("_cmax"),
+                                           F.min_by("timestamp", "seq").alias("_cts"))
     summary = summary.select(
         *KEY, O.CHUNK,
         F.max("_cmax").over(O.before_chunk(KEY)).alias("_before"),
@@ -57,9 +59,9 @@ def _best_record():
 def rolling_max_by(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """For each reading, the whole record holding the sensor's highest
     temperature so far; the earlier record wins a tie."""
-    df = _prepared(readings, True, chunk_rows).withColumn("_rec", _best_record())
-    df = df.withColumn("_run", F.max("_rec").over(O.running(KEY, ORDER)))
-    summary = df.groupBy(*KEY, O.CHUNK).agg(F.max("_rec").alias("_cbest"))
+    raw, df = _prepared(readings, True, chunk_rows)
+    df = df.withColumn("_run", F.max(_best_record()).over(O.running(KEY, ORDER)))
+    summary = raw.groupBy(*KEY, O.CHUNK).agg(F.max(_best_record()).alias("_cbest"))
     summary = summary.select(*KEY, O.CHUNK,
                              F.max("_cbest").over(O.before_chunk(KEY)).alias("_before"))
     out = O.join_summary(df, summary, KEY).withColumn("_best", F.greatest("_run", "_before"))
@@ -70,9 +72,9 @@ def rolling_max_by(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS)
 def rolling_reduce_max(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Running fold keeping the highest temperature so far with the newest
     reading's own timestamp."""
-    df = _prepared(readings, True, chunk_rows)
+    raw, df = _prepared(readings, True, chunk_rows)
     df = df.withColumn("_run", F.max("temperature").over(O.running(KEY, ORDER)))
-    summary = df.groupBy(*KEY, O.CHUNK).agg(F.max("temperature").alias("_cmax"))
+    summary = raw.groupBy(*KEY, O.CHUNK).agg(F.max("temperature").alias("_cmax"))
     summary = summary.select(*KEY, O.CHUNK,
                              F.max("_cmax").over(O.before_chunk(KEY)).alias("_before"))
     out = O.join_summary(df, summary, KEY)
@@ -95,7 +97,7 @@ def keyed_history(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -
     Lists are first built per (sensor, chunk) and then joined end to end, so
     only the final concatenation per sensor sees the whole list.
     """
-    df = _prepared(readings, False, chunk_rows)
+    _, df = _prepared(readings, False, chunk_rows)
     parts = df.groupBy(*KEY, O.CHUNK).agg(
         F.array_sort(F.collect_list(F.struct("seq", "temperature"))).alias("_items"))
     parts = parts.select(*KEY, O.CHUNK, F.col("_items.temperature").alias("_temps"))
@@ -122,9 +124,10 @@ def latest_per_key(readings: DataFrame, value: str = "temperature") -> DataFrame
 def global_arrival_number(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Number the distinct arrivals 1..N in `seq` order without a single task:
     each seq range is numbered on its own and offset by the counts before it."""
-    df = O.with_range_chunks(readings.select("seq"), "seq", chunk_rows)
-    df = O.distinct_in_order(df, [], ORDER)
-    counts = df.groupBy(O.CHUNK).agg(F.max(O.POS).alias("_n"))
+    seqs = readings.select("seq")
+    raw = O.with_range_chunks(seqs, "seq", chunk_rows, O.spread_chunks(seqs))
+    df = O.distinct_in_order(raw, [], ORDER)
+    counts = raw.groupBy(O.CHUNK).agg(F.count_distinct("seq").alias("_n"))
     offsets = counts.select(O.CHUNK, F.coalesce(
         F.sum("_n").over(Window.orderBy(O.CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).cast("long").alias("_off"))

@@ -22,11 +22,12 @@ ON_TIME, ALLOWED, LATE = "on_time", "allowed", "late"
 def with_prior_max(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One row per distinct seq with a timestamp, plus `_prior_max`: the largest
     timestamp (seconds) among earlier arrivals; null for the first."""
-    df = readings.select("seq", "id", "timestamp", "temperature").where(F.col("timestamp").isNotNull())
-    df = O.distinct_in_order(O.with_range_chunks(df, "seq", chunk_rows), [], ["seq"])
+    timed = readings.select("seq", "id", "timestamp", "temperature").where(F.col("timestamp").isNotNull())
+    raw = O.with_range_chunks(timed, "seq", chunk_rows, O.spread_chunks(timed))
+    df = O.distinct_in_order(raw, [], ["seq"])
     df = df.withColumn("_m", F.max("timestamp").over(
         O.in_chunk([], ["seq"]).rowsBetween(Window.unboundedPreceding, -1)))
-    maxima = df.groupBy(O.CHUNK).agg(F.max("timestamp").alias("_cmax"))
+    maxima = raw.groupBy(O.CHUNK).agg(F.max("timestamp").alias("_cmax"))
     before = maxima.select(O.CHUNK, F.max("_cmax").over(
         Window.orderBy(O.CHUNK).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     df = O.join_summary(df, before, [])

@@ -147,10 +147,10 @@ def sessions(df: DataFrame, time_col: str, gap: int, chunk_rows: int = O.DEFAULT
     Returns one row per session: id, `_start`, `_last`, count.
     """
     keys, order = ["id"], [time_col, "seq"]
-    df = df.where(F.col(time_col).isNotNull())
-    df = O.distinct_in_order(O.with_range_chunks(df, time_col, chunk_rows), keys, order)
+    raw = O.with_range_chunks(df.where(F.col(time_col).isNotNull()), time_col, chunk_rows)
+    df = O.distinct_in_order(raw, keys, order)
     df = df.withColumn("_lag", F.lag(time_col).over(O.in_chunk(keys, order)))
-    bounds = df.groupBy(*keys, O.CHUNK).agg(F.max(time_col).alias("_cmax"))
+    bounds = raw.groupBy(*keys, O.CHUNK).agg(F.max(time_col).alias("_cmax"))
     carry = bounds.select(*keys, O.CHUNK, F.lag("_cmax").over(O.over_chunks(keys)).alias("_carry"))
     df = O.join_summary(df, carry, keys)
     prev = F.when(F.col(O.POS) == 1, F.col("_carry")).otherwise(F.col("_lag"))
@@ -184,9 +184,9 @@ def session_proctime_count(readings: DataFrame, gap_s: int = 1,
 # --- count windows ----------------------------------------------------------------
 
 def _numbered_valid(readings: DataFrame, chunk_rows: int) -> DataFrame:
-    df = readings.select("seq", "id", "temperature").where(valid_temperature())
-    df = O.distinct_in_order(O.with_range_chunks(df, "seq", chunk_rows), ["id"], ["seq"])
-    return O.ordinal(df, ["id"])
+    raw = O.with_range_chunks(readings.select("seq", "id", "temperature").where(valid_temperature()),
+                              "seq", chunk_rows)
+    return O.ordinal(O.distinct_in_order(raw, ["id"], ["seq"]), raw, ["id"])
 
 
 def count_window_tumbling(readings: DataFrame, size: int = 100,
@@ -205,11 +205,13 @@ def count_window_sliding(readings: DataFrame, size: int = 10, slide: int = 2,
     """Every `slide`-th reading of a sensor, the mean over its last `size`
     readings (fewer at the start). Means come from exact prefix sums: the sum
     over readings k-size+1..k is S(k) - S(k-size), found by an equi-join."""
-    df = readings.select("seq", "id", "temperature").where(valid_temperature())
-    df = O.distinct_in_order(O.with_range_chunks(df, "seq", chunk_rows), ["id"], ["seq"])
+    raw = O.with_range_chunks(readings.select("seq", "id", "temperature").where(valid_temperature()),
+                              "seq", chunk_rows)
+    df = O.distinct_in_order(raw, ["id"], ["seq"])
     dec = O.exact_decimal("temperature")
     df = df.withColumn("_run", F.sum(dec).over(O.running(["id"], ["seq"])))
-    totals = df.groupBy("id", O.CHUNK).agg(F.max(O.POS).alias("_n"), F.sum(dec).alias("_sum"))
+    once = raw.groupBy("id", O.CHUNK, "seq").agg(F.first(dec).alias("_t"))
+    totals = once.groupBy("id", O.CHUNK).agg(F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_sum"))
     offsets = totals.select("id", O.CHUNK,
                             F.coalesce(F.sum("_n").over(O.before_chunk(["id"])), F.lit(0)).alias("_off"),
                             F.coalesce(F.sum("_sum").over(O.before_chunk(["id"])), F.lit(0)).alias("_soff"))
