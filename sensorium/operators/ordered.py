@@ -51,7 +51,10 @@ def with_range_chunks(df: DataFrame, col: str, chunk_rows: int = DEFAULT_CHUNK_R
     get their parallelism from the keys; scans without keys ask for enough
     chunks to occupy every core (`spread_chunks`)."""
     lo, width = chunk_bounds(df, col, chunk_rows, min_chunks)
-    return df.withColumn(CHUNK, F.expr(f"(`{col}` - {lo}) div {width}"))
+    if width < (1 << 62) // max(1, DEFAULT_CHUNK_ROWS):
+        return df.withColumn(CHUNK, F.expr(f"(`{col}` - {lo}) div {width}"))
+    # Wide value ranges (such as 64-bit hashes) are offset in decimal arithmetic.
+    return df.withColumn(CHUNK, F.expr(f"CAST((CAST(`{col}` AS DECIMAL(20,0)) - {lo}) div {width} AS BIGINT)"))
 
 
 def spread_chunks(df: DataFrame) -> int:

@@ -129,3 +129,11 @@ SELECT "partition" AS source_partition, "offset" AS source_offset,
             ELSE CAST(temp AS VARCHAR) END || '}' AS value
 FROM records WHERE ok
 """
+
+
+def generate_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A synthetic feed for the sensors of the keyed temperature table: three
+    micro-batches of ten one-second ticks per sensor."""
+    out, ck = _folders(spark, "generate_readings_stream")
+    sensors = read_table(spark, tables_dir, "sensor_temp").select("id")
+    return jobs.generated_readings_stream(sensors, out, ck, ticks_per_batch=10, seed=42, runs=3)

@@ -261,3 +261,21 @@ def topic_upsert_stream(messages: DataFrame, table: DataFrame, out_dir: str, che
     run_available_now(messages.writeStream.foreachBatch(write), checkpoint)
     newest_version = spark.read.parquet(out_dir).agg(F.max("v")).first()[0]
     return spark.read.parquet(f"{out_dir}/v={newest_version}").select("id", "temp")
+
+
+def generated_readings_stream(sensors: DataFrame, out_dir: str, checkpoint: str, ticks_per_batch: int = 1,
+                              seed: int = 0, runs: int = 1, start_ms: int = 1709251200000) -> DataFrame:
+    """Random-walk readings for every sensor, `ticks_per_batch` ticks per
+    sensor and micro-batch, stamped with the wall-clock time of the batch.
+    Each run emits one micro-batch and resumes from the checkpoint; a live
+    feed runs the same query with a processing-time trigger instead."""
+    from sensorium.sources.generator import stream_ticks
+
+    spark = sensors.sparkSession
+    _stateful(spark)
+    ticks, _ = stream_ticks(sensors, ticks_per_batch, seed)
+    walk = ticks.groupBy("id").transformWithStateInPandas(
+        P.RandomWalkProcessor(start_ms), P.RandomWalkProcessor.OUTPUT, "Append", "None")
+    for _ in range(runs):
+        run_available_now(walk.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    return spark.read.parquet(out_dir)

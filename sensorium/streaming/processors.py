@@ -209,3 +209,33 @@ class OffsetDedupProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class RandomWalkProcessor(StatefulProcessor):
+    """Carries each sensor's temperature across micro-batches: the first tick
+    starts from `start_value`, every tick adds its `step`."""
+
+    OUTPUT = "id string, tick long, timestamp long, temperature double, ingest_time timestamp"
+
+    def __init__(self, start_ms: int):
+        self.start_ms = start_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("walk", "tick long, temperature double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("tick")
+        if st is not None:
+            pdf = pdf[pdf["tick"] > st[0]]
+        if pdf.empty:
+            return
+        base = st[1] if st is not None else float(pdf["start_value"].iloc[0])
+        temps = base + np.cumsum(pdf["step"].to_numpy(dtype="float64"))
+        ticks = pdf["tick"].to_numpy(dtype="int64")
+        self.state.update((int(ticks[-1]), float(temps[-1])))
+        yield pd.DataFrame({"id": key[0], "tick": ticks, "timestamp": self.start_ms + (ticks - 1) * 1000,
+                            "temperature": temps, "ingest_time": pdf["ingest_time"].to_numpy()})
+
+    def close(self) -> None:
+        pass
