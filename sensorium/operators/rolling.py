@@ -34,6 +34,14 @@ def keyed_counter(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -
     return O.ordinal(df, raw, KEY).select("seq", "id", F.col("_k").alias("count"))
 
 
+def number_by_shard(df: DataFrame, shard: str, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Number the distinct arrivals of each shard 1, 2, 3, ... in seq order, as
+    a running counter per shard would; `shard` is any column of `df`."""
+    raw = O.with_range_chunks(df.select(shard, "seq"), "seq", chunk_rows)
+    numbered = O.ordinal(O.distinct_in_order(raw, [shard], ORDER), raw, [shard])
+    return numbered.select(shard, "seq", F.col("_k").alias("count"))
+
+
 def rolling_max(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Running maximum temperature per sensor, one row per reading. As with a
     field maximum, the other fields stay those of the sensor's first reading."""

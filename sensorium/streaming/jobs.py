@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.parsing import parse_reading_fields
 from sensorium.functions.text import record_text
+from sensorium.operators import words
 from sensorium.operators.words import tokenize
 from sensorium.session import ensure_state_store, ship_package
 from sensorium.streaming import processors as P
@@ -51,14 +52,37 @@ def word_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> DataF
 
 def running_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """One row per word occurrence with the word's running count. Input must
-    arrive in line_id order across micro-batches."""
+    arrive in line_id order across micro-batches.
+
+    Each micro-batch is numbered with the batch operator (parallel even for a
+    very frequent word) and offset by the word totals before the batch. The
+    totals are a versioned table: batch N reads version N-1 and writes version
+    N, and its rows go to `rows/batch=N`, so a replayed batch rewrites exactly
+    its own output. The table has one row per distinct word.
+    """
     spark = lines.sparkSession
-    _stateful(spark)
-    words = tokenize(lines)
-    counted = words.groupBy("word").transformWithStateInPandas(
-        P.RunningCountProcessor(), P.RunningCountProcessor.OUTPUT, "Append", "None")
-    run_available_now(counted.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+    totals_dir = f"{out_dir}/totals"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        batch = df.persist()
+        try:
+            if batch_id > 0:
+                before = spark.read.parquet(f"{totals_dir}/v={batch_id - 1}")
+            else:
+                before = spark.createDataFrame([], "word string, count long")
+            running = words.running_word_count(batch)
+            rows = running.join(before.withColumnRenamed("count", "_before"), "word", "left").select(
+                "line_id", "position", "word", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count"))
+            rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
+            added = running.groupBy("word").agg(F.max("count").alias("_added"))
+            totals = before.join(added, "word", "full_outer").select(
+                "word", (F.coalesce("count", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("count"))
+            totals.write.mode("overwrite").parquet(f"{totals_dir}/v={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_available_now(lines.writeStream.foreachBatch(write), checkpoint)
+    return read_log(spark, f"{out_dir}/rows")
 
 
 # --- per-sensor state ---------------------------------------------------------------

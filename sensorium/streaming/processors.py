@@ -105,33 +105,6 @@ class RollingMaxByProcessor(StatefulProcessor):
         pass
 
 
-class RunningCountProcessor(StatefulProcessor):
-    """Counts occurrences of a key in arrival order (`line_id`, `position`)
-    and emits the running count of each one."""
-
-    OUTPUT = "line_id long, position int, word string, count long"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("seen", "count long, last_line long, last_pos int")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        st = self.state.get() if self.state.exists() else None
-        count, last = (st[0], (st[1], st[2])) if st else (0, None)
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["line_id", "position"])
-        if last is not None:
-            after = (pdf["line_id"] > last[0]) | ((pdf["line_id"] == last[0]) & (pdf["position"] > last[1]))
-            pdf = pdf[after]
-        if pdf.empty:
-            return
-        n = len(pdf)
-        yield pd.DataFrame({"line_id": pdf["line_id"].to_numpy(), "position": pdf["position"].to_numpy(),
-                            "word": key[0], "count": np.arange(count + 1, count + n + 1, dtype="int64")})
-        self.state.update((count + n, int(pdf["line_id"].iloc[-1]), int(pdf["position"].iloc[-1])))
-
-    def close(self) -> None:
-        pass
-
-
 class SustainedRiseProcessor(StatefulProcessor):
     """The sustained-rise rule with event-time timers: a rise arms a deadline
     (a timer), a fall cancels it, and the timer fires an alert when the
@@ -155,20 +128,24 @@ class SustainedRiseProcessor(StatefulProcessor):
             return
         new_last_seq = int(pdf["seq"].iloc[-1])
         pdf = _valid(pdf[pdf["event_ms"].notna()])
+        pending = deadline
         alerts = []
         for t, temp in zip(pdf["event_ms"].astype("int64").tolist(),
                            pdf["temperature"].astype("float64").tolist()):
             if deadline is not None and t >= deadline:
                 alerts.append(deadline)
-                self.handle.deleteTimer(deadline)
                 deadline, last = None, None
             if deadline is None and (last is None or temp > last):
                 deadline = t + self.interval_ms
-                self.handle.registerTimer(deadline)
             elif deadline is not None and temp < last:
-                self.handle.deleteTimer(deadline)
                 deadline = None
             last = temp
+        # Only the deadline pending after the batch needs a timer.
+        if pending != deadline:
+            if pending is not None:
+                self.handle.deleteTimer(pending)
+            if deadline is not None:
+                self.handle.registerTimer(deadline)
         self.state.update((new_last_seq, last, deadline))
         if alerts:
             yield pd.DataFrame({"id": key[0], "alert_time_ms": alerts})
