@@ -20,7 +20,7 @@ ORDER = ["seq"]
 
 
 def _chunked(df: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
-    raw = O.with_range_chunks(df, "seq", chunk_rows)
+    raw = O.with_key_chunks(df, KEY, "seq", chunk_rows)
     return raw, O.distinct_in_order(raw, KEY, ORDER)
 
 

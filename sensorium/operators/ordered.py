@@ -3,11 +3,12 @@
 Running results (counters, running maxima, previous or next reading) follow the
 order of a column such as `seq`. A plain `Window.partitionBy(key).orderBy(seq)`
 sends every row of a key to one task, so a key holding a third of the data
-would run in a single task. Instead, the order column is cut into equal-width
-ranges ("chunks") sized from the row count. Work runs per (key, chunk); a small
-table of per-chunk summaries is combined with a prefix over chunks and joined
-back. Only that summary table, one row per non-empty (key, chunk), is ordered
-per key.
+would run in a single task. Instead, keys with more than `chunk_rows` rows are
+cut into equal-width ranges of the order column ("chunks") of about
+`chunk_rows` rows each; other keys form one chunk. Work runs per (key, chunk);
+a small table of per-chunk summaries is combined with a prefix over chunks and
+joined back. Only that summary table, one row per non-empty (key, chunk), is
+ordered per key. Scans without keys cut the whole order column into ranges.
 """
 
 from __future__ import annotations
@@ -57,6 +58,27 @@ def with_range_chunks(df: DataFrame, col: str, chunk_rows: int = DEFAULT_CHUNK_R
     return df.withColumn(CHUNK, F.expr(f"CAST((CAST(`{col}` AS DECIMAL(20,0)) - {lo}) div {width} AS BIGINT)"))
 
 
+def with_key_chunks(df: DataFrame, keys: list[str], col: str,
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add `_chunk`: 0 for keys with at most `chunk_rows` rows; keys with more
+    are cut into equal-width ranges of `col` holding about `chunk_rows` rows.
+
+    Per-key bounds come from an aggregate computed inside the same plan. The
+    table of split keys has at most rows / chunk_rows entries, a bound that
+    holds by construction, so it is broadcast.
+    """
+    stats = df.groupBy(*keys).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"),
+                                  F.count(F.lit(1)).alias("_n"))
+    pieces = F.ceil(F.col("_n") / F.lit(max(1, chunk_rows)))
+    split = stats.where(F.col("_n") > F.lit(chunk_rows)).select(
+        *keys, "_lo", (F.expr("(_hi - _lo)") / pieces).cast("long").alias("_w0"))
+    split = split.select(*keys, "_lo", (F.col("_w0") + F.lit(1)).alias("_w"))
+    chunked = df.join(F.broadcast(split), keys, "left")
+    chunk = F.when(F.col("_w").isNull(), F.lit(0).cast("long")).otherwise(
+        F.expr(f"(`{col}` - _lo) div _w"))
+    return chunked.withColumn(CHUNK, chunk).drop("_lo", "_w")
+
+
 def spread_chunks(df: DataFrame) -> int:
     """A chunk count that keeps every core busy for a scan without keys."""
     return 2 * df.sparkSession.sparkContext.defaultParallelism

@@ -24,7 +24,7 @@ def _prepared(readings: DataFrame, skip_bad_temperature: bool,
     df = readings.select("seq", "id", "timestamp", "temperature")
     if skip_bad_temperature:
         df = df.where(valid_temperature())
-    raw = O.with_range_chunks(df, "seq", chunk_rows)
+    raw = O.with_key_chunks(df, KEY, "seq", chunk_rows)
     return raw, O.distinct_in_order(raw, KEY, ORDER)
 
 
@@ -37,7 +37,7 @@ def keyed_counter(readings: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -
 def number_by_shard(df: DataFrame, shard: str, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Number the distinct arrivals of each shard 1, 2, 3, ... in seq order, as
     a running counter per shard would; `shard` is any column of `df`."""
-    raw = O.with_range_chunks(df.select(shard, "seq"), "seq", chunk_rows)
+    raw = O.with_key_chunks(df.select(shard, "seq"), [shard], "seq", chunk_rows)
     numbered = O.ordinal(O.distinct_in_order(raw, [shard], ORDER), raw, [shard])
     return numbered.select(shard, "seq", F.col("_k").alias("count"))
 

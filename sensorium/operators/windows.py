@@ -147,7 +147,7 @@ def sessions(df: DataFrame, time_col: str, gap: int, chunk_rows: int = O.DEFAULT
     Returns one row per session: id, `_start`, `_last`, count.
     """
     keys, order = ["id"], [time_col, "seq"]
-    raw = O.with_range_chunks(df.where(F.col(time_col).isNotNull()), time_col, chunk_rows)
+    raw = O.with_key_chunks(df.where(F.col(time_col).isNotNull()), keys, time_col, chunk_rows)
     df = O.distinct_in_order(raw, keys, order)
     df = df.withColumn("_lag", F.lag(time_col).over(O.in_chunk(keys, order)))
     bounds = raw.groupBy(*keys, O.CHUNK).agg(F.max(time_col).alias("_cmax"))
@@ -184,8 +184,8 @@ def session_proctime_count(readings: DataFrame, gap_s: int = 1,
 # --- count windows ----------------------------------------------------------------
 
 def _numbered_valid(readings: DataFrame, chunk_rows: int) -> DataFrame:
-    raw = O.with_range_chunks(readings.select("seq", "id", "temperature").where(valid_temperature()),
-                              "seq", chunk_rows)
+    raw = O.with_key_chunks(readings.select("seq", "id", "temperature").where(valid_temperature()),
+                            ["id"], "seq", chunk_rows)
     return O.ordinal(O.distinct_in_order(raw, ["id"], ["seq"]), raw, ["id"])
 
 
@@ -205,8 +205,8 @@ def count_window_sliding(readings: DataFrame, size: int = 10, slide: int = 2,
     """Every `slide`-th reading of a sensor, the mean over its last `size`
     readings (fewer at the start). Means come from exact prefix sums: the sum
     over readings k-size+1..k is S(k) - S(k-size), found by an equi-join."""
-    raw = O.with_range_chunks(readings.select("seq", "id", "temperature").where(valid_temperature()),
-                              "seq", chunk_rows)
+    raw = O.with_key_chunks(readings.select("seq", "id", "temperature").where(valid_temperature()),
+                            ["id"], "seq", chunk_rows)
     df = O.distinct_in_order(raw, ["id"], ["seq"])
     dec = O.exact_decimal("temperature")
     df = df.withColumn("_run", F.sum(dec).over(O.running(["id"], ["seq"])))

@@ -25,7 +25,7 @@ def running_word_count(lines: DataFrame, chunk_rows: int = O.DEFAULT_CHUNK_ROWS)
     """Per word occurrence, the word's running count in arrival order
     (line_id, then position). Occurrences are numbered per (word, line range)
     and offset by the word's counts in earlier ranges."""
-    raw = O.with_range_chunks(tokenize(lines), "line_id", chunk_rows)
+    raw = O.with_key_chunks(tokenize(lines), ["word"], "line_id", chunk_rows)
     order = ["line_id", "position"]
     words = raw.withColumn(O.POS, F.row_number().over(O.in_chunk(["word"], order)))
     numbered = O.ordinal(words, raw, ["word"], distinct=None)
