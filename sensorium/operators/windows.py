@@ -56,9 +56,12 @@ def window_end_count(readings: DataFrame, size_s: int = 15) -> DataFrame:
 def window_first_reading(readings: DataFrame, size_s: int = 15) -> DataFrame:
     """The first-arrived reading (smallest seq) of each sensor and window."""
     df = windowed_readings(readings, size_s)
-    first = F.min_by(F.struct("seq", "timestamp", "temperature"), "seq")
-    return (df.groupBy("id", "_ws").agg(first.alias("_r"))
-              .select("id", *window_cols(size_s), "_r.seq", "_r.timestamp", "_r.temperature"))
+    # One scalar min_by per field keeps the aggregate hash-based; seq is unique
+    # per group after de-duplication, so the fields come from the same reading.
+    return (df.groupBy("id", "_ws").agg(F.min("seq").alias("seq"),
+                                        F.min_by("timestamp", "seq").alias("timestamp"),
+                                        F.min_by("temperature", "seq").alias("temperature"))
+              .select("id", *window_cols(size_s), "seq", "timestamp", "temperature"))
 
 
 def window_mean(readings: DataFrame, size_s: int = 15) -> DataFrame:
