@@ -132,8 +132,9 @@ FROM records WHERE ok
 
 
 def generate_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A synthetic feed for the sensors of the keyed temperature table: three
-    micro-batches of ten one-second ticks per sensor."""
+    """A synthetic feed for the sensors of the keyed temperature table: two
+    micro-batches of fifteen one-second ticks per sensor, the second resuming
+    from the first one's checkpoint."""
     out, ck = _folders(spark, "generate_readings_stream")
     sensors = read_table(spark, tables_dir, "sensor_temp").select("id")
-    return jobs.generated_readings_stream(sensors, out, ck, ticks_per_batch=10, seed=42, runs=3)
+    return jobs.generated_readings_stream(sensors, out, ck, ticks_per_batch=15, seed=42, runs=2)

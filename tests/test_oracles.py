@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from sensorium.plans import generate, keyed, lateness, lines, routing, sinks, streams, windows, words
+from sensorium.plans import generate, keyed, lateness, lines, quality, routing, sinks, streams, windows, words
 from tests.compare import diff
 
 CASES = [
@@ -66,6 +66,8 @@ CASES = [
     (sinks.reading_documents_index, sinks.READING_DOCUMENTS_INDEX_SQL),
     (sinks.latest_temperature_upsert, sinks.LATEST_TEMPERATURE_UPSERT_SQL),
     (generate.sequence_range, generate.SEQUENCE_RANGE_SQL),
+    (quality.reading_quality_report, quality.READING_QUALITY_REPORT_SQL),
+    (quality.topic_ingest_report, quality.TOPIC_INGEST_REPORT_SQL),
 ]
 
 STREAM_CASES = [
