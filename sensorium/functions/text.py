@@ -1,4 +1,4 @@
-"""Text rendering and splitting with the semantics of the original record formats."""
+"""Text rendering and splitting for the comma-separated reading format and the record text."""
 
 from __future__ import annotations
 

@@ -62,13 +62,14 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Python steps (grouped pandas folds, partition lifecycles) refer
     to functions of this package; when it is not installed on the executors
-    it is zipped on the driver and distributed with `addPyFile`.
+    it is zipped on the driver and distributed with `addPyFile`. Deployments
+    that install the package on every node set `sensorium.shipPackage=false`.
     """
     import os
     import shutil
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or spark.conf.get("sensorium.shipPackage", "true") == "false":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="sensorium-pkg-")

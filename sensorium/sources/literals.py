@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The literal readings and integers of the original collection-source job.
+# Sample collections: three readings of unit values, and five integers in a fixed order.
 LITERAL_READINGS = [("name_1", 1, 1.0), ("name_2", 1, 1.0), ("name_3", 1, 1.0)]
 LITERAL_VALUES = [1, 2, 4, 56, 7]
 

@@ -4,8 +4,7 @@ from pyspark.sql import SparkSession
 
 READINGS_SCHEMA = "seq long, id string, timestamp long, temperature double"
 
-# The six sample records of the original sensor text file, with their line
-# number as seq.
+# Six sample records of a sensor text file, with their line number as seq.
 SAMPLE = [
     (1, "sensor_1", 12345678, 11.1),
     (2, "sensor_2", 23456789, 22.2),

@@ -1,4 +1,4 @@
-"""Recorded and derived results of the original jobs, and boundary cases."""
+"""Known results on small inputs, and boundary cases of each rule."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,11 +63,11 @@ def test_latest_per_key_on_sample(spark):
 
 
 def test_word_count_of_reconstructed_lines(spark):
-    # Made up for the test: the four lines the original word-count output implies.
-    lines = spark.createDataFrame([(1, "hello world"), (2, "hello flink"), (3, "hello spark"),
-                                   (4, "hello scala")], "line_id long, value string")
+    # Made up for the test: four short lines sharing one word.
+    lines = spark.createDataFrame([(1, "hello world"), (2, "hello stream"), (3, "hello spark"),
+                                   (4, "hello batch")], "line_id long, value string")
     counts = {r.word: r["count"] for r in words.word_count(lines).collect()}
-    assert counts == {"hello": 4, "world": 1, "flink": 1, "spark": 1, "scala": 1}
+    assert counts == {"hello": 4, "world": 1, "stream": 1, "spark": 1, "batch": 1}
     running = [r["count"] for r in words.running_word_count(lines).where("word = 'hello'")
                .orderBy("line_id").collect()]
     assert running == [1, 2, 3, 4]
