@@ -121,3 +121,25 @@ def test_topic_ingest_stream_lands_each_record_once(spark, odd, scratch):
     got = _run_in_steps(spark, parts, messages.schema, os.path.join(scratch, "h", "in"), jobs.topic_ingest_stream)
     want = jobs.landed_records(jobs.decode_records(jobs.distinct_records(messages)))
     assert sorted(spark_rows(got)[1]) == sorted(spark_rows(want)[1])
+
+
+def test_text_file_landing_stream(spark, scratch):
+    from sensorium.plans.lines import read_text_files, stream_text_files
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made up for the test: two small sensor files, one ending without a newline.
+    files = {"a.txt": "sensor_1,10,20.5\nsensor_2,11,bad\n\nsensor_1,12, 21.0\r\n",
+             "b.txt": "id,timestamp,temperature\nsensor_3,5,-1e1"}
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for name, text in files.items():
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write(text)
+        landed = jobs.land_lines_stream(stream_text_files(spark, landing), out, ck)
+    batch = read_text_files(spark, landing)
+    assert batch.count() == 6
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.id, r.timestamp, r.temperature)
+                 for r in landed.collect())
+    assert got == [("a.txt", 1, "sensor_1", 10, 20.5), ("a.txt", 4, "sensor_1", 12, 21.0),
+                   ("b.txt", 2, "sensor_3", 5, -10.0)]
+    assert spark.read.parquet(os.path.join(out, "rejected")).count() == 3
