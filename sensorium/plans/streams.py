@@ -138,3 +138,27 @@ def generate_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _folders(spark, "generate_readings_stream")
     sensors = read_table(spark, tables_dir, "sensor_temp").select("id")
     return jobs.generated_readings_stream(sensors, out, ck, ticks_per_batch=15, seed=42, runs=2)
+
+
+def session_window_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-time sessions (one-second gap) per sensor, emitted as they close."""
+    out, ck = _folders(spark, "session_window_count_stream")
+    return jobs.session_count_stream(stream_table(spark, tables_dir, "readings"), out, ck)
+
+
+def sliding_window_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sensor counts in 15-second windows sliding by one second, emitted as they close."""
+    out, ck = _folders(spark, "sliding_window_count_stream")
+    return jobs.sliding_count_stream(stream_table(spark, tables_dir, "readings"), out, ck)
+
+
+def silence_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silence alerts (10 s) from streamed readings, with event-time timers."""
+    out, ck = _folders(spark, "silence_alert_stream")
+    return jobs.silence_alert_stream(stream_table(spark, tables_dir, "readings"), out, ck)
+
+
+def count_window_sliding_avg_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every second reading of a sensor, the mean of its last ten, from a stream."""
+    out, ck = _folders(spark, "count_window_sliding_avg_stream")
+    return jobs.count_window_stream(stream_table(spark, tables_dir, "readings"), out, ck)

@@ -303,3 +303,56 @@ def generated_readings_stream(sensors: DataFrame, out_dir: str, checkpoint: str,
     for _ in range(runs):
         run_available_now(walk.writeStream.format("parquet").option("path", out_dir), checkpoint)
     return spark.read.parquet(out_dir)
+
+
+def session_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, gap: str = "1 second",
+                         delay: str = "10 seconds") -> DataFrame:
+    """Event-time sessions per sensor, each emitted once the watermark closes it."""
+    df = _watermarked(readings, delay)
+    sessions = (df.groupBy("id", F.session_window("event_time", gap)).agg(F.count(F.lit(1)).alias("count"))
+                .select("id", F.col("session_window.start").alias("session_start"),
+                        F.col("session_window.end").alias("session_end"), "count"))
+    run_available_now(sessions.writeStream.outputMode("append").format("parquet").option("path", out_dir),
+                      checkpoint)
+    return readings.sparkSession.read.parquet(out_dir)
+
+
+def sliding_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: str = "15 seconds",
+                         slide: str = "1 second", delay: str = "1 second") -> DataFrame:
+    """Per-sensor counts in overlapping windows, each emitted once it closes."""
+    counts = (_watermarked(readings, delay).groupBy("id", F.window("event_time", size, slide))
+              .agg(F.count(F.lit(1)).alias("count"))
+              .select("id", F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "count"))
+    run_available_now(counts.writeStream.outputMode("append").format("parquet").option("path", out_dir),
+                      checkpoint)
+    return readings.sparkSession.read.parquet(out_dir)
+
+
+def silence_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10,
+                         delay: str = "10 seconds") -> DataFrame:
+    """Silence alerts with event-time timers; a deadline still pending fires
+    when the watermark passes it."""
+    spark = readings.sparkSession
+    _stateful(spark)
+    df = (readings.where(F.col("timestamp").isNotNull())
+          .withColumn("event_time", F.timestamp_seconds("timestamp"))
+          .withWatermark("event_time", delay)
+          .withColumn("event_ms", F.col("timestamp") * F.lit(1000))
+          .select("seq", "id", "event_ms", "event_time"))
+    alerts = df.groupBy("id").transformWithStateInPandas(
+        P.SilenceProcessor(interval_s), P.SilenceProcessor.OUTPUT, "Append", "EventTime")
+    alerts = alerts.select("id", "seq", F.timestamp_millis("alert_time_ms").alias("alert_time"))
+    run_available_now(alerts.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    return spark.read.parquet(out_dir)
+
+
+def count_window_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: int = 10,
+                        slide: int = 2) -> DataFrame:
+    """Sliding count-window means per sensor from a stream in seq order."""
+    spark = readings.sparkSession
+    _stateful(spark)
+    out = readings.select("seq", "id", "temperature").groupBy("id").transformWithStateInPandas(
+        P.CountWindowProcessor(size, slide), P.CountWindowProcessor.OUTPUT, "Append", "None")
+    run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    return spark.read.parquet(out_dir)

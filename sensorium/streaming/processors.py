@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 # the pickled processors makes them independent of where the package is installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_TEN_PLACES = Decimal("1e-10")
+
 
 def _fresh(rows: Iterator[pd.DataFrame], last_seq, order=("seq",)) -> pd.DataFrame:
     pdf = pd.concat(list(rows), ignore_index=True)
@@ -29,6 +32,13 @@ def _fresh(rows: Iterator[pd.DataFrame], last_seq, order=("seq",)) -> pd.DataFra
     return pdf
 
 
+def _exact_mean(values: list[float]) -> float:
+    """Mean with the sum taken in decimals of ten places, rounded once, as the
+    batch operators compute it."""
+    total = sum((Decimal(repr(v)).quantize(_TEN_PLACES, ROUND_HALF_UP) for v in values), Decimal(0))
+    return float(total) / len(values)
+
+
 def _valid(pdf: pd.DataFrame) -> pd.DataFrame:
     t = pdf["temperature"]
     return pdf[t.notna() & ~np.isnan(t.astype("float64"))]
@@ -216,3 +226,83 @@ class RandomWalkProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class SilenceProcessor(StatefulProcessor):
+    """Each reading arms a deadline (an event-time timer) at its time plus the
+    interval. The sensor's next reading cancels it when earlier than the
+    deadline and fires it otherwise; a timer the watermark passes fires too."""
+
+    OUTPUT = "id string, seq long, alert_time_ms long"
+
+    def __init__(self, interval_s: int = 10):
+        self.interval_ms = int(interval_s) * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("armed", "seq long, deadline long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        armed_seq, deadline = (st[0], st[1]) if st else (None, None)
+        pdf = _fresh(rows, armed_seq)
+        pdf = pdf[pdf["event_ms"].notna()]
+        if pdf.empty:
+            return
+        pending = deadline
+        fired = []
+        for seq, t in zip(pdf["seq"].astype("int64").tolist(), pdf["event_ms"].astype("int64").tolist()):
+            if deadline is not None and t >= deadline:
+                fired.append((armed_seq, deadline))
+            armed_seq, deadline = seq, t + self.interval_ms
+        if pending != deadline:
+            if pending is not None:
+                self.handle.deleteTimer(pending)
+            self.handle.registerTimer(deadline)
+        self.state.update((armed_seq, deadline))
+        if fired:
+            yield pd.DataFrame({"id": key[0], "seq": [s for s, _ in fired], "alert_time_ms": [d for _, d in fired]})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        due = expiredTimerInfo.getExpiryTimeInMs()
+        if st and st[1] == due:
+            self.state.update((st[0], None))
+            yield pd.DataFrame({"id": [key[0]], "seq": [st[0]], "alert_time_ms": [due]})
+
+    def close(self) -> None:
+        pass
+
+
+class CountWindowProcessor(StatefulProcessor):
+    """Sliding count windows per sensor: every `slide`-th valid reading emits
+    the mean of the last `size` readings (fewer at the start). State holds the
+    reading count and at most `size` recent temperatures."""
+
+    OUTPUT = "seq long, id string, n long, avg_temp double"
+
+    def __init__(self, size: int = 10, slide: int = 2):
+        self.size, self.slide = size, slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("recent", "last_seq long, k long, temps array<double>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        last_seq, k, recent = (st[0], st[1], list(st[2])) if st else (None, 0, [])
+        pdf = _fresh(rows, last_seq)
+        if pdf.empty:
+            return
+        new_last_seq = int(pdf["seq"].iloc[-1])
+        out = []
+        for seq, temp in zip(_valid(pdf)["seq"].tolist(), _valid(pdf)["temperature"].astype("float64").tolist()):
+            k += 1
+            recent = (recent + [temp])[-self.size:]
+            if k % self.slide == 0:
+                out.append((int(seq), key[0], len(recent), _exact_mean(recent)))
+        self.state.update((new_last_seq, k, recent))
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "id", "n", "avg_temp"])
+
+    def close(self) -> None:
+        pass

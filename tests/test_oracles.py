@@ -80,6 +80,7 @@ STREAM_CASES = [
     (streams.topic_readings_ingest, streams.TOPIC_READINGS_INGEST_SQL),
     (streams.topic_readings_export, streams.TOPIC_READINGS_EXPORT_SQL),
     (streams.topic_latest_temperature_upsert, streams.TOPIC_LATEST_TEMPERATURE_UPSERT_SQL),
+    (streams.count_window_sliding_avg_stream, windows.COUNT_WINDOW_SLIDING_AVG_SQL),
 ]
 
 

@@ -143,3 +143,27 @@ def test_text_file_landing_stream(spark, scratch):
     assert got == [("a.txt", 1, "sensor_1", 10, 20.5), ("a.txt", 4, "sensor_1", 12, 21.0),
                    ("b.txt", 2, "sensor_3", 5, -10.0)]
     assert spark.read.parquet(os.path.join(out, "rejected")).count() == 3
+
+
+def test_streamed_windows_and_alerts_match_batch_once_closed(spark, odd, scratch):
+    from sensorium.operators import windows
+
+    readings = read_table(spark, odd, "readings")
+    source = stream_files(spark, os.path.join(odd, "readings.parquet"), readings.schema)
+    counts = jobs.count_window_stream(source, os.path.join(scratch, "cw"), os.path.join(scratch, "cwck"))
+    assert sorted(spark_rows(counts)[1]) == sorted(spark_rows(windows.count_window_sliding(readings, 10, 2))[1])
+
+    # Event-time outputs: everything the final watermark has closed equals the batch result.
+    max_ts = readings.agg(F.max("timestamp")).first()[0]
+    sessions = jobs.session_count_stream(source, os.path.join(scratch, "se"), os.path.join(scratch, "seck"))
+    batch = windows.session_count(readings, 1)
+    closed = F.col("session_end") <= F.timestamp_seconds(F.lit(max_ts - 10))
+    assert sorted(spark_rows(sessions.where(closed))[1]) == sorted(spark_rows(batch.where(closed))[1])
+    sliding = jobs.sliding_count_stream(source, os.path.join(scratch, "sl"), os.path.join(scratch, "slck"))
+    batch = windows.sliding_count(readings, 15, 1)
+    closed = F.col("window_end") <= F.timestamp_seconds(F.lit(max_ts - 1))
+    assert sorted(spark_rows(sliding.where(closed))[1]) == sorted(spark_rows(batch.where(closed))[1])
+    silence = jobs.silence_alert_stream(source, os.path.join(scratch, "si"), os.path.join(scratch, "sick"))
+    batch = alerts.silence_alert(readings, 10)
+    closed = F.col("alert_time") <= F.timestamp_seconds(F.lit(max_ts - 10))
+    assert sorted(spark_rows(silence.where(closed))[1]) == sorted(spark_rows(batch.where(closed))[1])
