@@ -162,3 +162,21 @@ def count_window_sliding_avg_stream(spark: SparkSession, tables_dir: str) -> Dat
     """Every second reading of a sensor, the mean of its last ten, from a stream."""
     out, ck = _folders(spark, "count_window_sliding_avg_stream")
     return jobs.count_window_stream(stream_table(spark, tables_dir, "readings"), out, ck)
+
+
+def keyed_counter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's readings numbered in arrival order, from a stream."""
+    out, ck = _folders(spark, "keyed_counter_stream")
+    return jobs.keyed_counter_stream(stream_table(spark, tables_dir, "readings"), out, ck)
+
+
+def rolling_max_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running maximum per sensor with its first reading's timestamp, from a stream."""
+    out, ck = _folders(spark, "rolling_max_stream")
+    return jobs.running_max_stream(stream_table(spark, tables_dir, "readings"), out, ck, keep="first")
+
+
+def rolling_reduce_max_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running maximum per sensor with each reading's own timestamp, from a stream."""
+    out, ck = _folders(spark, "rolling_reduce_max_stream")
+    return jobs.running_max_stream(stream_table(spark, tables_dir, "readings"), out, ck, keep="own")

@@ -356,3 +356,23 @@ def count_window_stream(readings: DataFrame, out_dir: str, checkpoint: str, size
         P.CountWindowProcessor(size, slide), P.CountWindowProcessor.OUTPUT, "Append", "None")
     run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
     return spark.read.parquet(out_dir)
+
+
+def keyed_counter_stream(readings: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Each sensor's readings numbered 1, 2, 3, ... from a stream in seq order."""
+    spark = readings.sparkSession
+    _stateful(spark)
+    out = readings.select("seq", "id").groupBy("id").transformWithStateInPandas(
+        P.KeyedCounterProcessor(), P.KeyedCounterProcessor.OUTPUT, "Append", "None")
+    run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    return spark.read.parquet(out_dir)
+
+
+def running_max_stream(readings: DataFrame, out_dir: str, checkpoint: str, keep: str = "first") -> DataFrame:
+    """Running maximum per sensor from a stream; see `RunningMaxProcessor`."""
+    spark = readings.sparkSession
+    _stateful(spark)
+    out = readings.select("seq", "id", "timestamp", "temperature").groupBy("id").transformWithStateInPandas(
+        P.RunningMaxProcessor(keep), P.RunningMaxProcessor.OUTPUT, "Append", "None")
+    run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    return spark.read.parquet(out_dir)

@@ -306,3 +306,67 @@ class CountWindowProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class KeyedCounterProcessor(StatefulProcessor):
+    """Numbers each sensor's readings 1, 2, 3, ... in seq order."""
+
+    OUTPUT = "seq long, id string, count long"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("counter", "last_seq long, count long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        last_seq, count = (st[0], st[1]) if st else (None, 0)
+        pdf = _fresh(rows, last_seq)
+        if pdf.empty:
+            return
+        n = len(pdf)
+        self.state.update((int(pdf["seq"].iloc[-1]), count + n))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0],
+                            "count": np.arange(count + 1, count + n + 1, dtype="int64")})
+
+    def close(self) -> None:
+        pass
+
+
+class RunningMaxProcessor(StatefulProcessor):
+    """Running maximum temperature per sensor, one row per valid reading. The
+    timestamp is the sensor's first reading's (`keep="first"`, as a field
+    maximum keeps the first record's fields) or the reading's own
+    (`keep="own"`, as the reduce fold does)."""
+
+    OUTPUT = "seq long, id string, timestamp long, temperature double"
+
+    def __init__(self, keep: str = "first"):
+        if keep not in ("first", "own"):
+            raise ValueError("keep must be 'first' or 'own'")
+        self.keep = keep
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("top", "last_seq long, seen boolean, first_ts long, top double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = self.state.get() if self.state.exists() else None
+        last_seq, seen, first_ts, top = (st[0], st[1], st[2], st[3]) if st else (None, False, None, None)
+        pdf = _fresh(rows, last_seq)
+        if pdf.empty:
+            return
+        new_last_seq = int(pdf["seq"].iloc[-1])
+        valid = _valid(pdf)
+        if not valid.empty:
+            temps = valid["temperature"].astype("float64").to_numpy()
+            running = np.maximum.accumulate(temps if top is None else np.concatenate([[top], temps]))
+            running = running if top is None else running[1:]
+            ts = valid["timestamp"].astype("Int64")
+            if not seen:
+                first_ts, seen = (None if pd.isna(ts.iloc[0]) else int(ts.iloc[0])), True
+            stamps = pd.array([first_ts] * len(valid), dtype="Int64") if self.keep == "first" else ts.array
+            top = float(running[-1])
+            yield pd.DataFrame({"seq": valid["seq"].to_numpy(), "id": key[0], "timestamp": stamps,
+                                "temperature": running})
+        self.state.update((new_last_seq, seen, first_ts, top))
+
+    def close(self) -> None:
+        pass

@@ -81,6 +81,9 @@ STREAM_CASES = [
     (streams.topic_readings_export, streams.TOPIC_READINGS_EXPORT_SQL),
     (streams.topic_latest_temperature_upsert, streams.TOPIC_LATEST_TEMPERATURE_UPSERT_SQL),
     (streams.count_window_sliding_avg_stream, windows.COUNT_WINDOW_SLIDING_AVG_SQL),
+    (streams.keyed_counter_stream, keyed.KEYED_COUNTER_SQL),
+    (streams.rolling_max_stream, keyed.ROLLING_MAX_SQL),
+    (streams.rolling_reduce_max_stream, keyed.ROLLING_REDUCE_MAX_SQL),
 ]
 
 

@@ -167,3 +167,18 @@ def test_streamed_windows_and_alerts_match_batch_once_closed(spark, odd, scratch
     batch = alerts.silence_alert(readings, 10)
     closed = F.col("alert_time") <= F.timestamp_seconds(F.lit(max_ts - 10))
     assert sorted(spark_rows(silence.where(closed))[1]) == sorted(spark_rows(batch.where(closed))[1])
+
+
+def test_keyed_state_streams_resume(spark, odd, scratch):
+    readings = read_table(spark, odd, "readings")
+    parts = _split_by_seq(readings, os.path.join(scratch, "src"))
+    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "k", "in"), jobs.keyed_counter_stream)
+    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(rolling.keyed_counter(readings))[1])
+    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "m", "in"), jobs.running_max_stream)
+    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(rolling.rolling_max(readings))[1])
+
+    def reduce_stream(df, out, ck):
+        return jobs.running_max_stream(df, out, ck, keep="own")
+
+    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "r", "in"), reduce_stream)
+    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(rolling.rolling_reduce_max(readings))[1])
