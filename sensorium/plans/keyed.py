@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators import alerts, rolling
+from sensorium.session import work_dir, write_and_read
 from sensorium.sources.tables import read_table
 
 # One row per arrival: rows sharing a seq are copies.
@@ -138,8 +139,10 @@ WHERE nxt IS NULL OR nxt >= "timestamp" + 10
 
 
 def sustained_rise_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts when a sensor's temperature has not fallen for 10 s after a rise."""
-    return alerts.sustained_rise_alert(_readings(spark, tables_dir), 10)
+    """Alerts when a sensor's temperature has not fallen for 10 s after a rise,
+    written to the main output; readings at or below 30 degrees go to a
+    low-temperature side output."""
+    return sustained_rise_job(spark, _readings(spark, tables_dir), work_dir(spark, "sustained_rise_alert"))
 
 
 def sustained_rise_job(spark: SparkSession, readings: DataFrame, out_dir: str,
@@ -155,7 +158,8 @@ def sustained_rise_job(spark: SparkSession, readings: DataFrame, out_dir: str,
 
 
 def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert feed from the jump, sustained-rise and silence rules."""
+    """One alert feed from the jump, sustained-rise and silence rules, written
+    to a single output."""
     readings = _readings(spark, tables_dir)
     jump = alerts.jump_alert(readings, 10.0, with_timestamp=True)
     parts = [
@@ -164,7 +168,7 @@ def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
         alerts.sustained_rise_alert(readings, 10).select(F.lit("rise").alias("kind"), "id", "alert_time"),
         alerts.silence_alert(readings, 10).select(F.lit("silence").alias("kind"), "id", "alert_time"),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return write_and_read(parts[0].unionByName(parts[1]).unionByName(parts[2]), spark, "alert_digest")
 
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.time import event_time
 from sensorium.operators import watermarks as WM
+from sensorium.session import work_dir, write_and_read
 from sensorium.sources.tables import read_table
 
 DISTINCT_READINGS = "(SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY seq) = 1)"
@@ -101,8 +102,10 @@ FROM classified GROUP BY 1, 2
 
 
 def window_sum_with_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final 15-second window sums with one minute of allowed lateness."""
-    return WM.window_sum_with_lateness(_classified(spark, tables_dir), 15)
+    """Final 15-second window sums with one minute of allowed lateness; late
+    readings are written to a side output beside the sums."""
+    return window_sum_with_lateness_job(spark, _readings(spark, tables_dir),
+                                        work_dir(spark, "window_sum_with_lateness"))
 
 
 def window_sum_with_lateness_job(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
@@ -144,8 +147,10 @@ FROM l LEFT JOIN o USING (id, ws)
 
 
 def window_coldest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coldest reading per sensor and 15-second window, late rows dropped."""
-    return WM.window_coldest_on_time(_readings(spark, tables_dir), 15, 1000)
+    """Coldest reading per sensor and 15-second window, late rows dropped,
+    written as the job's output."""
+    return write_and_read(WM.window_coldest_on_time(_readings(spark, tables_dir), 15, 1000),
+                          spark, "window_coldest_reading")
 
 
 WINDOW_COLDEST_READING_SQL = f"""

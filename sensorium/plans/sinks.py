@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorium.plans.routing import DOUBLE_TEXT_SQL, RECORD_TEXT_SQL
-from sensorium.session import work_dir
+from sensorium.session import work_dir, write_and_read
 from sensorium.sinks import documents, upsert
 from sensorium.sinks import hash as hash_sink
 from sensorium.sinks.text import write_labelled_text
@@ -48,9 +48,11 @@ READING_DOCUMENTS_INDEX_SQL = ("SELECT id || ':' || CAST(seq AS VARCHAR) AS doc_
 
 
 def latest_temperature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed table sensor_temp after upserting each sensor's latest temperature."""
+    """The keyed table sensor_temp after upserting each sensor's latest
+    temperature, merged in one step and written as the table's new version."""
     latest = upsert.latest_temperatures(_readings(spark, tables_dir))
-    return upsert.merge_latest(read_table(spark, tables_dir, "sensor_temp"), latest)
+    merged = upsert.merge_latest(read_table(spark, tables_dir, "sensor_temp"), latest)
+    return write_and_read(merged, spark, "sensor_temp")
 
 
 LATEST_TEMPERATURE_UPSERT_SQL = """

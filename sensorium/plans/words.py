@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorium.operators import words
 from sensorium.plans.lines import TRAILING_SPLIT_SQL
+from sensorium.session import write_and_read
 from sensorium.sources.tables import read_table
 
 TOKENS_SQL = """
@@ -27,8 +28,8 @@ TOKENIZE_LINES_SQL = TOKENS_SQL + "SELECT line_id, position, word FROM tokens"
 
 
 def word_count_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of each distinct word over all lines."""
-    return words.word_count(_lines(spark, tables_dir))
+    """Occurrences of each distinct word over all lines, written as the job's output."""
+    return write_and_read(words.word_count(_lines(spark, tables_dir)), spark, "word_count_batch")
 
 
 WORD_COUNT_BATCH_SQL = TOKENS_SQL + "SELECT word, count(*) AS count FROM tokens GROUP BY word"

@@ -266,14 +266,19 @@ def topic_upsert_stream(messages: DataFrame, table: DataFrame, out_dir: str, che
     (version -1 is the table before the job). A key keeps the value of the
     newest record seen, ordered by (timestamp, partition, offset), so the
     result does not depend on batch boundaries, and a replayed batch rewrites
-    its own version."""
+    its own version. Undecodable or unparsable records are quarantined in
+    `<out_dir>_rejected/batch=<id>`."""
     spark = messages.sparkSession
+    quarantine = f"{out_dir}_rejected"
     base = table.select("id", "temp", F.lit(None).cast(ORDER_TYPE).alias("_order"))
     base.write.mode("overwrite").parquet(f"{out_dir}/v=-1")
 
     def write(df: DataFrame, batch_id: int) -> None:
         previous = spark.read.parquet(f"{out_dir}/v={batch_id - 1}")
-        incoming = latest_valid_records(decode_records(df))
+        decoded = decode_records(df)
+        (decoded.where("NOT _p.ok").drop("_p")
+         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+        incoming = latest_valid_records(decoded)
         both = previous.unionByName(incoming)
         # Records beat the initial rows (which have no order), then newer records win.
         rank = F.struct(F.col("_order").isNotNull().alias("has"), F.col("_order").alias("o"))
