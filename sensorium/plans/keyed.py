@@ -151,9 +151,9 @@ def sustained_rise_job(spark: SparkSession, readings: DataFrame, out_dir: str,
     or below the threshold to a low-temperature side output."""
     from sensorium.operators.routing import side_output
     result = alerts.sustained_rise_alert(readings, interval_s)
-    result.write.mode("overwrite").parquet(f"{out_dir}/alerts")
+    result.write.parquet(f"{out_dir}/alerts")
     (side_output(readings, low_threshold).where(F.col("route") == "low").drop("route")
-     .write.mode("overwrite").parquet(f"{out_dir}/low"))
+     .write.parquet(f"{out_dir}/low"))
     return spark.read.parquet(f"{out_dir}/alerts")
 
 

@@ -113,8 +113,8 @@ def window_sum_with_lateness_job(spark: SparkSession, readings: DataFrame, out_d
     side output, both from one classification of the input."""
     classified = WM.classify_lateness(readings, 15, 1000, 60_000).persist()
     try:
-        WM.window_sum_with_lateness(classified, 15).write.mode("overwrite").parquet(f"{out_dir}/sums")
-        WM.late_side_output(classified).write.mode("overwrite").parquet(f"{out_dir}/late")
+        WM.window_sum_with_lateness(classified, 15).write.parquet(f"{out_dir}/sums")
+        WM.late_side_output(classified).write.parquet(f"{out_dir}/late")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{out_dir}/sums")

@@ -11,5 +11,5 @@ def write_labelled_text(readings: DataFrame, out_dir: str, label: str = "data")
     """Write one labelled record line per reading as text files and return the
     lines (seq, line)."""
     lines = labelled_lines(readings, label)
-    lines.select("line").write.mode("overwrite").text(out_dir)
+    lines.select("line").write.text(out_dir)
     return lines

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -31,11 +32,15 @@ WHEN NOT MATCHED THEN INSERT (id, temp) VALUES (s.id, s.temp)"""
 
 
 def jdbc_upsert(latest: DataFrame, url: str, table: str, execute: Callable[[str], None],
-                properties: dict | None = None, staging: str | None = None) -> None:
-    """Write one row per key to a staging table over JDBC, then merge it into
-    `table` with one MERGE statement, so the target never holds two rows for
-    a key and a rerun leaves it unchanged. `execute(sql)` runs a statement on
+                properties: dict | None = None) -> None:
+    """Write one row per key to a new staging table over JDBC, then merge it
+    into `table` with one MERGE statement, so the target never holds two rows
+    for a key and a rerun leaves it unchanged. The staging table is created by
+    this call and dropped after the merge. `execute(sql)` runs a statement on
     the database (for example through a DB-API connection)."""
-    staging = staging or f"{table}_staging"
-    latest.select("id", "temp").write.jdbc(url, staging, mode="overwrite", properties=properties or {})
-    execute(MERGE_STATEMENT.format(table=table, staging=staging))
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    latest.select("id", "temp").write.jdbc(url, staging, mode="errorifexists", properties=properties or {})
+    try:
+        execute(MERGE_STATEMENT.format(table=table, staging=staging))
+    finally:
+        execute(f"DROP TABLE {staging}")

@@ -14,7 +14,8 @@ from sensorium.operators import words
 from sensorium.operators.words import tokenize
 from sensorium.session import ensure_state_store, ship_package
 from sensorium.streaming import processors as P
-from sensorium.streaming.runner import batch_log_writer, latest_by_key, read_log, run_available_now
+from sensorium.streaming.runner import (attempt_path, batch_log_writer, latest_by_key, read_log, read_version,
+                                        run_available_now, write_version)
 
 # How far apart in arrival time copies of one record may be and still be removed.
 DEDUP_DELAY = "1 hour"
@@ -57,8 +58,9 @@ def running_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str) -
     Each micro-batch is numbered with the batch operator (parallel even for a
     very frequent word) and offset by the word totals before the batch. The
     totals are a versioned table: batch N reads version N-1 and writes version
-    N, and its rows go to `rows/batch=N`, so a replayed batch rewrites exactly
-    its own output. The table has one row per distinct word.
+    N, and its rows go to `rows/batch=N`, so a replayed batch writes another
+    attempt of exactly its own output (see `runner.attempt_path`). The table has one row per
+    distinct word.
     """
     spark = lines.sparkSession
     totals_dir = f"{out_dir}/totals"
@@ -67,17 +69,17 @@ def running_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str) -
         batch = df.persist()
         try:
             if batch_id > 0:
-                before = spark.read.parquet(f"{totals_dir}/v={batch_id - 1}")
+                before = read_version(spark, totals_dir, batch_id - 1)
             else:
                 before = spark.createDataFrame([], "word string, count long")
             running = words.running_word_count(batch)
             rows = running.join(before.withColumnRenamed("count", "_before"), "word", "left").select(
                 "line_id", "position", "word", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count"))
-            rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
+            rows.write.parquet(attempt_path(f"{out_dir}/rows", batch_id))
             added = running.groupBy("word").agg(F.max("count").alias("_added"))
             totals = before.join(added, "word", "full_outer").select(
                 "word", (F.coalesce("count", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("count"))
-            totals.write.mode("overwrite").parquet(f"{totals_dir}/v={batch_id}")
+            write_version(totals, totals_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -167,16 +169,16 @@ def coldest_reading_stream(readings: DataFrame, out_dir: str, checkpoint: str, s
 
 def land_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Land new text lines as typed readings and quarantine rejects, per batch:
-    `landed/batch=<id>` and `rejected/batch=<id>`, each written once."""
+    `landed/batch=<id>` and `rejected/batch=<id>`, one attempt folder per try."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         parsed = df.withColumn("_p", parse_reading_fields("value")).persist()
         try:
             (parsed.where("_p.ok")
              .select("line_id", "file_name", "line_no", "_p.id", "_p.timestamp", "_p.temperature")
-             .write.mode("overwrite").parquet(f"{out_dir}/landed/batch={batch_id}"))
+             .write.parquet(attempt_path(f"{out_dir}/landed", batch_id)))
             (parsed.where("NOT _p.ok").select("line_id", "file_name", "line_no", "value")
-             .write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}"))
+             .write.parquet(attempt_path(f"{out_dir}/rejected", batch_id)))
         finally:
             parsed.unpersist()
 
@@ -217,9 +219,9 @@ def topic_ingest_stream(messages: DataFrame, out_dir: str, checkpoint: str) -> D
     def write(df: DataFrame, batch_id: int) -> None:
         decoded = decode_records(df).persist()
         try:
-            landed_records(decoded).write.mode("overwrite").parquet(f"{out_dir}/landed/batch={batch_id}")
+            landed_records(decoded).write.parquet(attempt_path(f"{out_dir}/landed", batch_id))
             (decoded.where("NOT _p.ok").drop("_p")
-             .write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}"))
+             .write.parquet(attempt_path(f"{out_dir}/rejected", batch_id)))
         finally:
             decoded.unpersist()
 
@@ -265,31 +267,30 @@ def topic_upsert_stream(messages: DataFrame, table: DataFrame, out_dir: str, che
     table. Batch N writes a full new version `v=N` merged from version N-1
     (version -1 is the table before the job). A key keeps the value of the
     newest record seen, ordered by (timestamp, partition, offset), so the
-    result does not depend on batch boundaries, and a replayed batch rewrites
-    its own version. Undecodable or unparsable records are quarantined in
+    result does not depend on batch boundaries, and a replayed batch writes
+    another attempt of its own version. Undecodable or unparsable records are quarantined in
     `<out_dir>_rejected/batch=<id>`."""
     spark = messages.sparkSession
     quarantine = f"{out_dir}_rejected"
     base = table.select("id", "temp", F.lit(None).cast(ORDER_TYPE).alias("_order"))
-    base.write.mode("overwrite").parquet(f"{out_dir}/v=-1")
+    write_version(base, out_dir, -1)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(f"{out_dir}/v={batch_id - 1}")
+        previous = read_version(spark, out_dir, batch_id - 1)
         decoded = decode_records(df)
         (decoded.where("NOT _p.ok").drop("_p")
-         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+         .write.parquet(attempt_path(quarantine, batch_id)))
         incoming = latest_valid_records(decoded)
         both = previous.unionByName(incoming)
         # Records beat the initial rows (which have no order), then newer records win.
         rank = F.struct(F.col("_order").isNotNull().alias("has"), F.col("_order").alias("o"))
         newest = both.groupBy("id").agg(F.max_by(F.struct("temp", "_order"), rank).alias("_r"))
-        newest.select("id", "_r.temp", "_r._order").write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
+        write_version(newest.select("id", "_r.temp", "_r._order"), out_dir, batch_id)
 
     # Copies of a record carry the same order key and value, so the newest-wins
     # merge needs no de-duplication.
     run_available_now(messages.writeStream.foreachBatch(write), checkpoint)
-    newest_version = spark.read.parquet(out_dir).agg(F.max("v")).first()[0]
-    return spark.read.parquet(f"{out_dir}/v={newest_version}").select("id", "temp")
+    return read_version(spark, out_dir).select("id", "temp")
 
 
 def generated_readings_stream(sensors: DataFrame, out_dir: str, checkpoint: str, ticks_per_batch: int = 1,

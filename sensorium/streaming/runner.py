@@ -3,6 +3,7 @@ that stay correct when a micro-batch is replayed after a failure."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH = "batch"
+ATTEMPT = "attempt"
+VERSION = "v"
 DEFAULT_TIMEOUT_S = 1800
 
 
@@ -32,28 +35,53 @@ def run_available_now(writer: DataStreamWriter, checkpoint: str,
     await_done(query, timeout_s)
 
 
+def attempt_path(root: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch `batch_id`. A batch
+    replayed after a failure writes a second attempt instead of deleting the
+    first; readers keep one complete attempt per batch."""
+    return f"{root}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
+
+
+def one_attempt(log: DataFrame, by: str = BATCH) -> DataFrame:
+    """Rows of one attempt (the smallest id) per batch or version; attempts of
+    one batch hold the same rows, and a failed attempt never commits its files."""
+    first = log.groupBy(by).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return log.join(first, [by, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
 def batch_log_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None
                      ) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function writing each micro-batch to its own folder
-    `<path>/batch=<id>`. A replayed batch overwrites its own folder, so the
-    log holds each batch exactly once."""
+    """A `foreachBatch` function writing each micro-batch to a new attempt
+    folder under `<path>/batch=<id>`; see `attempt_path`."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         out = prepare(df) if prepare else df
-        out.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        out.write.parquet(attempt_path(path, batch_id))
 
     return write
 
 
 def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Read a batch log of keyed updates as a table: the newest value per key."""
-    log = spark.read.parquet(path)
+    log = one_attempt(spark.read.parquet(path))
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a batch log (append-only outputs)."""
-    log = spark.read.parquet(path)
-    return log.drop(BATCH)
+    """All rows of a batch log (append-only outputs), one attempt per batch."""
+    return one_attempt(spark.read.parquet(path)).drop(BATCH)
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write version `version` of a table kept as `<root>/v=<n>` folders."""
+    df.write.parquet(f"{root}/{VERSION}={version}/{ATTEMPT}={uuid.uuid4().hex}")
+
+
+def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """One version of a versioned table (the newest when `version` is None)."""
+    if version is None:
+        version = spark.read.parquet(root).agg(F.max(VERSION)).first()[0]
+    return one_attempt(spark.read.parquet(f"{root}/{VERSION}={version}").withColumn(VERSION, F.lit(version)),
+                       by=VERSION).drop(VERSION)

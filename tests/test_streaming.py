@@ -182,3 +182,22 @@ def test_keyed_state_streams_resume(spark, odd, scratch):
 
     got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "r", "in"), reduce_stream)
     assert sorted(spark_rows(got)[1]) == sorted(spark_rows(rolling.rolling_reduce_max(readings))[1])
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    from sensorium.streaming.runner import batch_log_writer, latest_by_key, read_log, read_version, write_version
+
+    path = os.path.join(scratch, "log")
+    write = batch_log_writer(path)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "id string, count long")
+    write(first, 0)
+    write(first, 0)
+    write(spark.createDataFrame([("a", 5)], "id string, count long"), 1)
+    assert sorted(tuple(r) for r in read_log(spark, path).collect()) == [("a", 1), ("a", 5), ("b", 2)]
+    assert sorted(tuple(r) for r in latest_by_key(spark, path, ["id"]).collect()) == [("a", 5), ("b", 2)]
+    table = os.path.join(scratch, "table")
+    write_version(first, table, 0)
+    write_version(first, table, 0)
+    write_version(first.limit(1), table, 1)
+    assert read_version(spark, table, 0).count() == 2
+    assert read_version(spark, table).count() == 1
