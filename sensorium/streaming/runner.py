@@ -27,11 +27,37 @@ def await_done(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> N
         raise error
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stateful query: `sensorium.statePartitions` when
+    set, else the session's shuffle partitions capped at twice the default
+    parallelism (each partition holds one state store; a checkpoint keeps the
+    count chosen at its first run)."""
+    pinned = spark.conf.get("sensorium.statePartitions", None)
+    if pinned:
+        return int(pinned)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))
+
+
 def run_available_now(writer: DataStreamWriter, checkpoint: str,
-                      timeout_s: float = DEFAULT_TIMEOUT_S) -> None:
+                      timeout_s: float = DEFAULT_TIMEOUT_S, spark: SparkSession | None = None) -> None:
     """Process everything available now, then stop. Progress and state are
-    kept in `checkpoint`, so a later run resumes where this one ended."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    kept in `checkpoint`, so a later run resumes where this one ended. The
+    query starts with `state_partitions` shuffle partitions (of `spark`, or of
+    the active session); it keeps its own copy of the settings, so the
+    session's value is restored right after the start."""
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        query = writer.start()
+    else:
+        key = "spark.sql.shuffle.partitions"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions(spark)))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(key, previous)
     await_done(query, timeout_s)
 
 
