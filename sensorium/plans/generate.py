@@ -20,13 +20,16 @@ def generate_readings(spark: SparkSession, tables_dir: str, ticks: int = DEFAULT
 
 
 def sequence_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every whole second from the earliest to the latest reading timestamp,
-    both included: a time spine for gap filling and completeness checks."""
+    """Every whole epoch minute from the earliest to the latest reading
+    timestamp, both included: a time spine for gap filling and completeness
+    checks."""
     readings = read_table(spark, tables_dir, "readings")
-    bounds = readings.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+    minute = F.floor(F.col("timestamp") / F.lit(60))
+    bounds = readings.agg(F.min(minute).alias("lo"), F.max(minute).alias("hi"))
     return sequence_between(bounds, "lo", "hi")
 
 
 SEQUENCE_RANGE_SQL = """
-SELECT range AS value FROM range((SELECT min("timestamp") FROM readings), (SELECT max("timestamp") FROM readings) + 1)
+SELECT range AS value FROM range((SELECT min(floor("timestamp" / 60)) FROM readings)::BIGINT,
+                                 (SELECT max(floor("timestamp" / 60)) FROM readings)::BIGINT + 1)
 """
