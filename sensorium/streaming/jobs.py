@@ -382,3 +382,40 @@ def running_max_stream(readings: DataFrame, out_dir: str, checkpoint: str, keep:
         P.RunningMaxProcessor(keep), P.RunningMaxProcessor.OUTPUT, "Append", "None")
     run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
     return spark.read.parquet(out_dir)
+
+
+# --- sinks fed by streams -----------------------------------------------------------
+
+def hash_sink_stream(readings: DataFrame, checkpoint: str, client_factory, name: str = "sensor_tmp") -> None:
+    """Keep hash `name` at each sensor's last-arrived temperature: every
+    micro-batch reduces to one field per sensor and sets those fields. A
+    replayed batch sets the same values again. Input arrives in seq order."""
+    from sensorium.sinks.hash import latest_temperature_fields, write_hash
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_hash(latest_temperature_fields(df), client_factory, name)
+
+    run_available_now(readings.writeStream.foreachBatch(write), checkpoint)
+
+
+def documents_stream(readings: DataFrame, checkpoint: str, send) -> None:
+    """Index every new reading as a document; ids come from (id, seq), so a
+    replayed batch replaces documents instead of adding them."""
+    from sensorium.sinks.documents import reading_documents, write_documents
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_documents(reading_documents(df), send)
+
+    run_available_now(readings.writeStream.foreachBatch(write), checkpoint)
+
+
+def jdbc_upsert_stream(readings: DataFrame, checkpoint: str, url: str, table: str, execute,
+                       properties: dict | None = None) -> None:
+    """Merge each micro-batch's latest temperature per sensor into a keyed
+    database table with one MERGE per batch; see `sinks.upsert.jdbc_upsert`."""
+    from sensorium.sinks.upsert import jdbc_upsert, latest_temperatures
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        jdbc_upsert(latest_temperatures(df), url, table, execute, properties)
+
+    run_available_now(readings.writeStream.foreachBatch(write), checkpoint)

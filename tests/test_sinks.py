@@ -135,3 +135,26 @@ def test_partition_lifecycle_runs_once_per_partition(spark):
     assert len(got) == 6 and all(0 <= r.subtask < 8 for r in got)
     names = sorted(os.listdir(folder))
     assert names == sorted([f"open-{i}" for i in range(8)] + [f"close-{i}" for i in range(8)])
+
+
+def test_hash_sink_stream_keeps_latest_per_sensor(spark):
+    from sensorium.sources.tables import stream_files
+    from sensorium.streaming.jobs import hash_sink_stream
+
+    root = tempfile.mkdtemp(prefix="sensorium-hash-stream-")
+    folder, landing = os.path.join(root, "hash"), os.path.join(root, "in")
+    os.makedirs(folder)
+    os.makedirs(landing)
+
+    def factory():
+        client = FileHashClient()
+        client.folder = folder
+        return client
+
+    schema = "seq long, id string, timestamp long, temperature double"
+    batches = [SAMPLE[:3], SAMPLE[3:] + [(7, "sensor_1", 9, None)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+        source = stream_files(spark, os.path.join(landing, "*"), readings(spark, SAMPLE).schema)
+        hash_sink_stream(source, os.path.join(root, "ck"), factory)
+    assert _replay(folder) == {"sensor_tmp": {"sensor_1": "11.2", "sensor_2": "22.3", "sensor_6": "66.4"}}
