@@ -45,7 +45,7 @@ def texts() -> list[tuple[int, str]]:
             own = text.split(" ")
             for at in rng.sample(range(200), rng.randrange(4)):
                 own[at] = rng.choice(words)
-            rows.append(rng.choice([" ", "\n", "\t "]).join(own).upper().replace("É", "É"))
+            rows.append(rng.choice([" ", "\n", "\t "]).join(own).upper())
     rows += ["", None, " \n", "one", "One", "one two three", "one two three four", base[0], base[0]]
     order = rng.sample(range(1000), len(rows))
     return list(zip(order, rows))
