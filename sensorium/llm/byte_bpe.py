@@ -14,7 +14,6 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm.tables import text_or_empty
 from sensorium.session import ship_package
 from sensorium.sources.tables import read_table
 
@@ -26,7 +25,7 @@ NO_RANK = np.iinfo(np.int32).max
 # proportion to the square of its length, so longer ones use a heap.
 MATRIX_BYTES = 512
 MATRIX_CELLS = 1 << 20
-CACHED_PIECES = 500_000
+CACHED_PIECES = 400_000
 CHARS_AT_ONCE = 1 << 20
 
 
@@ -90,7 +89,6 @@ class ByteBpe:
         self.ranks, self.split = ranks, regex.compile(pattern).findall
         self.pairs = PairTable(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.token_of = {rank: token for token, rank in ranks.items()}
         self.packed: dict[str, bytes] = {}
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
@@ -111,9 +109,6 @@ class ByteBpe:
             start = end
         return out
 
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.token_of.__getitem__, np.frombuffer(packed, "<u4").tolist()))
-
     def _merge_pieces(self, pieces: list[str]) -> None:
         """Merges pieces of similar length together, as rows of one matrix."""
         by_width: dict[int, list[tuple[str, bytes]]] = {}
@@ -199,6 +194,15 @@ class ByteBpe:
         return np.array(ids, "<u4").tobytes()
 
 
+def tokens_by_id(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
+
+
+def decode(packed: bytes, token_of: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(token_of.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
 _LOADED: dict[str, ByteBpe] = {}
 
 
@@ -235,15 +239,30 @@ class Tokenizer:
 
     def decode(self, ids: Column) -> Column:
         """The bytes that packed ids stand for; null for null."""
-        key, ranks = self._key, self._ranks
+        ranks = self._ranks
 
         @F.arrow_udf("binary")
-        def decode(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _loaded(key, ranks)
+        def decode_ids(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            token_of = tokens_by_id(ranks.value)
             for batch in packed:
-                yield pa.array([None if p is None else bpe.decode(p) for p in batch.to_pylist()], pa.binary())
+                yield pa.array([None if p is None else decode(p, token_of) for p in batch.to_pylist()], pa.binary())
+
+        return decode_ids(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the packed ids and the bytes decoded from them again, in one
+        Python process instead of the two that separate columns would take."""
+        key, ranks = self._key, self._ranks
+
+        @F.arrow_udf("struct<ids:binary,decoded:binary>")
+        def there_and_back(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            bpe, token_of = _loaded(key, ranks), tokens_by_id(ranks.value)
+            for batch in texts:
+                ids = bpe.encode_batch([t or "" for t in batch.to_pylist()])
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array([decode(i, token_of) for i in ids], pa.binary())],
+                                                 names=["ids", "decoded"])
 
-        return decode(ids)
+        return there_and_back(text)
 
 
 def tokenize(docs: DataFrame, text: str = "text", ranks: dict[bytes, int] | None = None) -> DataFrame:
@@ -258,9 +277,7 @@ def tokenize(docs: DataFrame, text: str = "text", ranks: dict[bytes, int] | None
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded, and decoded again from its ids: counts and digests
     that show whether two tokenised corpora agree."""
-    tokenizer = Tokenizer(spark)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", text_or_empty().alias("text"))
-    ids = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    docs = read_table(spark, tables_dir, "documents")
+    trip = docs.select("doc_id", Tokenizer(spark).round_trip(F.col("text")).alias("trip"))
+    return trip.select("doc_id", (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("trip.ids", 256).alias("ids_sha256"), F.sha2("trip.decoded", 256).alias("decoded_sha256"))

@@ -142,9 +142,12 @@ def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     df = docs.select(text_or_empty(text).alias("_text"))
     near = _nearby_words(with_identifiers(df))
     together = near.groupBy("entity", "term", "text_id").agg(F.min("context").alias("context"))
-    related = stored(together.groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS).groupBy("term").agg(F.max("together").alias("together")), "pii_related")
+    related = (together.groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
+               .where(F.col("contexts") >= MIN_CONTEXTS).groupBy("term").agg(F.max("together").alias("together")))
+    # Texts with the word near any identifier are no more than all texts with it, so
+    # common words can be ruled out before the words of all documents are counted.
+    anywhere = near.groupBy("term", "text_id").agg(F.lit(1)).groupBy("term").agg(F.count("*").alias("texts"))
+    related = stored(related.join(anywhere, "term").where(F.col("together") / F.col("texts") >= GENERALISE_AT).drop("texts"), "pii_related")
     texts = _document_words(df.withColumn("text_id", F.xxhash64("_text")), "text_id").join(related.select("term"), "term", "left_semi")
     counts = texts.distinct().groupBy("term").agg(F.count("*").alias("texts"))
     return (related.join(counts, "term").select("term", (F.col("together") / F.col("texts")).alias("disclosure"))

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from sensorium.llm import byte_bpe
 
@@ -33,7 +34,8 @@ def test_ids_equal_library(ranks, reference):
     texts = ODD + random_texts()
     found = bpe.encode_batch(texts)
     assert found == [reference(t) for t in texts]
-    assert [bpe.decode(f).decode() for f in found] == texts
+    token_of = byte_bpe.tokens_by_id(ranks)
+    assert [byte_bpe.decode(f, token_of).decode() for f in found] == texts
 
 
 def test_small_piece_cache_changes_nothing(ranks, monkeypatch):
@@ -55,6 +57,12 @@ def test_tokenize_table(spark, reference):
     assert byte_bpe.tokenize(docs.limit(0)).count() == 0
 
 
+def test_decoding_a_column(spark):
+    tokenizer = byte_bpe.Tokenizer(spark)
+    docs = spark.createDataFrame([(t,) for t in ODD], "text string").withColumn("ids", tokenizer.encode(F.col("text")))
+    assert all(r.back.decode() == r.text for r in docs.withColumn("back", tokenizer.decode(F.col("ids"))).collect())
+
+
 def test_round_trip_digests(spark, tmp_path, reference):
     spark.createDataFrame([(k, t) for k, t in enumerate([*ODD, None])], "doc_id long, text string").write.parquet(
         str(tmp_path / "documents.parquet"))

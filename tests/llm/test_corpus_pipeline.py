@@ -12,9 +12,9 @@ def test_whole_run(spark):
     out = corpus_pipeline.run(spark, tables).collect()
     assert 0 < len(out) < docs.count()
     assert len({r.doc_id for r in out}) == len(out)
-    bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks())
+    token_of = byte_bpe.tokens_by_id(byte_bpe.read_ranks())
     for r in out:
-        assert bpe.decode(r.token_ids).decode() == r.text
+        assert byte_bpe.decode(r.token_ids, token_of).decode() == r.text
         assert len(r.text) == r.n_chars and "@mail" not in r.text
 
 
