@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def join_groups(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Groups of a local array after linking every i with its j. root holds for
+    each element the index of one member of its group, the same for all."""
+    a, b = root[i], root[j]
+    links = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
+    for x, y in links.T.tolist():
+        while root[x] != x:
+            x = root[x]
+        while root[y] != y:
+            y = root[y]
+        root[max(x, y)] = min(x, y)
+    while not np.array_equal(root, up := root[root]):
+        root = up
+    return root
+
+
 def _fingerprint(pairs: DataFrame) -> tuple:
     row = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     return row[0], row[1]

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm.components import connected_components
+from sensorium.llm.components import connected_components, join_groups
 from sensorium.llm.tables import stored
 from sensorium.session import ship_package
 from sensorium.sources.tables import read_table
@@ -170,16 +170,7 @@ def local_roots(values: np.ndarray, max_distance: int = MAX_DISTANCE) -> np.ndar
     costs memory for one block of queries only."""
     root = np.arange(len(values))
     for i, j in near_pairs(values, max_distance):
-        a, b = root[i], root[j]
-        merged = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-        for x, y in merged.T.tolist():
-            while root[x] != x:
-                x = root[x]
-            while root[y] != y:
-                y = root[y]
-            root[max(x, y)] = min(x, y)
-        while not np.array_equal(root, up := root[root]):
-            root = up
+        root = join_groups(root, i, j)
     return root
 
 
