@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm.tables import stored, text_or_empty
+from sensorium.llm.tables import running_totals, stored, text_or_empty
 from sensorium.sources.tables import read_table
 
 # Java patterns of the identifiers. A match may start at the first character of
@@ -26,9 +26,6 @@ KINDS = [*PATTERNS]
 TERM, REMOVED = "term", "removed_term"
 WORD = r"[\p{L}\p{N}]++"
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
-# Positions are added up in runs of this many matches, so that long lists take
-# time in proportion to their length.
-RUN = 256
 # Characters on either side of an identifier in which words are related to it.
 CONTEXT_CHARS = 100
 TERM_CHARS = 4
@@ -64,21 +61,6 @@ VALID = {
 }
 
 
-def _running_totals(steps: Column) -> Column:
-    """Sum of each element and all before it."""
-    def totals(xs: Column) -> Column:
-        start = F.array().cast("array<int>")
-        return F.aggregate(xs, start, lambda sums, x: F.concat(sums, F.array(
-            x + F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)))))
-
-    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / RUN).cast("int")),
-                       lambda k: F.slice(steps, k * RUN + 1, F.lit(RUN)))
-    inner = F.transform(runs, totals)
-    before = F.concat(F.array(F.lit(0)), totals(F.transform(inner, lambda run: F.element_at(run, -1))))
-    return F.flatten(F.zip_with(inner, F.slice(before, F.lit(1), F.size(before) - 1),
-                                lambda run, offset: F.transform(run, lambda x: x + offset)))
-
-
 def with_matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
     """`df` with a column per pattern, named like it: its matches in `text` as an
     array of (match, start), in code points from 0."""
@@ -94,7 +76,7 @@ def with_matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFram
         lambda gap, before: gap + before)) for k in names})
     found = "array<struct<match:string,start:int>>"
     df = df.withColumns({k: F.when(F.size(f"_{k}") > 0, F.zip_with(
-        f"_{k}", _running_totals(F.col(f"_{k}_steps")), lambda match, start: F.struct(match.alias("match"), start.alias("start"))))
+        f"_{k}", running_totals(F.col(f"_{k}_steps")), lambda match, start: F.struct(match.alias("match"), start.alias("start"))))
         .otherwise(F.array().cast(found)) for k in names})
     return df.drop(*[f"_{k}" for k in names], *[f"_{k}_steps" for k in names])
 
