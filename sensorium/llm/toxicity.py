@@ -34,6 +34,7 @@ QUOTE_DISCOUNT = 0.3
 WINDOW_WORDS = 50
 N_FEATURES = 4
 MAX_STATES = 100_000
+OPENING = 4
 WORDS = re.compile(r"\w+")
 QUOTED = re.compile(r'"[^"\n]{1,1000}"|“[^”\n]{1,1000}”|«[^»\n]{1,1000}»|„[^“”\n]{1,1000}[“”]')
 
@@ -81,6 +82,7 @@ class Lexicon:
         self.begun: list[float] = []
         self.ended: list[float] = []
         self.known: dict[str, float] = {}
+        self.hopeless: set[str] = set()
         self.dead = self._state({})
         self.start = self._state(self._with_dropped({0: 0}))
 
@@ -120,23 +122,31 @@ class Lexicon:
         if word in self.known:
             return self.known[word]
         state, best = self.start, 0.0
-        for letter in word:
+        for read, letter in enumerate(word, 1):
             letter = letter if letter in self.letters else "\0"
             to = self.moves[state].get(letter)
             if to is None:
                 to = self.moves[state][letter] = self._move(state, letter)
             state = to
             if state == self.dead:
+                if read <= OPENING and not best:
+                    self.hopeless.add(word[:OPENING])
                 break
             best = max(best, self.begun[state])
         if word not in self.ordinary:
             best = max(best, self.ended[state])
         if best:
             self.known[word] = best
-        if len(self.members) > MAX_STATES or len(self.known) > MAX_STATES:
+        if max(len(self.members), len(self.known), len(self.hopeless)) > MAX_STATES:
             self._reset()
         return best
 
+    def matches(self, words: set[str]) -> dict[str, float]:
+        """Weights of those of the words that match. Most words are ruled out by
+        their first letters, which are remembered."""
+        hopeful = [w for w in words if w[:OPENING] not in self.hopeless]
+        return {w: weight for w in hopeful if (weight := self.weight_of(w))}
+
 
 def context_features(text: str, lexicon: Lexicon) -> tuple[float, ...]:
     """Evidence in the whole text, in its worst window, of its worst term, and per
@@ -147,7 +157,7 @@ def context_features(text: str, lexicon: Lexicon) -> tuple[float, ...]:
     """
     lowered = text.lower()
     words = WORDS.findall(lowered)
-    hits = {w: weight for w in set(words) if (weight := lexicon.weight_of(w))}
+    hits = lexicon.matches(set(words))
     if not hits:
         return (0.0,) * N_FEATURES
     quoted = [m.span() for m in QUOTED.finditer(lowered)]
@@ -248,7 +258,7 @@ def ordinary_words(clean: DataFrame, terms: dict[str, float]) -> frozenset[str]:
         seen, lexicon = Counter(), Lexicon(terms)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(w for w in set(WORDS.findall((text or "").lower())) if lexicon.weight_of(w))
+                seen.update(lexicon.matches(set(WORDS.findall((text or "").lower()))).keys())
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
 
     counts = clean.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

@@ -38,6 +38,7 @@ def test_automaton_equals_edit_distance():
             words.append("".join(letters))
     for word in words:
         assert lexicon.weight_of(word) == pytest.approx(slow_weight(word)), word
+    assert lexicon.matches(set(words)) == {w: pytest.approx(slow_weight(w)) for w in set(words) if slow_weight(w)}
 
 
 def test_quoted_terms_count_less():
