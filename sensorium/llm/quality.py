@@ -20,9 +20,10 @@ from sensorium.sources.tables import read_table
 LABELLED_ROWS = 6_000
 UNLABELLED_ROWS = 8_000
 ROUNDS = 4
-# In each round a view labels documents for the other one: those it is this sure
-# of, up to this share of the unlabelled sample, in the proportion of the labels.
-CONFIDENCE = 0.95
+# In each round a view labels documents for the other one: those for which it is
+# this many times less likely to err than the labels' proportion alone, up to this
+# share of the unlabelled sample.
+CERTAINTY = 20
 ROUND_SHARE = 0.1
 SOURCE_SLOTS, LANG_SLOTS = 32, 8
 
@@ -101,7 +102,7 @@ def _confident(p: np.ndarray, labels: np.ndarray, rounds: int) -> tuple[np.ndarr
     most, share = ROUND_SHARE * rounds * len(p), labels.mean() if len(labels) else 0.5
     order = np.argsort(p, kind="stable")
     bad, good = order[:round(most * (1 - share))], order[::-1][:round(most * share)]
-    bad, good = bad[p[bad] <= 1 - CONFIDENCE], good[p[good] >= CONFIDENCE]
+    bad, good = bad[p[bad] <= share / CERTAINTY], good[1 - p[good] <= (1 - share) / CERTAINTY]
     return np.append(bad, good), np.append(np.zeros(len(bad)), np.ones(len(good)))
 
 
