@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sensorium.functions.text import java_split
 
 # An optional minus sign and ASCII digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Optional sign, digits with an optional point and fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Characters removed around the temperature field of a text line.
 LINE_TRIM = " \t\r"
 

@@ -30,16 +30,17 @@ def double_text(value: Column | str) -> Column:
     """A double as its shortest round-tripping decimal text, with at least one
     digit after the point: 35.8, 60.0, NaN, 9999.0, 10000000.0, 0.0001.
 
-    Spark prints very large and very small magnitudes in exponent form; those
-    are rewritten in plain notation when they fit a decimal(38, 18).
+    Spark prints very large and very small magnitudes in exponent form; there
+    the point is moved, which keeps every digit.
     """
-    v = _col(value)
-    text = v.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+\\z", ""),
-        "\\.\\z", ".0")
-    fits = (F.abs(v) < F.lit(1e19)) & (F.abs(v) >= F.lit(1e-17))
-    return F.when(text.contains("E") & fits, plain).otherwise(text)
+    text = _col(value).cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), "-|\\.0\\z|\\.", "")
+    places = F.substring_index(text, "E", -1).try_cast("int") + 1
+    whole = F.concat(F.rpad(F.substring(digits, F.lit(1), places), places, "0"), F.lit("."),
+                     F.when(F.length(digits) > places, F.substring(digits, places + 1, F.length(digits))).otherwise("0"))
+    fraction = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places), digits)
+    return F.when(text.contains("E"), F.concat(sign, F.when(places > 0, whole).otherwise(fraction))).otherwise(text)
 
 
 def record_text(id_col: Column | str = "id", ts_col: Column | str = "timestamp",

@@ -22,27 +22,15 @@ CHUNK = "_chunk"
 POS = "_pos"
 # Rows per chunk across all keys; a key's share of a chunk is at most this.
 DEFAULT_CHUNK_ROWS = 2_000_000
-# Summary tables up to this many rows are broadcast; their size is known exactly.
-BROADCAST_SUMMARY_ROWS = 1_000_000
-
-
-_BOUNDS: dict[tuple, tuple[int, int]] = {}
 
 
 def chunk_bounds(df: DataFrame, col: str, chunk_rows: int, min_chunks: int = 1) -> tuple[int, int]:
-    """(lowest value, chunk width) for `col`, read with one small aggregate and
-    remembered per plan. Chunking stays correct with stale bounds (chunks are a
-    monotone function of the column); only their balance would suffer."""
-    key = (df.semanticHash(), col, chunk_rows, min_chunks)
-    if key not in _BOUNDS:
-        stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-        if stats is None or stats.lo is None:
-            _BOUNDS[key] = (0, 1 << 62)
-        else:
-            chunks = max(1, math.ceil(stats.n / max(1, chunk_rows)), min(min_chunks, stats.n))
-            _BOUNDS[key] = (int(stats.lo), (int(stats.hi) - int(stats.lo)) // chunks + 1)
-    return _BOUNDS[key]
+    """(lowest value, chunk width) for `col`, read with one small aggregate."""
+    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats.lo is None:
+        return 0, 1 << 62
+    chunks = max(1, math.ceil(stats.n / max(1, chunk_rows)), min(min_chunks, stats.n))
+    return int(stats.lo), (int(stats.hi) - int(stats.lo)) // chunks + 1
 
 
 def with_range_chunks(df: DataFrame, col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -143,19 +131,21 @@ def ordinal(df: DataFrame, raw: DataFrame, keys: list[str], distinct: str | None
 
 
 def exact_decimal(col: Column | str) -> Column:
-    """A double as decimal(38, 10), so sums do not depend on addition order.
-    Values beyond 1e27 in magnitude do not fit and give null."""
+    """A double as decimal(38, 10), so sums do not depend on addition order; null
+    for values that a decimal of this kind cannot hold exactly."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("decimal(38,10)")
+    decimal = c.try_cast("decimal(38,10)")
+    return F.when(decimal.cast("double") == c, decimal)
 
 
-def exact_sum(col: Column | str) -> Column:
+def exact_sum(col: Column | str, over: Window | None = None) -> Column:
     """Sum of doubles that is the same for every partitioning: the values are
     added as decimals and rounded once. Falls back to a double sum when some
-    value does not fit a decimal."""
+    value has no exact decimal. With `over`, the sum over a window frame."""
     c = F.col(col) if isinstance(col, str) else col
-    misfit = F.count_if(c.isNotNull() & exact_decimal(c).isNull())
-    return F.when(misfit > 0, F.sum(c)).otherwise(F.sum(exact_decimal(c)).cast("double"))
+    parts = [F.count_if(c.isNotNull() & exact_decimal(c).isNull()), F.sum(c), F.sum(exact_decimal(c))]
+    misfits, plain, exact = [p.over(over) if over else p for p in parts]
+    return F.when(misfits > 0, plain).otherwise(exact.cast("double"))
 
 
 def exact_avg(col: Column | str) -> Column:

@@ -20,10 +20,10 @@ def route_tags(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
             .select(*READING_COLS, F.array(F.when(high, HIGH).otherwise(LOW)).alias("tags")))
 
 
-def select_tags(tagged: DataFrame, wanted=(HIGH,)) -> DataFrame:
+def select_tags(tagged: DataFrame, wanted=(HIGH,), columns=READING_COLS) -> DataFrame:
     """Keep rows carrying any of the wanted tags."""
     want = F.array(*[F.lit(t) for t in wanted]) if wanted else F.array().cast("array<string>")
-    return tagged.where(F.arrays_overlap("tags", want)).select(*READING_COLS)
+    return tagged.where(F.arrays_overlap("tags", want)).select(*columns)
 
 
 def side_output(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -36,17 +36,12 @@ def side_output(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
 def connect_status(tagged: DataFrame) -> DataFrame:
     """Merge the high and low streams into (id, temperature, status), with a
     warning for high readings. Nothing is matched between the two."""
-    high = select_tags(tagged, [HIGH]).select("seq", "id", "temperature", F.lit(WARNING).alias("status"))
-    low = select_tags(tagged, [LOW]).select("seq", "id", "temperature", F.lit(NORMAL).alias("status"))
-    return high.unionByName(low)
+    high = F.array_contains("tags", HIGH)
+    return select_tags(tagged.withColumn("status", F.when(high, WARNING).otherwise(NORMAL)), [HIGH, LOW],
+                       ["seq", "id", "temperature", "status"])
 
 
 def union_streams(tagged: DataFrame) -> DataFrame:
     """Bag union of the high, low and all-readings streams; no duplicate removed."""
-    parts = [select_tags(tagged, [HIGH]).withColumn("source", F.lit("high")),
-             select_tags(tagged, [LOW]).withColumn("source", F.lit("low")),
-             select_tags(tagged, [HIGH, LOW]).withColumn("source", F.lit("all"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    streams = F.concat(F.filter("tags", lambda t: t.isin(HIGH, LOW)), F.array(F.lit("all")))
+    return select_tags(tagged, [HIGH, LOW], [*READING_COLS, F.explode(streams).alias("source")])

@@ -94,22 +94,14 @@ def allowed_lateness_firings(classified: DataFrame, size_s: int = 15) -> DataFra
     """Firing log: firing 0 with the on-time readings (when there are any), then
     firing k for the k-th allowed reading, with all readings counted so far."""
     df = classified.where((F.col("lateness") != LATE) & valid_temperature())
-    dec = O.exact_decimal("temperature")
-    on_time = (df.where(F.col("lateness") == ON_TIME).groupBy("id", "_ws")
-                 .agg(F.count(F.lit(1)).alias("_n0"), F.sum(dec).alias("_s0")))
-    w = Window.partitionBy("id", "_ws").orderBy("seq")
-    allowed = (df.where(F.col("lateness") == ALLOWED)
-                 .select("id", "_ws", F.row_number().over(w).alias("firing"),
-                         F.sum(dec).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_s")))
-    first = on_time.select("id", "_ws", F.lit(0).alias("firing"), F.col("_n0").alias("count"),
-                           F.col("_s0").alias("_total"))
-    later = (allowed.join(on_time, ["id", "_ws"], "left")
-             .select("id", "_ws", "firing",
-                     (F.coalesce("_n0", F.lit(0)) + F.col("firing")).alias("count"),
-                     (F.coalesce("_s0", F.lit(0)) + F.col("_s")).alias("_total")))
-    out = first.unionByName(later)
-    return out.select("id", *window_cols(size_s), F.col("firing").cast("int"),
-                      F.col("count").cast("long"), F.col("_total").cast("double").alias("temp_sum"))
+    df = df.withColumn("_own", F.when(F.col("lateness") == ALLOWED, F.col("seq")))
+    # On-time readings come first and fire together; each allowed one fires again.
+    w = Window.partitionBy("id", "_ws").orderBy(F.col("_own").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
+    fired = df.select("id", "_ws", "_own", F.count(F.lit(1)).over(w).alias("count"), O.exact_sum("temperature", w).alias("temp_sum"),
+                      F.count("_own").over(w).alias("firing"), F.row_number().over(
+                          Window.partitionBy("id", "_ws").orderBy(F.col("_own").asc_nulls_first())).alias("_n"))
+    once = fired.where(F.col("_own").isNotNull() | (F.col("_n") == 1))
+    return once.select("id", *window_cols(size_s), F.col("firing").cast("int"), F.col("count").cast("long"), "temp_sum")
 
 
 def window_coldest_on_time(readings: DataFrame, size_s: int = 15, bound_ms: int = 1000,

@@ -9,7 +9,7 @@ then combines partially, so a hot sensor spreads over its many windows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions.time import tumbling_start
@@ -206,25 +206,14 @@ def count_window_tumbling(readings: DataFrame, size: int = 100,
 def count_window_sliding(readings: DataFrame, size: int = 10, slide: int = 2,
                          chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every `slide`-th reading of a sensor, the mean over its last `size`
-    readings (fewer at the start). Means come from exact prefix sums: the sum
-    over readings k-size+1..k is S(k) - S(k-size), found by an equi-join."""
-    raw = O.with_key_chunks(readings.select("seq", "id", "temperature").where(valid_temperature()),
-                            ["id"], "seq", chunk_rows)
-    df = O.distinct_in_order(raw, ["id"], ["seq"])
-    dec = O.exact_decimal("temperature")
-    df = df.withColumn("_run", F.sum(dec).over(O.running(["id"], ["seq"])))
-    once = raw.groupBy("id", O.CHUNK, "seq").agg(F.first(dec).alias("_t"))
-    totals = once.groupBy("id", O.CHUNK).agg(F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_sum"))
-    offsets = totals.select("id", O.CHUNK,
-                            F.coalesce(F.sum("_n").over(O.before_chunk(["id"])), F.lit(0)).alias("_off"),
-                            F.coalesce(F.sum("_sum").over(O.before_chunk(["id"])), F.lit(0)).alias("_soff"))
-    df = O.join_summary(df, offsets, ["id"]).select(
-        "seq", "id", (F.col("_off") + F.col(O.POS)).alias("_k"),
-        (F.col("_soff") + F.col("_run")).alias("_S"))
-    fire = df.where(F.col("_k") % F.lit(int(slide)) == 0)
-    back = df.select("id", (F.col("_k") + F.lit(int(size))).alias("_k"), F.col("_S").alias("_S0"))
-    fire = fire.join(back, ["id", "_k"], "left")
+    readings (fewer at the start). A sensor's numbered readings are cut into
+    stretches, and each stretch also gets the `size - 1` readings before it."""
+    df = _numbered_valid(readings, chunk_rows)
+    stretch = F.expr(f"(_k - 1) div {max(1, int(chunk_rows))}")
+    ahead = F.expr(f"(_k + {int(size) - 2}) div {max(1, int(chunk_rows))}")
+    df = df.withColumn("_own", stretch).withColumn("_stretch", F.explode(F.sequence(stretch, ahead)))
+    w = Window.partitionBy("id", "_stretch").orderBy("_k").rowsBetween(1 - int(size), 0)
     n = F.least(F.col("_k"), F.lit(int(size)))
-    total = F.col("_S") - F.coalesce(F.col("_S0"), F.lit(0))
-    return fire.select("seq", "id", n.cast("long").alias("n"),
-                       (total.cast("double") / n).alias("avg_temp"))
+    df = df.withColumn("_sum", O.exact_sum("temperature", w))
+    return (df.where((F.col("_own") == F.col("_stretch")) & (F.col("_k") % F.lit(int(slide)) == 0))
+            .select("seq", "id", n.cast("long").alias("n"), (F.col("_sum") / n).alias("avg_temp")))

@@ -54,6 +54,8 @@ def test_record_text_shows_nulls(spark):
     ("s,1,2.0,x", True, ("s", 1, 2.0)),
     ("s,1", False, None),
     ("s,x,2.0", False, None),
+    ("s,123\r,35.5", False, None),
+    ("s,123\n,35.5", False, None),
     ("sensor_1,1709251200, 35.8\r", True, ("sensor_1", 1709251200, 35.8)),
     ("sensor_1, 1709251200,35.8", False, None),
     ("sensor_1,1709251200,4.6900E+01", True, ("sensor_1", 1709251200, 46.9)),
@@ -73,6 +75,11 @@ def test_parse_reading_fields(spark, line, ok, fields):
         assert (r.id, r.timestamp, r.temperature) == (None, None, None)
 
 
+@pytest.mark.parametrize("line", ["s,123,35.5\r", "s,123,35.5\n", "s,123,\t35.5"])
+def test_only_spaces_are_trimmed_from_topic_records(spark, line):
+    assert not _one(spark, parse_reading_fields("v", trim=" "), line).ok
+
+
 def test_time_helpers(spark):
     df = spark.createDataFrame([(14,), (15,), (-1,), (86399,), (86400,)], "t long")
     got = df.select(tumbling_start("t", 15).alias("w"), day_of("t").cast("string").alias("d"),

@@ -2,9 +2,12 @@
 on generated strings; exact sums against Python decimals."""
 
 import math
+import random
 import re
+import struct
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -70,6 +73,30 @@ def test_exact_sum_is_order_free_and_falls_back(spark):
 def test_double_text_extremes(spark):
     df = spark.createDataFrame([(1e20,), (1e-20,), (float("inf"),), (-1.5e7,)], "x double")
     got = [r.t for r in df.select(double_text("x").alias("t")).collect()]
-    assert got == ["1.0E20", "1.0E-20", "Infinity", "-15000000.0"]
+    assert got == ["100000000000000000000.0", "0.00000000000000000001", "Infinity", "-15000000.0"]
     assert all(float(t) == v for t, v in zip(got, [1e20, 1e-20, float("inf"), -1.5e7]))
     assert spark.range(1).select(double_text(F.lit(None).cast("double")).alias("t")).first().t is None
+
+
+def test_double_text_reads_back(spark):
+    rng = random.Random(5)
+    values = [struct.unpack("d", struct.pack("Q", rng.getrandbits(64)))[0] for _ in range(3000)]
+    values += [rng.uniform(-1, 1) * 10 ** rng.randrange(-30, 30) for _ in range(3000)] + [0.00012345678901234567, 5e-324, 1.7976931348623157e308]
+    values = [v for v in values if v == v]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", double_text("x").alias("t")).collect()
+    assert all(float(r.t) == r.x and "E" not in r.t and "." in r.t for r in rows if abs(r.x) != float("inf"))
+
+
+def test_sums_keep_small_and_large_values(spark):
+    for values in ([1e-12, 2e-12], [1e30, 2.0], [0.1, 0.2, 1e-15]):
+        total = spark.createDataFrame([(v,) for v in values], "t double").agg(exact_sum("t").alias("s")).first().s
+        assert total == pytest.approx(sum(values), rel=1e-12)
+
+
+def test_sliding_means_and_firings_keep_large_values(spark):
+    from sensorium.operators import watermarks, windows
+    rows = spark.createDataFrame([(1, "a", 10, 1e30), (2, "a", 11, 2.0), (3, "a", 30, 1e-12), (4, "a", 12, 3e-12)],
+                                 "seq long, id string, timestamp long, temperature double")
+    assert [r.avg_temp for r in windows.count_window_sliding(rows, 2, 1).orderBy("seq").collect()] == [1e30, 5e29, (2.0 + 1e-12) / 2, 2e-12]
+    fired = watermarks.allowed_lateness_firings(watermarks.classify_lateness(rows, 15, 1000, 60_000))
+    assert sorted(r.temp_sum for r in fired.collect()) == [1e-12, 1e30, 1e30]
