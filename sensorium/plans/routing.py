@@ -146,22 +146,12 @@ RECORD_TEXT_SQL = ("'SensorReading{id=''' || coalesce(id, 'null') || ''', timest
 FORMAT_READINGS_SQL = "SELECT seq, " + RECORD_TEXT_SQL + " AS text FROM readings"
 
 
-def repartition_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings hash-partitioned by sensor id, with each row's partition."""
-    return P.partition_by_key(_readings(spark, tables_dir), ["id"])
-
-
 def repartition_round_robin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings spread evenly over partitions, with each row's partition."""
     return P.partition_round_robin(_readings(spark, tables_dir),
                                    spark.sparkContext.defaultParallelism)
 
 
-def gather_single_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All readings brought into one partition."""
-    return P.partition_single(_readings(spark, tables_dir))
-
-
 def subtask_index_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with the index of the partition task that handled it."""
     return tag_partition_index(_readings(spark, tables_dir).select("seq", "id"))

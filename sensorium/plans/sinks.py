@@ -1,6 +1,7 @@
 """Jobs writing readings to sinks: labelled text, a latest-value hash, search
 documents and a keyed database table. Transports to external systems are in
-`sensorium.sinks`; the jobs for those return the payload the sink receives."""
+`sensorium.sinks`; the jobs for those write an outbox that the transports take
+up, and return it."""
 
 from __future__ import annotations
 
@@ -27,8 +28,10 @@ LABELLED_TEXT_SINK_SQL = "SELECT seq, 'data> ' || " + RECORD_TEXT_SQL + " AS lin
 
 
 def latest_temperature_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The (field, value) pairs of hash sensor_tmp: each sensor's last temperature."""
-    return hash_sink.latest_temperature_fields(_readings(spark, tables_dir))
+    """Each sensor's last temperature written to hash sensor_tmp, as an outbox of
+    (field, value) pairs that `sinks.hash.write_hash` sets in a key-value store."""
+    fields = hash_sink.latest_temperature_fields(_readings(spark, tables_dir))
+    return write_and_read(fields, spark, f"hash/{hash_sink.HASH_NAME}")
 
 
 LATEST_TEMPERATURE_HASH_SQL = ("SELECT id AS field, "
@@ -37,8 +40,9 @@ LATEST_TEMPERATURE_HASH_SQL = ("SELECT id AS field, "
 
 
 def reading_documents_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One search document per distinct reading, with a deterministic id."""
-    return documents.reading_documents(_readings(spark, tables_dir))
+    """One document per distinct reading written to index sensor, as an outbox that
+    `sinks.documents.write_documents` sends to a search cluster."""
+    return write_and_read(documents.reading_documents(_readings(spark, tables_dir)), spark, f"index/{documents.INDEX}")
 
 
 READING_DOCUMENTS_INDEX_SQL = ("SELECT id || ':' || CAST(seq AS VARCHAR) AS doc_id, id, "

@@ -87,6 +87,13 @@ def window_coldest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.coldest_reading_stream(stream_table(spark, tables_dir, "readings"), out, ck)
 
 
+def window_sum_with_lateness_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """15-second temperature sums of closed windows, with one minute of allowed
+    lateness; later readings are written to a side output."""
+    out, ck = _folders(spark, "window_sum_with_lateness_stream")
+    return jobs.window_sum_with_lateness_stream(stream_table(spark, tables_dir, "readings"), out, ck)
+
+
 def sustained_rise_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sustained-rise alerts with event-time timers."""
     out, ck = _folders(spark, "sustained_rise_stream")
@@ -131,15 +138,6 @@ FROM records WHERE ok
 """
 
 
-def generate_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A synthetic feed for the sensors of the keyed temperature table: two
-    micro-batches of fifteen one-second ticks per sensor, the second resuming
-    from the first one's checkpoint."""
-    out, ck = _folders(spark, "generate_readings_stream")
-    sensors = read_table(spark, tables_dir, "sensor_temp").select("id")
-    return jobs.generated_readings_stream(sensors, out, ck, ticks_per_batch=15, seed=42, runs=2)
-
-
 def session_window_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event-time sessions (one-second gap) per sensor, emitted as they close."""
     out, ck = _folders(spark, "session_window_count_stream")

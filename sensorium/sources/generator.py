@@ -58,38 +58,3 @@ def generate_readings(sensors: DataFrame, ticks: int, seed: int = 0,
     return out.select("id", "tick",
                       (F.lit(start_ms) + (F.col("tick") - F.lit(1)) * F.lit(1000)).alias("timestamp"),
                       (start + F.col("_before") + F.col("_run")).alias("temperature"))
-
-
-def dense_index(df: DataFrame, col: str = "id", chunk_rows: int = 2_000_000) -> DataFrame:
-    """Number the distinct values of `col` 0..n-1 without a single task: values
-    are ordered by (hash, value), cut into hash ranges, numbered per range and
-    offset by the counts of earlier ranges."""
-    from sensorium.operators import ordered as O
-
-    hashed = df.select(col).where(F.col(col).isNotNull()).withColumn(
-        "_h", F.shiftrightunsigned(F.xxhash64(col), 1))
-    raw = O.with_range_chunks(hashed, "_h", chunk_rows, O.spread_chunks(hashed))
-    numbered = O.ordinal(O.distinct_in_order(raw, [], ["_h", col]), raw, [], distinct=col)
-    return numbered.select(col, (F.col("_k") - F.lit(1)).alias("_i"))
-
-
-def stream_ticks(sensors: DataFrame, ticks_per_batch: int, seed: int = 0,
-                 seconds_per_batch: int | None = None) -> tuple[DataFrame, int]:
-    """A rate-driven stream of (id, tick, step, start_value, ingest_time): every
-    micro-batch carries `ticks_per_batch` ticks of every sensor. Returns the
-    stream and the sensor count."""
-    spark = sensors.sparkSession
-    index = dense_index(sensors).persist()
-    n = index.count()
-    advance = 1000 * (seconds_per_batch or ticks_per_batch)
-    rate = (spark.readStream.format("rate-micro-batch")
-            .option("rowsPerBatch", str(max(1, n * ticks_per_batch)))
-            .option("advanceMillisPerBatch", str(advance)).load())
-    ticks = rate.select((F.col("value") % F.lit(max(n, 1))).alias("_i"),
-                        (F.expr(f"value div {max(n, 1)}") + F.lit(1)).alias("tick"),
-                        F.current_timestamp().alias("ingest_time"))
-    ticks = ticks.join(index, "_i").drop("_i")
-    ticks = ticks.withColumn("step", normal_draw(seed, F.col("id"), F.col("tick")))
-    ticks = ticks.withColumn("start_value", F.lit(60.0) + F.lit(20.0) * normal_draw(
-        seed, F.col("id"), F.lit(0).cast("long")))
-    return ticks, n

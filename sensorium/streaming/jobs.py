@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.parsing import parse_reading_fields
 from sensorium.functions.text import record_text
-from sensorium.operators import words
+from sensorium.operators import alerts, ordered, rolling, words
 from sensorium.operators.words import tokenize
 from sensorium.session import ensure_state_store, ship_package
+from sensorium.streaming import incremental as I
 from sensorium.streaming import processors as P
-from sensorium.streaming.runner import (attempt_path, batch_log_writer, latest_by_key, read_log, read_version,
-                                        run_available_now, write_version)
-
-# How far apart in arrival time copies of one record may be and still be removed.
-DEDUP_DELAY = "1 hour"
+from sensorium.streaming.runner import (attempt_path, batch_log_writer, latest_by_key, read_log, read_version, run_stream,
+                                        unseen, write_version)
 
 
 def _stateful(spark: SparkSession) -> None:
@@ -26,32 +24,21 @@ def _stateful(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-def distinct_arrivals(readings: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop copies of a reading (same seq) arriving within `delay` of each other,
-    keeping de-duplication state bounded by the arrival-time watermark."""
-    return readings.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["seq"])
-
-
 # --- keyed counts and totals --------------------------------------------------------
 
-def keyed_count_stream(readings: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Readings per sensor, each counted once across restarts. Updated counts
-    go to a batch log; the result table is the newest count per sensor."""
-    counts = distinct_arrivals(readings).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
-    run_available_now(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(out_dir)),
-                      checkpoint)
-    return latest_by_key(readings.sparkSession, out_dir, ["id"])
+def keyed_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Readings per sensor, each counted once across restarts and in whatever
+    order they land."""
+    return I.keyed_totals(readings, out_dir, checkpoint, trigger)
 
 
-def word_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def word_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Word totals kept up to date from a stream of lines, in a result table."""
     totals = tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    run_available_now(totals.writeStream.outputMode("update").foreachBatch(batch_log_writer(out_dir)),
-                      checkpoint)
-    return latest_by_key(lines.sparkSession, out_dir, ["word"])
+    return run_stream(totals.writeStream.outputMode("update").foreachBatch(batch_log_writer(out_dir)), checkpoint, lambda: latest_by_key(lines.sparkSession, out_dir, ["word"]), trigger)
 
 
-def running_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def running_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """One row per word occurrence with the word's running count. Input must
     arrive in line_id order across micro-batches.
 
@@ -83,35 +70,24 @@ def running_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str) -
         finally:
             batch.unpersist()
 
-    run_available_now(lines.writeStream.foreachBatch(write), checkpoint)
-    return read_log(spark, f"{out_dir}/rows")
+    return run_stream(lines.writeStream.foreachBatch(write), checkpoint, lambda: read_log(spark, f"{out_dir}/rows"), trigger)
 
 
 # --- per-sensor state ---------------------------------------------------------------
 
-def jump_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, threshold: float = 10.0
-                      ) -> DataFrame:
-    """Jump alerts from a stream, with the previous temperature per sensor in state."""
-    spark = readings.sparkSession
-    _stateful(spark)
-    alerts = readings.select("seq", "id", "temperature").groupBy("id").transformWithStateInPandas(
-        P.JumpAlertProcessor(threshold), P.JumpAlertProcessor.OUTPUT, "Append", "None")
-    run_available_now(alerts.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+def jump_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, threshold: float = 10.0,
+                      trigger: dict | None = None):
+    """Jump alerts from a stream, with each sensor's last valid reading carried on."""
+    return I.keyed_stream(readings, out_dir, checkpoint, lambda df: alerts.jump_alert(df, threshold), I.last_valid, trigger=trigger)
 
 
-def rolling_max_by_stream(readings: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def rolling_max_by_stream(readings: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """One result per reading: the sensor's hottest record so far."""
-    spark = readings.sparkSession
-    _stateful(spark)
-    out = readings.select("seq", "id", "timestamp", "temperature").groupBy("id").transformWithStateInPandas(
-        P.RollingMaxByProcessor(), P.RollingMaxByProcessor.OUTPUT, "Append", "None")
-    run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+    return I.keyed_stream(readings, out_dir, checkpoint, rolling.rolling_max_by, I.hottest, trigger=trigger)
 
 
 def sustained_rise_stream(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10,
-                          delay: str = "10 seconds") -> DataFrame:
+                          delay: str = "10 seconds", trigger: dict | None = None):
     """Sustained-rise alerts with event-time timers; a deadline fires when the
     watermark (largest event time minus `delay`) passes it."""
     spark = readings.sparkSession
@@ -126,8 +102,7 @@ def sustained_rise_stream(readings: DataFrame, out_dir: str, checkpoint: str, in
     alerts = alerts.select("id", F.timestamp_millis("alert_time_ms").alias("alert_time"),
                            F.concat(F.lit("sensor"), F.col("id"),
                                     F.lit(f" temperature {int(interval_s)} increase.")).alias("message"))
-    run_available_now(alerts.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+    return run_stream(alerts.writeStream.format("parquet").option("path", out_dir), checkpoint, lambda: spark.read.parquet(out_dir), trigger)
 
 
 # --- event-time windows -------------------------------------------------------------
@@ -138,36 +113,37 @@ def _watermarked(readings: DataFrame, bound: str) -> DataFrame:
     return df.withWatermark("event_time", bound).dropDuplicatesWithinWatermark(["seq"])
 
 
-def tumbling_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: str = "15 seconds",
-                          bound: str = "1 second") -> DataFrame:
-    """Per-sensor window counts emitted once each window closes; rows behind
-    the watermark are dropped."""
-    counts = (_watermarked(readings, bound).groupBy("id", F.window("event_time", size))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select("id", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "count"))
-    run_available_now(counts.writeStream.outputMode("append").format("parquet").option("path", out_dir),
-                      checkpoint)
-    return readings.sparkSession.read.parquet(out_dir)
+def tumbling_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, size_s: int = 15, bound_ms: int = 1000,
+                          trigger: dict | None = None):
+    """Per-sensor counts of closed windows; rows behind the watermark go to the
+    late output."""
+    return I.windowed_stream(readings, out_dir, checkpoint, {"count": F.count(F.lit(1))}, {"count": F.sum("count")},
+                             size_s, bound_ms, valid_only=False, trigger=trigger)
 
 
-def coldest_reading_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: str = "15 seconds",
-                           bound: str = "1 second") -> DataFrame:
-    """The coldest reading per sensor and window, emitted once the window closes."""
-    df = _watermarked(readings, bound).where(
-        F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+def coldest_reading_stream(readings: DataFrame, out_dir: str, checkpoint: str, size_s: int = 15, bound_ms: int = 1000,
+                           trigger: dict | None = None):
+    """The coldest reading per sensor and closed window; rows behind the watermark
+    go to the late output."""
     coldest = F.min_by(F.struct("seq", "timestamp", "temperature"), F.struct("temperature", "seq"))
-    out = (df.groupBy("id", F.window("event_time", size)).agg(coldest.alias("_r"))
-           .select("id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                   "_r.seq", "_r.timestamp", "_r.temperature"))
-    run_available_now(out.writeStream.outputMode("append").format("parquet").option("path", out_dir),
-                      checkpoint)
-    return readings.sparkSession.read.parquet(out_dir)
+    out = I.windowed_stream(readings, out_dir, checkpoint, {"r": coldest}, {"r": F.min_by("r", F.struct("r.temperature", "r.seq"))},
+                            size_s, bound_ms, trigger=trigger)
+    return out if trigger else out.select("id", "window_start", "window_end", "r.seq", "r.timestamp", "r.temperature")
+
+
+def window_sum_with_lateness_stream(readings: DataFrame, out_dir: str, checkpoint: str, size_s: int = 15, bound_ms: int = 1000,
+                                    allowance_ms: int = 60_000, trigger: dict | None = None):
+    """Temperature sums of closed windows, updated by readings that are late by no
+    more than the allowance; later ones go to the late output."""
+    return I.windowed_stream(readings, out_dir, checkpoint,
+                             {"count": F.count(F.lit(1)), "temp_sum": ordered.exact_sum("temperature")},
+                             {"count": F.sum("count"), "temp_sum": ordered.exact_sum("temp_sum")},
+                             size_s, bound_ms, allowance_ms, trigger=trigger)
 
 
 # --- landing files and topic records ------------------------------------------------
 
-def land_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def land_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Land new text lines as typed readings and quarantine rejects, per batch:
     `landed/batch=<id>` and `rejected/batch=<id>`, one attempt folder per try."""
 
@@ -182,8 +158,7 @@ def land_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFr
         finally:
             parsed.unpersist()
 
-    run_available_now(lines.writeStream.foreachBatch(write), checkpoint)
-    return read_log(lines.sparkSession, f"{out_dir}/landed")
+    return run_stream(lines.writeStream.foreachBatch(write), checkpoint, lambda: read_log(lines.sparkSession, f"{out_dir}/landed"), trigger)
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
@@ -197,15 +172,17 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a record (same topic, partition, offset).
-    On a stream, each partition's highest handled offset is kept in state and
-    only higher offsets pass, which is exact because offsets rise within a
-    partition; the state is one number per partition."""
-    if not messages.isStreaming:
-        return messages.dropDuplicates(["topic", "partition", "offset"])
-    _stateful(messages.sparkSession)
-    return messages.groupBy("topic", "partition").transformWithStateInPandas(
-        P.OffsetDedupProcessor(messages.columns), messages.schema, "Append", "None")
+    """One row per record: copies share topic, partition and offset."""
+    return messages.dropDuplicates(["topic", "partition", "offset"])
+
+
+def _new_records(df: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """A batch's records that no earlier batch had, entered in a log of positions;
+    records may be redelivered at any time and in any order."""
+    keys = ["topic", "partition", "offset"]
+    fresh = unseen(df, read_log(df.sparkSession, f"{out_dir}_positions", batch_id), keys).persist()
+    fresh.select(*keys).write.parquet(attempt_path(f"{out_dir}_positions", batch_id))
+    return fresh
 
 
 def landed_records(decoded: DataFrame) -> DataFrame:
@@ -213,42 +190,47 @@ def landed_records(decoded: DataFrame) -> DataFrame:
         "partition", "offset", "_p.id", "_p.timestamp", "_p.temperature", F.col("timestamp").alias("msg_time"))
 
 
-def topic_ingest_stream(messages: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def topic_ingest_stream(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Land each valid topic record once as a typed reading; quarantine the rest."""
+    spark = messages.sparkSession
 
     def write(df: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(df).persist()
+        fresh = _new_records(df, out_dir, batch_id)
         try:
+            decoded = decode_records(fresh)
             landed_records(decoded).write.parquet(attempt_path(f"{out_dir}/landed", batch_id))
-            (decoded.where("NOT _p.ok").drop("_p")
-             .write.parquet(attempt_path(f"{out_dir}/rejected", batch_id)))
+            decoded.where("NOT _p.ok").drop("_p").write.parquet(attempt_path(f"{out_dir}/rejected", batch_id))
         finally:
-            decoded.unpersist()
+            fresh.unpersist()
 
-    run_available_now(distinct_records(messages).writeStream.foreachBatch(write), checkpoint)
-    return read_log(messages.sparkSession, f"{out_dir}/landed")
+    return run_stream(messages.writeStream.foreachBatch(write), checkpoint, lambda: read_log(spark, f"{out_dir}/landed"), trigger)
 
 
 def export_records(messages: DataFrame) -> DataFrame:
     """Valid records as output messages: source position and record text."""
-    decoded = decode_records(distinct_records(messages)).where("_p.ok")
+    decoded = decode_records(messages).where("_p.ok")
     return decoded.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                           record_text("_p.id", "_p.timestamp", "_p.temperature").alias("value"))
 
 
-def topic_export_stream(messages: DataFrame, out_dir: str, checkpoint: str,
-                        kafka_servers: str | None = None, topic: str = "sinktest") -> DataFrame:
-    """Publish each valid record's text to an output topic without keys. With
-    `kafka_servers` the messages go to Kafka; otherwise to a Parquet outbox
-    folder that a relay can publish from. Returns the outbox contents."""
-    out = export_records(messages)
-    if kafka_servers:
-        writer = (out.select(F.col("value")).writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic))
-        run_available_now(writer, checkpoint)
-        return out
-    run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return messages.sparkSession.read.parquet(out_dir)
+def topic_export_stream(messages: DataFrame, out_dir: str, checkpoint: str, kafka_servers: str | None = None,
+                        topic: str = "sinktest", trigger: dict | None = None):
+    """Publish each valid record's text to an output topic without keys. Messages go
+    to an outbox, a batch log in Parquet, and with `kafka_servers` also to Kafka,
+    which may see a batch twice after a failure. Returns the outbox contents."""
+    spark = messages.sparkSession
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        fresh = _new_records(df, out_dir, batch_id)
+        try:
+            out = export_records(fresh)
+            out.write.parquet(attempt_path(out_dir, batch_id))
+            if kafka_servers:
+                out.select("value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
+        finally:
+            fresh.unpersist()
+
+    return run_stream(messages.writeStream.foreachBatch(write), checkpoint, lambda: read_log(spark, out_dir), trigger)
 
 
 def latest_valid_records(decoded: DataFrame) -> DataFrame:
@@ -262,7 +244,7 @@ def latest_valid_records(decoded: DataFrame) -> DataFrame:
 ORDER_TYPE = "struct<timestamp:timestamp,partition:int,offset:bigint>"
 
 
-def topic_upsert_stream(messages: DataFrame, table: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def topic_upsert_stream(messages: DataFrame, table: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Upsert each sensor's latest temperature from the topic into a keyed
     table. Batch N writes a full new version `v=N` merged from version N-1
     (version -1 is the table before the job). A key keeps the value of the
@@ -289,104 +271,64 @@ def topic_upsert_stream(messages: DataFrame, table: DataFrame, out_dir: str, che
 
     # Copies of a record carry the same order key and value, so the newest-wins
     # merge needs no de-duplication.
-    run_available_now(messages.writeStream.foreachBatch(write), checkpoint)
-    return read_version(spark, out_dir).select("id", "temp")
-
-
-def generated_readings_stream(sensors: DataFrame, out_dir: str, checkpoint: str, ticks_per_batch: int = 1,
-                              seed: int = 0, runs: int = 1, start_ms: int = 1709251200000) -> DataFrame:
-    """Random-walk readings for every sensor, `ticks_per_batch` ticks per
-    sensor and micro-batch, stamped with the wall-clock time of the batch.
-    Each run emits one micro-batch and resumes from the checkpoint; a live
-    feed runs the same query with a processing-time trigger instead."""
-    from sensorium.sources.generator import stream_ticks
-
-    spark = sensors.sparkSession
-    _stateful(spark)
-    ticks, _ = stream_ticks(sensors, ticks_per_batch, seed)
-    walk = ticks.groupBy("id").transformWithStateInPandas(
-        P.RandomWalkProcessor(start_ms), P.RandomWalkProcessor.OUTPUT, "Append", "None")
-    for _ in range(runs):
-        run_available_now(walk.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+    return run_stream(messages.writeStream.foreachBatch(write), checkpoint, lambda: read_version(spark, out_dir).select("id", "temp"), trigger)
 
 
 def session_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, gap: str = "1 second",
-                         delay: str = "10 seconds") -> DataFrame:
+                         delay: str = "10 seconds", trigger: dict | None = None):
     """Event-time sessions per sensor, each emitted once the watermark closes it."""
     df = _watermarked(readings, delay)
     sessions = (df.groupBy("id", F.session_window("event_time", gap)).agg(F.count(F.lit(1)).alias("count"))
                 .select("id", F.col("session_window.start").alias("session_start"),
                         F.col("session_window.end").alias("session_end"), "count"))
-    run_available_now(sessions.writeStream.outputMode("append").format("parquet").option("path", out_dir),
-                      checkpoint)
-    return readings.sparkSession.read.parquet(out_dir)
+    return run_stream(sessions.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, lambda: readings.sparkSession.read.parquet(out_dir), trigger)
 
 
 def sliding_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: str = "15 seconds",
-                         slide: str = "1 second", delay: str = "1 second") -> DataFrame:
+                         slide: str = "1 second", delay: str = "1 second", trigger: dict | None = None):
     """Per-sensor counts in overlapping windows, each emitted once it closes."""
     counts = (_watermarked(readings, delay).groupBy("id", F.window("event_time", size, slide))
               .agg(F.count(F.lit(1)).alias("count"))
               .select("id", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "count"))
-    run_available_now(counts.writeStream.outputMode("append").format("parquet").option("path", out_dir),
-                      checkpoint)
-    return readings.sparkSession.read.parquet(out_dir)
+    return run_stream(counts.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, lambda: readings.sparkSession.read.parquet(out_dir), trigger)
 
 
-def silence_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10,
-                         delay: str = "10 seconds") -> DataFrame:
-    """Silence alerts with event-time timers; a deadline still pending fires
-    when the watermark passes it."""
-    spark = readings.sparkSession
-    _stateful(spark)
-    df = (readings.where(F.col("timestamp").isNotNull())
-          .withColumn("event_time", F.timestamp_seconds("timestamp"))
-          .withWatermark("event_time", delay)
-          .withColumn("event_ms", F.col("timestamp") * F.lit(1000))
-          .select("seq", "id", "event_ms", "event_time"))
-    alerts = df.groupBy("id").transformWithStateInPandas(
-        P.SilenceProcessor(interval_s), P.SilenceProcessor.OUTPUT, "Append", "EventTime")
-    alerts = alerts.select("id", "seq", F.timestamp_millis("alert_time_ms").alias("alert_time"))
-    run_available_now(alerts.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+def silence_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10, trigger: dict | None = None):
+    """Silence alerts whose deadline some later event time has reached. A sensor's
+    next reading takes back the alert of the one before it if it came in time."""
+    out = I.keyed_stream(readings, out_dir, checkpoint, lambda df: alerts.silence_alert(df, interval_s), I.last_timed, revises=True, trigger=trigger)
+    if trigger:
+        return out
+    newest = read_log(readings.sparkSession, f"{out_dir}/arrivals").agg(F.max("timestamp")).first()[0]
+    return out.where(F.col("alert_time") <= F.timestamp_seconds(F.lit(newest)))
 
 
 def count_window_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: int = 10,
-                        slide: int = 2) -> DataFrame:
+                        slide: int = 2, trigger: dict | None = None):
     """Sliding count-window means per sensor from a stream in seq order."""
     spark = readings.sparkSession
     _stateful(spark)
     out = readings.select("seq", "id", "temperature").groupBy("id").transformWithStateInPandas(
         P.CountWindowProcessor(size, slide), P.CountWindowProcessor.OUTPUT, "Append", "None")
-    run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+    return run_stream(out.writeStream.format("parquet").option("path", out_dir), checkpoint, lambda: spark.read.parquet(out_dir), trigger)
 
 
-def keyed_counter_stream(readings: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Each sensor's readings numbered 1, 2, 3, ... from a stream in seq order."""
-    spark = readings.sparkSession
-    _stateful(spark)
-    out = readings.select("seq", "id").groupBy("id").transformWithStateInPandas(
-        P.KeyedCounterProcessor(), P.KeyedCounterProcessor.OUTPUT, "Append", "None")
-    run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+def keyed_counter_stream(readings: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Each sensor's readings numbered 1, 2, 3, ... in arrival order."""
+    return I.keyed_stream(readings, out_dir, checkpoint, rolling.keyed_counter, list, trigger=trigger)
 
 
-def running_max_stream(readings: DataFrame, out_dir: str, checkpoint: str, keep: str = "first") -> DataFrame:
-    """Running maximum per sensor from a stream; see `RunningMaxProcessor`."""
-    spark = readings.sparkSession
-    _stateful(spark)
-    out = readings.select("seq", "id", "timestamp", "temperature").groupBy("id").transformWithStateInPandas(
-        P.RunningMaxProcessor(keep), P.RunningMaxProcessor.OUTPUT, "Append", "None")
-    run_available_now(out.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+def running_max_stream(readings: DataFrame, out_dir: str, checkpoint: str, keep: str = "first", trigger: dict | None = None):
+    """Running maximum temperature per sensor. The timestamp is the sensor's first
+    reading's (`keep="first"`) or the reading's own (`keep="own"`)."""
+    operator, carried = {"first": (rolling.rolling_max, I.first_and_hottest), "own": (rolling.rolling_reduce_max, I.hottest)}[keep]
+    return I.keyed_stream(readings, out_dir, checkpoint, operator, carried, trigger=trigger)
 
 
 # --- sinks fed by streams -----------------------------------------------------------
 
-def hash_sink_stream(readings: DataFrame, checkpoint: str, client_factory, name: str = "sensor_tmp") -> None:
+def hash_sink_stream(readings: DataFrame, checkpoint: str, client_factory, name: str = "sensor_tmp", trigger: dict | None = None):
     """Keep hash `name` at each sensor's last-arrived temperature: every
     micro-batch reduces to one field per sensor and sets those fields. A
     replayed batch sets the same values again. Input arrives in seq order."""
@@ -395,10 +337,10 @@ def hash_sink_stream(readings: DataFrame, checkpoint: str, client_factory, name:
     def write(df: DataFrame, batch_id: int) -> None:
         write_hash(latest_temperature_fields(df), client_factory, name)
 
-    run_available_now(readings.writeStream.foreachBatch(write), checkpoint)
+    return run_stream(readings.writeStream.foreachBatch(write), checkpoint, lambda: None, trigger)
 
 
-def documents_stream(readings: DataFrame, checkpoint: str, send) -> None:
+def documents_stream(readings: DataFrame, checkpoint: str, send, trigger: dict | None = None):
     """Index every new reading as a document; ids come from (id, seq), so a
     replayed batch replaces documents instead of adding them."""
     from sensorium.sinks.documents import reading_documents, write_documents
@@ -406,11 +348,11 @@ def documents_stream(readings: DataFrame, checkpoint: str, send) -> None:
     def write(df: DataFrame, batch_id: int) -> None:
         write_documents(reading_documents(df), send)
 
-    run_available_now(readings.writeStream.foreachBatch(write), checkpoint)
+    return run_stream(readings.writeStream.foreachBatch(write), checkpoint, lambda: None, trigger)
 
 
 def jdbc_upsert_stream(readings: DataFrame, checkpoint: str, url: str, table: str, execute,
-                       properties: dict | None = None) -> None:
+                       properties: dict | None = None, trigger: dict | None = None):
     """Merge each micro-batch's latest temperature per sensor into a keyed
     database table with one MERGE per batch; see `sinks.upsert.jdbc_upsert`."""
     from sensorium.sinks.upsert import jdbc_upsert, latest_temperatures
@@ -418,4 +360,4 @@ def jdbc_upsert_stream(readings: DataFrame, checkpoint: str, url: str, table: st
     def write(df: DataFrame, batch_id: int) -> None:
         jdbc_upsert(latest_temperatures(df), url, table, execute, properties)
 
-    run_available_now(readings.writeStream.foreachBatch(write), checkpoint)
+    return run_stream(readings.writeStream.foreachBatch(write), checkpoint, lambda: None, trigger)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -21,9 +21,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 # the pickled processors makes them independent of where the package is installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TEN_PLACES = Decimal("1e-10")
-
-
 def _fresh(rows: Iterator[pd.DataFrame], last_seq, order=("seq",)) -> pd.DataFrame:
     pdf = pd.concat(list(rows), ignore_index=True)
     pdf = pdf.sort_values(list(order), kind="stable").drop_duplicates("seq")
@@ -33,9 +30,9 @@ def _fresh(rows: Iterator[pd.DataFrame], last_seq, order=("seq",)) -> pd.DataFra
 
 
 def _exact_mean(values: list[float]) -> float:
-    """Mean with the sum taken in decimals of ten places, rounded once, as the
-    batch operators compute it."""
-    total = sum((Decimal(repr(v)).quantize(_TEN_PLACES, ROUND_HALF_UP) for v in values), Decimal(0))
+    """Mean with the sum taken in decimals and rounded once, as the batch operators
+    compute it."""
+    total = sum((Decimal(repr(v)) for v in values), Decimal(0))
     return float(total) / len(values)
 
 
@@ -44,77 +41,6 @@ def _valid(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf[t.notna() & ~np.isnan(t.astype("float64"))]
 
 
-class JumpAlertProcessor(StatefulProcessor):
-    """Keeps (last seq, previous temperature) per sensor and emits readings
-    whose temperature moved by at least `threshold` from the previous one."""
-
-    OUTPUT = "seq long, id string, temperature double, change double"
-
-    def __init__(self, threshold: float = 10.0):
-        self.threshold = threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("last", "seq long, temperature double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        last = self.state.get() if self.state.exists() else None
-        last_seq, prev = (last[0], last[1]) if last else (None, None)
-        pdf = _fresh(rows, last_seq)
-        if pdf.empty:
-            return
-        new_last_seq = int(pdf["seq"].iloc[-1])
-        pdf = _valid(pdf)
-        if not pdf.empty:
-            temps = pdf["temperature"].astype("float64").to_numpy()
-            prevs = np.concatenate([[np.nan if prev is None else prev], temps[:-1]])
-            change = temps - prevs
-            hit = ~np.isnan(change) & (np.abs(change) >= self.threshold)
-            prev = float(temps[-1])
-            out = pd.DataFrame({"seq": pdf["seq"].to_numpy()[hit], "id": key[0],
-                                "temperature": temps[hit], "change": change[hit]})
-            if len(out):
-                yield out
-        self.state.update((new_last_seq, prev))
-
-    def close(self) -> None:
-        pass
-
-
-class RollingMaxByProcessor(StatefulProcessor):
-    """Keeps each sensor's hottest record (earliest on ties) and emits it for
-    every new valid reading."""
-
-    OUTPUT = "seq long, id string, max_seq long, timestamp long, temperature double"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "best", "last_seq long, max_seq long, timestamp long, temperature double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        st = self.state.get() if self.state.exists() else None
-        last_seq = st[0] if st else None
-        best = (st[1], st[2], st[3]) if st and st[1] is not None else None
-        pdf = _fresh(rows, last_seq)
-        if pdf.empty:
-            return
-        new_last_seq = int(pdf["seq"].iloc[-1])
-        pdf = _valid(pdf)
-        out = []
-        for seq, ts, temp in zip(pdf["seq"].tolist(), pdf["timestamp"].tolist(),
-                                 pdf["temperature"].astype("float64").tolist()):
-            ts = None if ts is None or (isinstance(ts, float) and np.isnan(ts)) else int(ts)
-            if best is None or temp > best[2]:
-                best = (int(seq), ts, temp)
-            out.append((int(seq), key[0], best[0], best[1], best[2]))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "id", "max_seq", "timestamp", "temperature"]).astype(
-                {"timestamp": "Int64"})
-        self.state.update((new_last_seq, *(best if best else (None, None, None))))
-
-    def close(self) -> None:
-        pass
-
-
 class SustainedRiseProcessor(StatefulProcessor):
     """The sustained-rise rule with event-time timers: a rise arms a deadline
     (a timer), a fall cancels it, and the timer fires an alert when the
@@ -171,109 +97,6 @@ class SustainedRiseProcessor(StatefulProcessor):
         pass
 
 
-class OffsetDedupProcessor(StatefulProcessor):
-    """Per topic partition, passes each offset once: records are sorted by
-    offset and those at or below the highest offset already passed are
-    dropped. Offsets rise within a partition, so this removes redelivered
-    copies exactly while keeping one number of state per partition."""
-
-    def __init__(self, columns: list[str]):
-        self.columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("high", "offset long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        high = self.state.get()[0] if self.state.exists() else None
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("offset", kind="stable")
-        pdf = pdf.drop_duplicates("offset")
-        if high is not None:
-            pdf = pdf[pdf["offset"] > high]
-        if pdf.empty:
-            return
-        self.state.update((int(pdf["offset"].iloc[-1]),))
-        yield pdf[self.columns]
-
-    def close(self) -> None:
-        pass
-
-
-class RandomWalkProcessor(StatefulProcessor):
-    """Carries each sensor's temperature across micro-batches: the first tick
-    starts from `start_value`, every tick adds its `step`."""
-
-    OUTPUT = "id string, tick long, timestamp long, temperature double, ingest_time timestamp"
-
-    def __init__(self, start_ms: int):
-        self.start_ms = start_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("walk", "tick long, temperature double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        st = self.state.get() if self.state.exists() else None
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("tick")
-        if st is not None:
-            pdf = pdf[pdf["tick"] > st[0]]
-        if pdf.empty:
-            return
-        base = st[1] if st is not None else float(pdf["start_value"].iloc[0])
-        temps = base + np.cumsum(pdf["step"].to_numpy(dtype="float64"))
-        ticks = pdf["tick"].to_numpy(dtype="int64")
-        self.state.update((int(ticks[-1]), float(temps[-1])))
-        yield pd.DataFrame({"id": key[0], "tick": ticks, "timestamp": self.start_ms + (ticks - 1) * 1000,
-                            "temperature": temps, "ingest_time": pdf["ingest_time"].to_numpy()})
-
-    def close(self) -> None:
-        pass
-
-
-class SilenceProcessor(StatefulProcessor):
-    """Each reading arms a deadline (an event-time timer) at its time plus the
-    interval. The sensor's next reading cancels it when earlier than the
-    deadline and fires it otherwise; a timer the watermark passes fires too."""
-
-    OUTPUT = "id string, seq long, alert_time_ms long"
-
-    def __init__(self, interval_s: int = 10):
-        self.interval_ms = int(interval_s) * 1000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("armed", "seq long, deadline long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        st = self.state.get() if self.state.exists() else None
-        armed_seq, deadline = (st[0], st[1]) if st else (None, None)
-        pdf = _fresh(rows, armed_seq)
-        pdf = pdf[pdf["event_ms"].notna()]
-        if pdf.empty:
-            return
-        pending = deadline
-        fired = []
-        for seq, t in zip(pdf["seq"].astype("int64").tolist(), pdf["event_ms"].astype("int64").tolist()):
-            if deadline is not None and t >= deadline:
-                fired.append((armed_seq, deadline))
-            armed_seq, deadline = seq, t + self.interval_ms
-        if pending != deadline:
-            if pending is not None:
-                self.handle.deleteTimer(pending)
-            self.handle.registerTimer(deadline)
-        self.state.update((armed_seq, deadline))
-        if fired:
-            yield pd.DataFrame({"id": key[0], "seq": [s for s, _ in fired], "alert_time_ms": [d for _, d in fired]})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        st = self.state.get() if self.state.exists() else None
-        due = expiredTimerInfo.getExpiryTimeInMs()
-        if st and st[1] == due:
-            self.state.update((st[0], None))
-            yield pd.DataFrame({"id": [key[0]], "seq": [st[0]], "alert_time_ms": [due]})
-
-    def close(self) -> None:
-        pass
-
-
 class CountWindowProcessor(StatefulProcessor):
     """Sliding count windows per sensor: every `slide`-th valid reading emits
     the mean of the last `size` readings (fewer at the start). State holds the
@@ -306,67 +129,3 @@ class CountWindowProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class KeyedCounterProcessor(StatefulProcessor):
-    """Numbers each sensor's readings 1, 2, 3, ... in seq order."""
-
-    OUTPUT = "seq long, id string, count long"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("counter", "last_seq long, count long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        st = self.state.get() if self.state.exists() else None
-        last_seq, count = (st[0], st[1]) if st else (None, 0)
-        pdf = _fresh(rows, last_seq)
-        if pdf.empty:
-            return
-        n = len(pdf)
-        self.state.update((int(pdf["seq"].iloc[-1]), count + n))
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0],
-                            "count": np.arange(count + 1, count + n + 1, dtype="int64")})
-
-    def close(self) -> None:
-        pass
-
-
-class RunningMaxProcessor(StatefulProcessor):
-    """Running maximum temperature per sensor, one row per valid reading. The
-    timestamp is the sensor's first reading's (`keep="first"`, as a field
-    maximum keeps the first record's fields) or the reading's own
-    (`keep="own"`, as the reduce fold does)."""
-
-    OUTPUT = "seq long, id string, timestamp long, temperature double"
-
-    def __init__(self, keep: str = "first"):
-        if keep not in ("first", "own"):
-            raise ValueError("keep must be 'first' or 'own'")
-        self.keep = keep
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("top", "last_seq long, seen boolean, first_ts long, top double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        st = self.state.get() if self.state.exists() else None
-        last_seq, seen, first_ts, top = (st[0], st[1], st[2], st[3]) if st else (None, False, None, None)
-        pdf = _fresh(rows, last_seq)
-        if pdf.empty:
-            return
-        new_last_seq = int(pdf["seq"].iloc[-1])
-        valid = _valid(pdf)
-        if not valid.empty:
-            temps = valid["temperature"].astype("float64").to_numpy()
-            running = np.maximum.accumulate(temps if top is None else np.concatenate([[top], temps]))
-            running = running if top is None else running[1:]
-            ts = valid["timestamp"].astype("Int64")
-            if not seen:
-                first_ts, seen = (None if pd.isna(ts.iloc[0]) else int(ts.iloc[0])), True
-            stamps = pd.array([first_ts] * len(valid), dtype="Int64") if self.keep == "first" else ts.array
-            top = float(running[-1])
-            yield pd.DataFrame({"seq": valid["seq"].to_numpy(), "id": key[0], "timestamp": stamps,
-                                "temperature": running})
-        self.state.update((new_last_seq, seen, first_ts, top))
-
-    def close(self) -> None:
-        pass

@@ -13,52 +13,38 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH = "batch"
 ATTEMPT = "attempt"
 VERSION = "v"
-DEFAULT_TIMEOUT_S = 1800
-
-
-def await_done(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an `availableNow` query to finish; stop it and fail on timeout."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
-    error = query.exception()
-    if error is not None:
-        raise error
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stateful query: `sensorium.statePartitions` when
-    set, else the session's shuffle partitions capped at twice the default
-    parallelism (each partition holds one state store; a checkpoint keeps the
-    count chosen at its first run)."""
-    pinned = spark.conf.get("sensorium.statePartitions", None)
-    if pinned:
-        return int(pinned)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))
-
-
-def run_available_now(writer: DataStreamWriter, checkpoint: str,
-                      timeout_s: float = DEFAULT_TIMEOUT_S, spark: SparkSession | None = None) -> None:
-    """Process everything available now, then stop. Progress and state are
-    kept in `checkpoint`, so a later run resumes where this one ended. The
-    query starts with `state_partitions` shuffle partitions (of `spark`, or of
-    the active session); it keeps its own copy of the settings, so the
-    session's value is restored right after the start."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    spark = spark or SparkSession.getActiveSession()
-    if spark is None:
-        query = writer.start()
-    else:
-        key = "spark.sql.shuffle.partitions"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, str(state_partitions(spark)))
-        try:
-            query = writer.start()
-        finally:
-            spark.conf.set(key, previous)
-    await_done(query, timeout_s)
+    """Partitions for a new stateful query: `sensorium.statePartitions` when set,
+    else the session's shuffle partitions. A checkpoint keeps the count chosen at
+    its first run, so it should suit the cluster that the query grows into."""
+    return int(spark.conf.get("sensorium.statePartitions", None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_stream(writer: DataStreamWriter, checkpoint: str, result: Callable[[], DataFrame | None],
+               trigger: dict | None = None) -> DataFrame | StreamingQuery | None:
+    """Run a streaming job with its progress and state in `checkpoint`, so a later
+    run resumes where this one ended.
+
+    Without a trigger, everything available now is processed, however long that
+    takes, and the job's result is returned. With one, such as
+    `{"processingTime": "10 seconds"}`, the job keeps running, and its query is
+    returned for the caller to watch and stop.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    # The query keeps its own copy of the settings it starts with.
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(key, previous)
+    if trigger:
+        return query
+    query.awaitTermination()
+    return result()
 
 
 def attempt_path(root: str, batch_id: int) -> str:
@@ -68,11 +54,23 @@ def attempt_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
 
 
-def one_attempt(log: DataFrame, by: str = BATCH) -> DataFrame:
-    """Rows of one attempt (the smallest id) per batch or version; attempts of
-    one batch hold the same rows, and a failed attempt never commits its files."""
-    first = log.groupBy(by).agg(F.min(ATTEMPT).alias(ATTEMPT))
-    return log.join(first, [by, ATTEMPT], "left_semi").drop(ATTEMPT)
+def finished_attempts(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Folders of one finished attempt per batch or version, in order. An attempt
+    is finished once its job has committed and left a _SUCCESS file; what a lost
+    driver left half-written is never read. `before` leaves out that batch and
+    later ones."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    chosen: dict[int, str] = {}
+    for path in sorted(status.getPath().getParent().toString() for status in found):
+        number = int(path.split("/")[-2].split("=")[1])
+        if before is None or number < before:
+            chosen.setdefault(number, path)
+    return [chosen[n] for n in sorted(chosen)]
+
+
+def read_attempts(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    return spark.read.option("basePath", root).parquet(*paths).drop(ATTEMPT)
 
 
 def batch_log_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None
@@ -89,15 +87,27 @@ def batch_log_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None
 
 def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Read a batch log of keyed updates as a table: the newest value per key."""
-    log = one_attempt(spark.read.parquet(path))
+    log = read_attempts(spark, path, finished_attempts(spark, path))
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a batch log (append-only outputs), one attempt per batch."""
-    return one_attempt(spark.read.parquet(path)).drop(BATCH)
+def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """All rows of a batch log (append-only outputs), one attempt per batch; None
+    while no batch has finished."""
+    paths = finished_attempts(spark, path, before)
+    return read_attempts(spark, path, paths).drop(BATCH) if paths else None
+
+
+def unseen(rows: DataFrame, log: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows whose keys are not in the log yet, each once. Only the part of the log
+    between the smallest and the largest new value of the last key is read."""
+    rows = rows.dropDuplicates(keys)
+    if log is None:
+        return rows
+    low, high = rows.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+    return rows if low is None else rows.join(log.where(F.col(keys[-1]).between(low, high)).select(*keys), keys, "left_anti")
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
@@ -105,9 +115,9 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.parquet(f"{root}/{VERSION}={version}/{ATTEMPT}={uuid.uuid4().hex}")
 
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """One version of a versioned table (the newest when `version` is None)."""
-    if version is None:
-        version = spark.read.parquet(root).agg(F.max(VERSION)).first()[0]
-    return one_attempt(spark.read.parquet(f"{root}/{VERSION}={version}").withColumn(VERSION, F.lit(version)),
-                       by=VERSION).drop(VERSION)
+def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """One version of a versioned table (the newest when `version` is None); None
+    if it was never written."""
+    paths = finished_attempts(spark, root)
+    chosen = paths[-1:] if version is None else [p for p in paths if f"/{VERSION}={version}/" in p]
+    return read_attempts(spark, root, chosen).drop(VERSION) if chosen else None

@@ -32,24 +32,3 @@ def test_literals_and_ranges(spark):
     assert [r.value for r in literal_values(spark).orderBy("position").collect()] == [1, 2, 4, 56, 7]
     values = [r.value for r in sequence_range(spark, 1, 100).collect()]
     assert values == list(range(1, 101))
-
-
-def test_streamed_walk_continues_the_batch_walk(spark):
-    import tempfile
-
-    from sensorium.sources.generator import dense_index
-    from sensorium.streaming.jobs import generated_readings_stream
-
-    sensors = spark.createDataFrame([(f"sensor_{i}",) for i in range(12)] + [("sensor_3",)], "id string")
-    index = sorted(r._i for r in dense_index(sensors, chunk_rows=3).collect())
-    assert index == list(range(12))
-    folder = tempfile.mkdtemp(prefix="sensorium-walk-")
-    streamed = generated_readings_stream(sensors.distinct(), f"{folder}/out", f"{folder}/ck",
-                                         ticks_per_batch=4, seed=5, runs=3)
-    batch = {(r.id, r.tick): r for r in generate_readings(sensors.distinct(), 12, seed=5).collect()}
-    got = streamed.collect()
-    assert len(got) == 12 * 12
-    for r in got:
-        want = batch[(r.id, r.tick)]
-        assert r.timestamp == want.timestamp and abs(r.temperature - want.temperature) < 1e-9
-        assert r.ingest_time is not None

@@ -3,6 +3,7 @@
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ class FileHashClient:
     folder = None
 
     def hset(self, name, mapping):
-        with open(os.path.join(self.folder, f"{os.getpid()}-{id(self)}.jsonl"), "a") as fh:
+        with open(os.path.join(self.folder, f"{time.time_ns():020}-{os.getpid()}.jsonl"), "a") as fh:
             fh.write(json.dumps({"name": name, "mapping": mapping}) + "\n")
 
     def close(self):

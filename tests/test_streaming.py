@@ -56,24 +56,82 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
-def test_jump_alert_and_rolling_streams_resume(spark, odd, scratch):
+def test_per_sensor_streams_equal_batch(spark, odd, scratch):
+    """With a stop after each file, and with older readings landing last."""
     readings = read_table(spark, odd, "readings")
-    parts = _split_by_seq(readings, os.path.join(scratch, "src"))
-    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "a", "in"),
-                        jobs.jump_alert_stream)
-    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(alerts.jump_alert(readings, 10.0))[1])
-    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "b", "in"),
-                        jobs.rolling_max_by_stream)
-    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(rolling.rolling_max_by(readings))[1])
+    older, newer = _split_by_seq(readings, os.path.join(scratch, "src"), parts=2)
+    cases = {
+        "jump": (jobs.jump_alert_stream, alerts.jump_alert(readings, 10.0), [newer, older]),
+        "max_by": (jobs.rolling_max_by_stream, rolling.rolling_max_by(readings), [older, newer]),
+        "max": (jobs.running_max_stream, rolling.rolling_max(readings), [newer, older]),
+        "counter": (jobs.keyed_counter_stream, rolling.keyed_counter(readings), [newer, older]),
+        "counter in order": (jobs.keyed_counter_stream, rolling.keyed_counter(readings), [older, newer]),
+        "count": (jobs.keyed_count_stream, readings.groupBy("id").agg(F.count_distinct("seq").alias("count")), [newer, older]),
+    }
+    for name, (job, want, parts) in cases.items():
+        got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, name, "in"), job)
+        assert sorted(spark_rows(got.select(want.columns))[1], key=str) == sorted(spark_rows(want)[1], key=str), name
+
+
+def test_silence_alerts_equal_batch_once_due(spark, odd, scratch):
+    readings = read_table(spark, odd, "readings")
+    parts = _split_by_seq(readings, os.path.join(scratch, "src"), parts=2)
+    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "s", "in"), jobs.silence_alert_stream)
+    newest = readings.agg(F.max("timestamp")).first()[0]
+    want = alerts.silence_alert(readings, 10).where(F.col("alert_time") <= F.timestamp_seconds(F.lit(newest)))
+    assert sorted(spark_rows(got.select(want.columns))[1]) == sorted(spark_rows(want)[1])
+
+
+def test_windows_judge_lateness_as_in_batch(spark, odd, scratch):
+    from sensorium.operators import watermarks
 
+    readings = read_table(spark, odd, "readings")
+    parts = _split_by_seq(readings, os.path.join(scratch, "src"), parts=2)
+    newest = readings.agg(F.max("timestamp")).first()[0]
+    closed = F.col("window_end") <= F.timestamp_seconds(F.lit(newest - 1))
+    sums = watermarks.window_sum_with_lateness(watermarks.classify_lateness(readings, 15, 1000, 60_000))
+    late = watermarks.late_side_output(watermarks.classify_lateness(readings, 15, 1000, 60_000))
+    for name, job, want in [("coldest", jobs.coldest_reading_stream, watermarks.window_coldest_on_time(readings)),
+                            ("sums", jobs.window_sum_with_lateness_stream, sums)]:
+        got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, name, "in"), job)
+        assert sorted(spark_rows(got.select(want.columns))[1]) == sorted(spark_rows(want.where(closed))[1]), name
+    from sensorium.streaming.runner import read_log
+    written = read_log(spark, os.path.join(scratch, "sums", "out", "late")).select(late.columns)
+    assert late.count() > 0 and sorted(spark_rows(written)[1], key=str) == sorted(spark_rows(late)[1], key=str)
+
+
+def test_running_job_takes_up_new_files(spark, odd, scratch):
+    import time
 
-def test_keyed_count_stream_resumes(spark, odd, scratch):
     readings = read_table(spark, odd, "readings")
-    parts = _split_by_seq(readings, os.path.join(scratch, "src"))
-    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "c", "in"),
-                        jobs.keyed_count_stream)
-    want = readings.groupBy("id").agg(F.count_distinct("seq").alias("count"))
-    assert sorted(spark_rows(got.select("id", "count"))[1]) == sorted(spark_rows(want)[1])
+    landing, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    readings.limit(50).write.parquet(landing)
+    query = jobs.keyed_count_stream(stream_files(spark, landing, readings.schema), out, os.path.join(scratch, "ck"),
+                                    trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        readings.write.mode("append").parquet(landing)
+        query.processAllAvailable()
+        time.sleep(1)
+        assert query.isActive
+    finally:
+        query.stop()
+    from sensorium.streaming.runner import read_version
+    total = read_version(spark, os.path.join(out, "totals")).agg(F.sum("count")).first()[0]
+    assert total == readings.select("seq").distinct().count()
+
+
+def test_half_written_attempt_is_not_read(spark, scratch):
+    from sensorium.streaming.runner import batch_log_writer, read_log
+
+    path = os.path.join(scratch, "log")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "id string, count long")
+    batch_log_writer(path)(rows, 0)
+    # What a driver lost while committing leaves behind: rows without _SUCCESS.
+    torn = os.path.join(path, "batch=0", "attempt=0")
+    rows.limit(1).write.parquet(torn)
+    os.remove(os.path.join(torn, "_SUCCESS"))
+    assert sorted(tuple(r) for r in read_log(spark, path).collect()) == [("a", 1), ("b", 2)]
 
 
 def test_word_streams_resume(spark, odd, scratch):
@@ -163,25 +221,6 @@ def test_streamed_windows_and_alerts_match_batch_once_closed(spark, odd, scratch
     batch = windows.sliding_count(readings, 15, 1)
     closed = F.col("window_end") <= F.timestamp_seconds(F.lit(max_ts - 1))
     assert sorted(spark_rows(sliding.where(closed))[1]) == sorted(spark_rows(batch.where(closed))[1])
-    silence = jobs.silence_alert_stream(source, os.path.join(scratch, "si"), os.path.join(scratch, "sick"))
-    batch = alerts.silence_alert(readings, 10)
-    closed = F.col("alert_time") <= F.timestamp_seconds(F.lit(max_ts - 10))
-    assert sorted(spark_rows(silence.where(closed))[1]) == sorted(spark_rows(batch.where(closed))[1])
-
-
-def test_keyed_state_streams_resume(spark, odd, scratch):
-    readings = read_table(spark, odd, "readings")
-    parts = _split_by_seq(readings, os.path.join(scratch, "src"))
-    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "k", "in"), jobs.keyed_counter_stream)
-    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(rolling.keyed_counter(readings))[1])
-    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "m", "in"), jobs.running_max_stream)
-    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(rolling.rolling_max(readings))[1])
-
-    def reduce_stream(df, out, ck):
-        return jobs.running_max_stream(df, out, ck, keep="own")
-
-    got = _run_in_steps(spark, parts, readings.schema, os.path.join(scratch, "r", "in"), reduce_stream)
-    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(rolling.rolling_reduce_max(readings))[1])
 
 
 def test_replayed_batch_is_read_once(spark, scratch):
