@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,27 @@ def silence_alert(readings: DataFrame, interval_s: int = 10,
     return df.where(fires).select("id", "seq", F.timestamp_seconds(deadline).alias("alert_time"))
 
 
+def warning_episodes(readings: DataFrame, threshold: float = 30.0, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Unbroken runs of readings above the threshold, per sensor in arrival order.
+
+    The readings of a run have the same number of other readings before them, so
+    that number names the run; it is counted per chunk and carried on. A run has
+    ended if the sensor has a later reading at or below the threshold.
+    """
+    df = readings.select("seq", "id", "timestamp", "temperature").where(valid_temperature())
+    raw, df = _chunked(df, chunk_rows)
+    low = F.when(F.col("temperature") <= F.lit(float(threshold)), F.col("seq"))
+    df = df.withColumn("_low", F.count(low).over(O.running(KEY, ORDER)))
+    counts = raw.groupBy(*KEY, O.CHUNK).agg(F.count_distinct(low).alias("_lows"))
+    lows = F.coalesce(F.sum("_lows").over(O.before_chunk(KEY)), F.lit(0))
+    every = F.sum("_lows").over(Window.partitionBy(*KEY))
+    df = O.join_summary(df, counts.select(*KEY, O.CHUNK, lows.alias("_off"), every.alias("_all")), KEY)
+    runs = df.where(F.col("temperature") > F.lit(float(threshold))).groupBy(*KEY, (F.col("_off") + F.col("_low")).alias("_run"), "_all").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.timestamp_seconds(F.min("timestamp")).alias("start_time"),
+        F.timestamp_seconds(F.max("timestamp")).alias("end_time"), F.count(F.lit(1)).alias("count"), F.max("temperature").alias("max_temp"))
+    return runs.select("id", "first_seq", "last_seq", "start_time", "end_time", "count", "max_temp", (F.col("_run") < F.col("_all")).alias("ended"))
+
+
 # --- sustained rise -----------------------------------------------------------------
 
 _FOLD_OUT = T.StructType([
@@ -129,8 +150,7 @@ def _fold_groups(interval: int):
 
 
 def sustained_rise_alert(readings: DataFrame, interval_s: int = 10,
-                         chunk_rows: int = O.DEFAULT_CHUNK_ROWS,
-                         max_rounds: int = 1000) -> DataFrame:
+                         chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Alert when a sensor's temperature has not fallen for `interval_s`
     seconds after a rise; pending deadlines fire at the end of the input.
 
@@ -157,7 +177,7 @@ def sustained_rise_alert(readings: DataFrame, interval_s: int = 10,
         return rows.groupBy(*KEY, O.CHUNK).applyInPandas(fold, _FOLD_OUT)
 
     results = run(df, None).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         summary = results.where(F.col("kind") == "summary")
         wanted = summary.select(*KEY, O.CHUNK, "d_in",
                                 F.lag("d_out").over(O.over_chunks(KEY)).alias("_want"))
@@ -168,8 +188,6 @@ def sustained_rise_alert(readings: DataFrame, interval_s: int = 10,
         redo = run(df.join(changed.select(*KEY, O.CHUNK), [*KEY, O.CHUNK], "left_semi"), changed)
         kept = results.join(changed.select(*KEY, O.CHUNK), [*KEY, O.CHUNK], "left_anti")
         results = kept.unionByName(redo).checkpoint()
-    else:
-        raise RuntimeError("sustained-rise deadlines did not settle")
 
     summary = results.where(F.col("kind") == "summary")
     last = summary.select(*KEY, "d_out", F.lead(O.CHUNK).over(O.over_chunks(KEY)).alias("_next"))

@@ -50,3 +50,24 @@ def topic_partition_quality(decoded: DataFrame) -> DataFrame:
         (F.count(payload) - F.count_distinct(payload)).alias("retries"),
         F.count_if(~F.col("decodable")).alias("undecodable"),
         F.count_if(F.col("decodable") & ~F.col("ok")).alias("unparsable"))
+
+
+FAULT_CODE = 9999.0
+
+
+def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, unusable): one row per real measurement with a tidy sensor id, and
+    the readings without a timestamp or a usable temperature, as they came.
+
+    Ids lose surrounding spaces and upper-case letters A to Z. Of readings equal in
+    id, timestamp and temperature, the first to arrive is kept; copies count once.
+    """
+    t = F.col("temperature")
+    usable = F.coalesce(F.col("timestamp").isNotNull() & ~F.isnan(t) & (F.abs(t) < float("inf")) & (t != FAULT_CODE), F.lit(False))
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tidy = F.translate(F.trim("id"), upper, upper.lower())
+    columns = ["seq", "id", "timestamp", "temperature", "ingest_time"]
+    clean = (readings.where(usable).select("seq", tidy.alias("id"), "timestamp", "temperature", "ingest_time")
+             .groupBy("id", "timestamp", "temperature").agg(F.min_by(F.struct("seq", "ingest_time"), "seq").alias("_r")))
+    return (clean.select("_r.seq", "id", "timestamp", "temperature", "_r.ingest_time"),
+            readings.where(~usable).select(*columns).dropDuplicates(["seq"]))

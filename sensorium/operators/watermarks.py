@@ -90,6 +90,21 @@ def window_sum_with_lateness(classified: DataFrame, size_s: int = 15) -> DataFra
               .select("id", *window_cols(size_s), "count", "temp_sum"))
 
 
+def merge_late_readings(sums: DataFrame, late: DataFrame, size_s: int = 15) -> DataFrame:
+    """Published window sums (see `window_sum_with_lateness`) completed with the
+    late readings (see `late_side_output`). Both inputs stay as they are, so the
+    merge gives the same result however often it runs."""
+    late = late.where(valid_temperature()).dropDuplicates(["window_start", "seq"])
+    added = late.groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("merged"), O.exact_sum("temperature").alias("temp_sum")).select(
+        "id", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {int(size_s)} SECONDS")).alias("window_end"),
+        F.lit(0).cast("long").alias("published"), "merged", "temp_sum")
+    both = added.unionByName(sums.select("id", "window_start", "window_end", F.col("count").alias("published"),
+                                         F.lit(0).cast("long").alias("merged"), "temp_sum"))
+    counts = both.groupBy("id", "window_start", "window_end").agg(
+        F.sum("published").alias("published"), F.sum("merged").alias("merged"), O.exact_sum("temp_sum").alias("temp_sum"))
+    return counts.select("id", "window_start", "window_end", "published", "merged", (F.col("published") + F.col("merged")).alias("count"), "temp_sum")
+
+
 def allowed_lateness_firings(classified: DataFrame, size_s: int = 15) -> DataFrame:
     """Firing log: firing 0 with the on-time readings (when there are any), then
     firing k for the k-th allowed reading, with all readings counted so far."""

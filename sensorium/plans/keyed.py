@@ -207,3 +207,18 @@ SELECT 'silence', id, to_timestamp("timestamp" + 10) FROM s WHERE nxt IS NULL OR
 UNION ALL
 SELECT 'rise', id, alert_time FROM ({SUSTAINED_RISE_ALERT_SQL})
 """
+
+
+def warning_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents: unbroken runs of readings above 30 degrees, with length and peak."""
+    return alerts.warning_episodes(_readings(spark, tables_dir), 30.0)
+
+
+WARNING_EPISODES_SQL = f"""
+WITH r AS (SELECT *, count(*) FILTER (WHERE temperature <= 30.0) OVER (PARTITION BY id ORDER BY seq) AS run,
+                  count(*) FILTER (WHERE temperature <= 30.0) OVER (PARTITION BY id) AS lows
+           FROM {DISTINCT_READINGS} WHERE {VALID})
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, to_timestamp(min("timestamp")) AS start_time,
+       to_timestamp(max("timestamp")) AS end_time, count(*) AS count, max(temperature) AS max_temp, run < any_value(lows) AS ended
+FROM r WHERE temperature > 30.0 GROUP BY id, run
+"""

@@ -162,3 +162,20 @@ SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 15) AS window_end
        min(temperature) AS temperature
 FROM k GROUP BY id, ws
 """
+
+
+def late_readings_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windowing job's published sums, completed with the readings it set aside."""
+    out = work_dir(spark, "late_readings_merge")
+    classified = _classified(spark, tables_dir)
+    WM.window_sum_with_lateness(classified, 15).write.parquet(f"{out}/sums")
+    WM.late_side_output(classified).write.parquet(f"{out}/late")
+    return WM.merge_late_readings(spark.read.parquet(f"{out}/sums"), spark.read.parquet(f"{out}/late"), 15)
+
+
+LATE_READINGS_MERGE_SQL = CLASSIFIED + f"""
+SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 15) AS window_end, count(*) FILTER (WHERE lateness != 'late') AS published,
+       count(*) FILTER (WHERE lateness = 'late') AS merged, count(*) AS count,
+       CAST(sum(CAST(temperature AS DECIMAL(38,10))) AS DOUBLE) AS temp_sum
+FROM classified WHERE {VALID} GROUP BY id, ws
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorium.operators.quality import reading_quality, topic_partition_quality
+from sensorium.operators.quality import clean_readings, reading_quality, topic_partition_quality
 from sensorium.plans.streams import TOPIC_RECORDS_SQL
+from sensorium.session import work_dir
 from sensorium.sources.tables import read_table
 from sensorium.streaming.jobs import decode_records
 
@@ -44,3 +45,22 @@ SELECT r.topic, r."partition", CAST(sum(c.n) AS BIGINT) AS rows, count(*) AS rec
        count(*) FILTER (WHERE r.txt IS NOT NULL AND NOT r.ok) AS unparsable
 FROM records r JOIN c USING (topic, "partition", "offset") GROUP BY r.topic, r."partition"
 """
+
+
+def curated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean readings table as written; unusable readings go to a quarantine
+    folder beside it."""
+    out = work_dir(spark, "curated_readings")
+    clean, unusable = clean_readings(read_table(spark, tables_dir, "readings"))
+    clean.write.parquet(f"{out}/clean")
+    unusable.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/clean")
+
+
+CURATED_READINGS_SQL = """
+WITH u AS (SELECT * REPLACE (translate(trim(id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS id) FROM readings
+           WHERE "timestamp" IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature) AND NOT isinf(temperature)
+                 AND temperature != 9999.0)
+SELECT seq, id, "timestamp", temperature, ingest_time FROM u
+QUALIFY row_number() OVER (PARTITION BY id, "timestamp", temperature ORDER BY seq) = 1
+"""

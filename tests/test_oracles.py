@@ -68,6 +68,9 @@ CASES = [
     (generate.sequence_range, generate.SEQUENCE_RANGE_SQL),
     (quality.reading_quality_report, quality.READING_QUALITY_REPORT_SQL),
     (quality.topic_ingest_report, quality.TOPIC_INGEST_REPORT_SQL),
+    (quality.curated_readings, quality.CURATED_READINGS_SQL),
+    (keyed.warning_episodes, keyed.WARNING_EPISODES_SQL),
+    (lateness.late_readings_merge, lateness.LATE_READINGS_MERGE_SQL),
 ]
 
 STREAM_CASES = [
