@@ -150,14 +150,19 @@ def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
 
 def _page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every page, its elements' roles with how often they occur, and a hash of
-    the text in them."""
+    the text in them. What is inside an article, or set aside by its own markup,
+    doesn't depend on the template and is left out."""
     for batch in batches:
         rows: dict[str, list] = {"host": [], "page": [], "role": [], "n": [], "text": []}
         for host, html in zip(*(c.to_pylist() for c in batch.columns)):
             seen: dict[str, dict[int, None]] = defaultdict(dict)
             texts: dict[str, xxhash.xxh64] = defaultdict(xxhash.xxh64)
             for element, text in page_blocks(html or ""):
-                for e in _ancestors(element):
+                above = list(_ancestors(element))
+                if any(e.aside for e in above):
+                    continue
+                articles = [k for k, e in enumerate(above) if e.main and e.tag != "main"]
+                for e in above[articles[-1] + 1 if articles else 0:]:
                     seen[e.role][id(e)] = None
                     texts[e.role].update(text + "\n")
             page = xxhash.xxh64_intdigest(html or "") >> 1
