@@ -4,13 +4,13 @@ redistributing them over partitions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorium.operators import partitioning as P
 from sensorium.operators import routing as R
 from sensorium.operators import rows
 from sensorium.operators.lifecycle import tag_partition_index
 from sensorium.session import work_dir
+from sensorium.sinks.outputs import write_outputs
 from sensorium.sources.tables import read_table
 
 VALID = "temperature IS NOT NULL AND NOT isnan(temperature)"
@@ -78,32 +78,16 @@ SELECT seq, id, "timestamp", temperature, 'all' FROM readings WHERE {VALID}
 
 
 def split_select(readings: DataFrame, out_dir: str, threshold: float = 30.0) -> DataFrame:
-    """The whole split-and-select job in one scan and one write: every routed
-    reading fans out to the outputs it belongs to (its tag, "all", "status",
-    and twice to "union"), written partitioned by output. Returns the row
-    count of each output."""
-    tagged = R.route_tags(readings, threshold)
-    tag = F.col("tags")[0]
-    status = F.when(tag == R.HIGH, F.lit(R.WARNING)).otherwise(F.lit(R.NORMAL))
-    none = F.lit(None).cast("string")
-
-    def target(output, status_value, source):
-        return F.struct(output.alias("output"), status_value.alias("status"), source.alias("source"))
-
-    targets = F.array(
-        target(tag, none, none),
-        target(F.lit("all"), none, none),
-        target(F.lit("status"), status, none),
-        target(F.lit("union"), none, tag),
-        target(F.lit("union"), none, F.lit("all")))
-    fanned = tagged.select("seq", "id", "timestamp", "temperature", F.explode(targets).alias("_t"))
-    fanned = fanned.select("seq", "id", "timestamp", "temperature", "_t.status", "_t.source", "_t.output")
-    fanned.write.partitionBy("output").parquet(out_dir)
-    spark = readings.sparkSession
-    written = spark.read.parquet(out_dir).groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
-    names = spark.createDataFrame([(n,) for n in ("high", "low", "all", "status", "union")], "output string")
-    return names.join(written, "output", "left").select(
-        "output", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+    """The whole split-and-select job: the high, low and all streams, the status
+    stream and the union, each written with its own columns. Returns the row count
+    of each output."""
+    return write_outputs(R.route_tags(readings, threshold), lambda tagged: {
+        "high": R.select_tags(tagged, [R.HIGH]),
+        "low": R.select_tags(tagged, [R.LOW]),
+        "all": R.select_tags(tagged, [R.HIGH, R.LOW]),
+        "status": R.connect_status(tagged),
+        "union": R.union_streams(tagged),
+    }, out_dir)
 
 
 def split_select_job(spark: SparkSession, tables_dir: str) -> DataFrame:

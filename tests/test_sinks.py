@@ -159,3 +159,16 @@ def test_hash_sink_stream_keeps_latest_per_sensor(spark):
         source = stream_files(spark, os.path.join(landing, "*"), readings(spark, SAMPLE).schema)
         hash_sink_stream(source, os.path.join(root, "ck"), factory)
     assert _replay(folder) == {"sensor_tmp": {"sensor_1": "11.2", "sensor_2": "22.3", "sensor_6": "66.4"}}
+
+
+def test_each_output_has_its_own_columns(spark):
+    from sensorium.plans.routing import split_select
+
+    out = tempfile.mkdtemp(prefix="sensorium-outputs-") + "/out"
+    counts = {r.output: r.rows for r in split_select(readings(spark, SAMPLE), out).collect()}
+    columns = {"high": ["seq", "id", "timestamp", "temperature"], "status": ["seq", "id", "temperature", "status"],
+               "union": ["seq", "id", "timestamp", "temperature", "source"]}
+    for name, want in columns.items():
+        written = spark.read.parquet(f"{out}/{name}")
+        assert written.columns == want and written.count() == counts[name]
+    assert counts["high"] + counts["low"] == counts["all"] == 6 and counts["union"] == 12
