@@ -86,10 +86,12 @@ def keyed_stream(readings: DataFrame, out_dir: str, checkpoint: str, operator: C
                 again = again.unionByName(context)
                 known = known.withColumn("low", F.least("low", F.array_min(F.transform("carried", lambda r: r["seq"]))))
             work = rows.unionByName(context)
-            results = operator(work).join(known.select("id", "low", "n"), "id").where("seq >= low")
+            results = operator(work)
+            columns = results.columns
+            results = results.join(known.select("id", "low", "n"), "id").where("seq >= low")
             if "count" in results.columns:
                 results = results.withColumn("count", F.col("count") + F.col("n"))
-            results = results.drop("low", "n").withColumn("_holds", F.lit(True))
+            results = results.select(*columns, F.lit(True).alias("_holds"))
             # A reading judged again that has no result now withdraws its earlier one.
             gone = again.select("id", "seq").join(results, ["id", "seq"], "left_anti").withColumn("_holds", F.lit(False))
             results.unionByName(gone, allowMissingColumns=True).write.parquet(attempt_path(folders["rows"], batch_id))
