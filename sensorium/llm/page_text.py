@@ -42,26 +42,41 @@ ASIDE_WORDS = {
     "comment", "comments", "commentlist", "disqus", "respond", "reply", "replies",
 }
 MAIN_TAGS, MAIN_WORDS = {"article", "main"}, {"articlebody"}
+# Their ids are mostly made from the heading's words, so they name a subject.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A host's template is worked out from this many pages on; a part of it is said
 # to be the same everywhere if this share of the pages agree.
 MIN_PAGES = 5
 TEMPLATE_SHARE = 0.9
 
 
+def _words(names: str | None) -> set[str]:
+    return set(re.findall(r"[a-z]+", names.lower())) if names else set()
+
+
 class _Element:
-    __slots__ = ("above", "role", "tag", "aside", "main")
+    """`aside` says that an element isn't part of an article. Within the main part,
+    no single word of a class or id decides that: the tag, the ARIA role or a
+    second word of the class has to agree."""
+
+    __slots__ = ("above", "role", "tag", "aside", "main", "inside")
 
     def __init__(self, above: _Element | None, tag: str, attributes: str):
         self.above, self.tag = above, tag
         found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-        names = f"{found.get('class', '')} {found.get('id', '')}".lower()
-        words = set(re.findall(r"[a-z]+", names)) if names != " " else set()
+        names = f"{found.get('class', '')} {found.get('id', '') if tag not in HEADINGS else ''}".lower()
+        words = _words(names) if names != " " else set()
+        self.inside = above is not None and (above.inside or above.main)
         self.role = f"{above.role if above else ''}/{tag}" + ("." + re.sub(r"\d+", "0", names.strip()) if words else "")
-        comment = tag == "article" and words & {"comment", "comments", "reply"}
+        comment = tag == "article" and _words(found.get("class")) & {"comment", "comments", "reply"}
         self.main = not comment and (tag in MAIN_TAGS or found.get("role") == "main" or found.get("itemprop", "").lower() in MAIN_WORDS)
+        if self.inside:
+            named = len(_words(found.get("class")) & ASIDE_WORDS) > 1
+        else:
+            named = bool(words & ASIDE_WORDS) or "header" in words
         self.aside = not self.main and tag not in ("html", "body") and (
-            tag in ASIDE_TAGS or found.get("role") in ASIDE_ROLES or bool(words & ASIDE_WORDS)
-            or (tag == "header" or "header" in words) and not self.within("article"))
+            tag in ASIDE_TAGS or found.get("role") in ASIDE_ROLES or bool(comment) or named
+            or tag == "header" and not self.within("article"))
 
     def within(self, tag: str) -> bool:
         at = self.above

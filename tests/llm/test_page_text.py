@@ -23,6 +23,15 @@ def test_layouts(name):
     assert page_text.main_text(PAGES[name]) == TEXT
 
 
+def test_names_of_parts_of_an_article_are_no_reason_to_drop_them():
+    parts = ('<h2 id="related-work">Related work</h2><section id="search-results"><p>Found</p></section>'
+             '<div class="notice"><p>Mind the gap</p></div><div id="header-files">Headers</div>')
+    want = "Related work\n\nFound\n\nMind the gap\n\nHeaders"
+    for tag in ("article", "main"):
+        assert page_text.main_text(f"<nav>m</nav><{tag}>{parts}</{tag}><div class='related'>more</div>") == want
+    assert page_text.main_text('<div><h2 id="related-work">Related work</h2>text</div>') == "Related work\n\ntext"
+
+
 def test_odd_markup():
     assert page_text.main_text("") == page_text.main_text("<article></article>") == page_text.main_text("<script>x") == ""
     assert page_text.main_text("1 < 2 <3 & ok") == "1 < 2 <3 & ok"
