@@ -29,14 +29,15 @@ TEMPLATES = {
 MIN_COSINE = 0.6
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[sc]e|copying|unlicense)[^/]*$"
 MARK = r"(?i)licen[sc]|copyright|public domain|hereby granted|redistribution and use"
-# A line with one of the marks, and up to two lines after it.
-NOTICE = r"(?im)^.*(?:licen[sc]|copyright|public domain|hereby granted|redistribution and use).*(?:\n.*){0,2}"
+# A line with one of the marks, and up to two lines after it. Only the marked line
+# is used up, so a marked line just below it begins a notice of its own.
+NOTICE = r"(?im)^(?=.*(?:licen[sc]|copyright|public domain|hereby granted|redistribution and use))(?=(.*(?:\n.*){0,2})).*"
 WORD = r"[a-z0-9]++(?:\.[0-9]++)*+"
 
 
 def _notices(text: Column) -> Column:
     """Marked lines, alone and with the lines after them."""
-    found = F.when(text.rlike(MARK), F.regexp_extract_all(F.lower(text), F.lit(NOTICE), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    found = F.when(text.rlike(MARK), F.regexp_extract_all(F.lower(text), F.lit(NOTICE), F.lit(1))).otherwise(F.array().cast("array<string>"))
     return F.array_distinct(F.flatten(F.transform(found, lambda n: F.array(n, F.substring_index(n, "\n", 1)))))
 
 

@@ -27,6 +27,14 @@ def test_scan(spark):
     assert licenses.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_licence_below_a_copyright_line(spark):
+    # Made-up owners; many other notices make the words of a name rare and heavy.
+    header = "Copyright 2021 Jane Anne Doe, Sample Street, Exampletown\nReleased under the MIT License.\nimport json, random, string"
+    rows = [("own.py", header)] + [(f"{k}.txt", f"Copyright {1000 + k} owner{k} family{k}") for k in range(300)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string"))
+    assert [(r.path, r.license) for r in found.where("license is not null").collect()] == [("own.py", "MIT")]
+
+
 def test_licence_in_the_top_folder(spark):
     files = spark.createDataFrame([("LICENSE", "Released under the MIT License."), ("a/b/c", ""), ("d", "")], "path string, text string")
     assert {r.license for r in licenses.scan_licenses(files).collect()} == {"MIT"}
