@@ -4,9 +4,8 @@ functions only."""
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,25 +39,28 @@ def _turn(role: str, text: Column) -> Column:
 
 
 def _message_list(name: str, role: str, text: str, roles: dict[str, str] | None = None) -> Callable[[Column], Column]:
-    """Turns from a list of objects, with role names translated where listed."""
+    """Turns from a list of objects, with role names translated where listed. A
+    system prompt beside the list comes first, unless the list has it too."""
     def turns(record: Column) -> Column:
         def turn(m: Column) -> Column:
             named = reduce(lambda rest, r: F.when(m[role] == r[0], r[1]).otherwise(rest), (roles or {}).items(), m[role])
             return F.struct(named.alias("role"), m[text].alias("text"))
 
-        return F.transform(F.try_variant_get(record, f"$.{name}", f"array<struct<{role}:string,{text}:string>>"), turn)
+        listed = F.transform(F.try_variant_get(record, f"$.{name}", f"array<struct<{role}:string,{text}:string>>"), turn)
+        system = _string(record, "$.system")
+        repeated = F.exists(listed, lambda t: t["role"].eqNullSafe("system") & t["text"].eqNullSafe(system))
+        return F.when((F.length(system) > 0) & ~repeated, F.concat(_turn("system", system), listed)).otherwise(listed)
 
     return turns
 
 
-def _question_and_answer(asked: str, answered: str, more: str | None = None) -> Callable[[Column], Column]:
+def _question_and_answer(asked: str, answered: str, more: str) -> Callable[[Column], Column]:
     """A user turn and an assistant turn, after a system turn if the record has one.
     A further field that isn't empty follows the question after a blank line."""
     def turns(record: Column) -> Column:
         system, question = _string(record, "$.system"), _string(record, f"$.{asked}")
-        if more:
-            extra = _string(record, f"$.{more}")
-            question = F.when(F.length(extra) > 0, F.concat_ws("\n\n", question, extra)).otherwise(question)
+        extra = _string(record, f"$.{more}")
+        question = F.when(F.length(extra) > 0, F.concat_ws("\n\n", question, extra)).otherwise(question)
         first = F.when(F.length(system) > 0, _turn("system", system)).otherwise(F.array().cast(TURNS))
         return F.concat(first, _turn("user", question), _turn("assistant", _string(record, f"$.{answered}")))
 
@@ -67,35 +69,42 @@ def _question_and_answer(asked: str, answered: str, more: str | None = None) ->
 
 @dataclass(frozen=True)
 class Layout:
-    """Fields that a record must and may have, and how they become turns."""
+    """Fields that a record must have, and how they and others become turns."""
 
     name: str
     fields: tuple[str, ...]
     turns: Callable[[Column], Column]
-    optional: tuple[str, ...] = field(default=())
 
 
+# A record that fits several has the first one.
 LAYOUTS = [
     Layout("messages", ("messages", "messages[0].role", "messages[0].content"), _message_list("messages", "role", "content")),
-    Layout("no_messages", ("messages",), _message_list("messages", "role", "content")),
     Layout("from_value", ("conversations", "conversations[0].from", "conversations[0].value"),
            _message_list("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
-    Layout("instruction", ("instruction", "output"), _question_and_answer("instruction", "output", "input"), ("input", "system")),
-    Layout("prompt_completion", ("prompt", "completion"), _question_and_answer("prompt", "completion"), ("system",)),
-    Layout("prompt_response", ("prompt", "response"), _question_and_answer("prompt", "response"), ("system",)),
-    Layout("question_answer", ("question", "answer"), _question_and_answer("question", "answer"), ("system",)),
+    Layout("instruction", ("instruction", "output"), _question_and_answer("instruction", "output", "input")),
+    Layout("prompt_completion", ("prompt", "completion"), _question_and_answer("prompt", "completion", "input")),
+    Layout("prompt_response", ("prompt", "response"), _question_and_answer("prompt", "response", "input")),
+    Layout("question_answer", ("question", "answer"), _question_and_answer("question", "answer", "input")),
+    Layout("no_messages", ("messages",), _message_list("messages", "role", "content")),
 ]
 
 
-def _paths(layouts: list[Layout]) -> list[str]:
-    return sorted({f for x in layouts for f in (*x.fields, *x.optional)})
+def _print(layout: Layout) -> Column:
+    return F.xxhash64(F.lit("|".join(sorted(layout.fields))))
 
 
 def fingerprint(record: Column, layouts: list[Layout] | None = None) -> Column:
-    """Hash of the nested field paths, of those that any layout knows, that a record
-    (variant) has, with or without a value."""
-    has = [F.when(F.try_variant_get(record, f"$.{p}", "variant").isNotNull(), F.lit(p)) for p in _paths(layouts or LAYOUTS)]
-    return F.xxhash64(F.concat_ws("|", *has))
+    """Hash of the nested field paths by which a record (variant) has its layout;
+    null if it has none. Further fields don't matter. Layouts whose own fields
+    all have values go before those with nulls in them."""
+    layouts = layouts or LAYOUTS
+
+    def fits(layout: Layout, valued: bool) -> Column:
+        fields = [(p, F.try_variant_get(record, f"$.{p}", "variant")) for p in layout.fields]
+        # What a message holds may be null; its list is there.
+        return reduce(lambda a, b: a & b, [v.isNotNull() & ~F.is_variant_null(v) if valued and "[" not in p else v.isNotNull() for p, v in fields])
+
+    return F.coalesce(*[F.when(fits(x, valued), _print(x)) for valued in (True, False) for x in layouts])
 
 
 def canonical_turns(record: Column, found: Column, layouts: list[Layout] | None = None) -> Column:
@@ -104,9 +113,7 @@ def canonical_turns(record: Column, found: Column, layouts: list[Layout] | None
     layouts = layouts or LAYOUTS
     chosen = F.lit(None).cast(TURNS)
     for layout in layouts:
-        options = [c for n in range(len(layout.optional) + 1) for c in combinations(layout.optional, n)]
-        prints = [F.xxhash64(F.lit("|".join(sorted([*layout.fields, *more])))) for more in options]
-        chosen = F.when(reduce(lambda a, b: a | b, [found == p for p in prints]), layout.turns(record)).otherwise(chosen)
+        chosen = F.when(found == _print(layout), layout.turns(record)).otherwise(chosen)
     return F.transform(chosen, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
 
 

@@ -16,6 +16,13 @@ RECORDS = [
     ({"prompt": "p", "completion": "c"}, [("user", "p"), ("assistant", "c")]),
     ({"prompt": "p", "response": None}, [("user", "p"), ("assistant", "")]),
     ({"question": "q", "answer": "a"}, [("user", "q"), ("assistant", "a")]),
+    ({"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}], "system": "calm"},
+     [("system", "calm"), ("user", "hi"), ("assistant", "yo")]),
+    ({"messages": [{"role": "system", "content": "calm"}, {"role": "user", "content": "hi"}], "system": "calm", "prompt": "hi"},
+     [("system", "calm"), ("user", "hi")]),
+    ({"messages": [{"role": "user", "content": None}], "prompt": "p", "completion": "c", "input": "x"}, [("user", "")]),
+    ({"messages": [], "prompt": "p", "completion": None, "response": "r", "instruction": "i"}, [("user", "p"), ("assistant", "r")]),
+    ({"question": "q", "answer": "a", "input": "x"}, [("user", "q\n\nx"), ("assistant", "a")]),
     ({"other": 1}, None),
     (None, None),
 ]
