@@ -28,7 +28,6 @@ WORD = r"[\p{L}\p{N}]++"
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 # Characters on either side of an identifier in which words are related to it.
 CONTEXT_CHARS = 100
-TERM_CHARS = 4
 # A word is related to an identifier if it stands near it in this many different
 # surroundings, and gives it away if this share of the documents with the word
 # have the identifier near it; from the higher share on, the word is removed.
@@ -103,8 +102,7 @@ def _nearby_words(df: DataFrame) -> DataFrame:
     after = F.substring("_text", F.col("e.start") + F.col("e.length") + 1, F.lit(CONTEXT_CHARS))
     near = entities.select(F.xxhash64("_text").alias("text_id"), "e.entity", F.lower(F.concat(before, F.lit(" "), after)).alias("context"))
     words = F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))
-    return near.select("text_id", "entity", F.xxhash64("context").alias("context"), F.explode(words).alias("term")).where(
-        F.length("term") >= TERM_CHARS)
+    return near.select("text_id", "entity", F.xxhash64("context").alias("context"), F.explode(words).alias("term"))
 
 
 def _document_words(df: DataFrame, *columns: str) -> DataFrame:
@@ -153,7 +151,7 @@ def find_private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                      "pii_document_terms")
     clash = [c for c in docs.columns if c in (*KINDS, TERM)]
     df = df.withColumnsRenamed({c: f"_own_{c}" for c in clash})
-    df = df.join(of_docs, df[f"_own_{doc_id}" if doc_id in clash else doc_id] == of_docs["_id"], "left").drop("_id")
+    df = df.join(of_docs, df[f"_own_{doc_id}" if doc_id in clash else doc_id].eqNullSafe(of_docs["_id"]), "left").drop("_id")
     df = with_identifiers(df).withColumn("_base", F.concat(*[_spans(k, k) for k in KINDS]))
     df = df.withColumn("_searched", F.when(F.col("_terms").isNotNull(), F.col("_text")).otherwise(""))
     df = with_matches(df, "_searched", {TERM: WORD})

@@ -74,6 +74,17 @@ def test_words_that_reveal_an_identifier(spark, revealing):
     assert pii.redact(revealing).where("doc_id = 46").first().text == "a [TERM] again"
 
 
+def test_short_names_and_documents_without_an_id(spark):
+    filler = ["river", "stone", "cloud", "maple", "train", "paper", "violet", "window"]
+    rng = random.Random(2)
+    rows = [(k, f"{' '.join(rng.sample(filler, 5))} Kim wrote from k1@mail.example {' '.join(rng.sample(filler, 3))}") for k in range(6)]
+    rows += [(k, f"{' '.join(rng.sample(filler, 6))} to") for k in range(10, 50)] + [(None, "a Kim again"), (60, "ask Kim")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.term for r in pii.disclosing_terms(docs).collect()} >= {"kim"}
+    found = {r.text: [tuple(s) for s in r.private_spans] for r in pii.find_private_spans(docs).where("doc_id is null or doc_id = 60").collect()}
+    assert found == {"a Kim again": [("term", 2, 5)], "ask Kim": [("term", 4, 7)]}
+
+
 def test_redaction(spark):
     text = "mail a.b@c.de or +1 (212) 555-0199, not 1.2.3.400 é a@b.cd"
     docs = spark.createDataFrame([(1, text, "x"), (2, None, "x"), (3, "", "x"), (3, "clean", "x")], "doc_id long, text string, ip string")
