@@ -147,49 +147,53 @@ def _ancestors(element: _Element | None) -> Iterator[_Element]:
         element = element.above
 
 
-def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
-    """Blocks of the article, joined by blank lines. If the page marks its article
-    or main part, text elsewhere is left out; otherwise only what stands in
-    elements for other purposes, or in `template`, elements (by role) whose text
-    all pages of the host share."""
+def _elements(blocks: list[tuple[_Element, str]]) -> dict[str, tuple[int, int]]:
+    """By role: how many elements have it, and a hash of the text in them. What is
+    set aside by its own markup never comes out and is left out here."""
+    seen: dict[str, set[int]] = defaultdict(set)
+    texts: dict[str, xxhash.xxh64] = defaultdict(xxhash.xxh64)
+    for element, text in blocks:
+        above = list(_ancestors(element))
+        if not any(e.aside for e in above):
+            for e in above:
+                seen[e.role].add(id(e))
+                texts[e.role].update(text + "\n")
+    return {role: (len(own), texts[role].intdigest() >> 1) for role, own in seen.items()}
+
+
+def main_text(html: str, template: dict[str, int] | None = None) -> str:
+    """Blocks of the article, joined by blank lines. Text that the host's `template`
+    (hashes of texts by role of element) has in the same place is left out, in
+    articles too, unless all of the article is the same on the host's pages. Of the
+    rest, the page's marked article or main part is taken, or else everything but
+    elements for other purposes."""
     found: dict[str, list[str]] = defaultdict(list)
-    for element, text in page_blocks(html):
+    blocks = page_blocks(html)
+    shared = {role for role, (_, text) in _elements(blocks).items() if template.get(role) == text} if template else set()
+    for element, text in blocks:
         above = list(_ancestors(element))
         if any(e.aside for e in above):
             continue
         kind = "article" if any(e.main and e.tag != "main" for e in above) else "main" if any(e.main for e in above) else "rest"
-        if kind == "article" or not any(e.role in template for e in above):
+        if any(e.main and e.role in shared for e in above) or not any(e.role in shared for e in above):
             found[kind].append(text)
     return "\n\n".join(found["article"] or found["main"] or found["rest"])
 
 
 def _page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every page, its elements' roles with how often they occur, and a hash of
-    the text in them. What is inside an article, or set aside by its own markup,
-    doesn't depend on the template and is left out."""
+    """One row per page, with all of its elements."""
+    element = pa.struct([("role", pa.string()), ("n", pa.int64()), ("text", pa.int64())])
+    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("elements", pa.list_(element))])
     for batch in batches:
-        rows: dict[str, list] = {"host": [], "page": [], "role": [], "n": [], "text": []}
-        for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-            seen: dict[str, dict[int, None]] = defaultdict(dict)
-            texts: dict[str, xxhash.xxh64] = defaultdict(xxhash.xxh64)
-            for element, text in page_blocks(html or ""):
-                above = list(_ancestors(element))
-                if any(e.aside for e in above):
-                    continue
-                articles = [k for k, e in enumerate(above) if e.main and e.tag != "main"]
-                for e in above[articles[-1] + 1 if articles else 0:]:
-                    seen[e.role][id(e)] = None
-                    texts[e.role].update(text + "\n")
-            page = xxhash.xxh64_intdigest(html or "") >> 1
-            for role, own in seen.items():
-                for name, value in zip(rows, (host, page, role, len(own), texts[role].intdigest() >> 1)):
-                    rows[name].append(value)
-        yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("host", pa.string()), ("page", pa.int64()), ("role", pa.string()),
-                                                                 ("n", pa.int64()), ("text", pa.int64())]))
+        rows = [{"host": host, "page": xxhash.xxh64_intdigest(html or "") >> 1,
+                 "elements": [{"role": role, "n": n, "text": text} for role, (n, text) in _elements(page_blocks(html or "")).items()]}
+                for host, html in zip(*(c.to_pylist() for c in batch.columns))]
+        yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed): roles of elements that carry the same text on the host's pages.
+    """(host, fixed): elements that carry the same text on the host's pages, by role
+    and hash of the text.
 
     `pages` has host and html. Elements that occur equally often on every page of
     a host form an equivalence class; the sums of hashes of (page, count) stand
@@ -200,20 +204,20 @@ def host_templates(pages: DataFrame) -> DataFrame:
     of a page count once.
     """
     rows = pages.select("host", "html").where("host != ''").mapInArrow(
-        _page_elements, "host string, page long, role string, n long, text long")
-    once = rows.groupBy("host", "page", "role", "text").agg(F.max("n").alias("n"))
+        _page_elements, "host string, page long, elements array<struct<role:string,n:long,text:long>>")
+    once = rows.dropDuplicates(["host", "page"]).select("host", "page", F.inline("elements"))
     texts = once.groupBy("host", "role", "text").agg(F.count("*").alias("pages"), F.max("n").alias("n"), F.sum(
         F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"))
-    elements = texts.groupBy("host", "role").agg(F.sum("pages").alias("pages"), F.max("pages").alias("same"),
+    elements = texts.groupBy("host", "role").agg(F.sum("pages").alias("pages"), F.max("pages").alias("same"), F.max_by("text", "pages").alias("text"),
                                                  F.max("n").alias("n"), F.sum("vector").alias("vector"))
     hosts = elements.groupBy("host").agg(F.max("pages").alias("all_pages"))
     valid = elements.join(hosts, "host").where((F.col("all_pages") >= MIN_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")))
-    classes = valid.groupBy("host", "vector").agg(F.max("n").alias("n"), F.collect_list(F.struct("role", "pages", "same")).alias("members"))
+    classes = valid.groupBy("host", "vector").agg(F.max("n").alias("n"), F.collect_list(F.struct("role", "pages", "same", "text")).alias("members"))
     frame = F.flatten(F.collect_list(F.when(F.col("n") == 1, F.col("members"))))
     nested = classes.groupBy("host").agg(frame.alias("frame"), F.flatten(F.collect_list("members")).alias("members"))
     inside = F.filter("members", lambda m: F.exists("frame", lambda f: F.startswith(m["role"], f["role"])))
     fixed = F.filter(inside, lambda m: m["same"] >= TEMPLATE_SHARE * m["pages"])
-    return nested.select("host", F.transform(fixed, lambda m: m["role"]).alias("fixed")).where(F.size("fixed") > 0)
+    return nested.select("host", F.transform(fixed, lambda m: F.struct(m["role"].alias("role"), m["text"].alias("text"))).alias("fixed")).where(F.size("fixed") > 0)
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -229,7 +233,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     @F.arrow_udf("string")
     def text_of(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for pages_html, fixed in columns:
-            yield pa.array([main_text(h or "", frozenset(f or ())) for h, f in zip(pages_html.to_pylist(), fixed.to_pylist())], pa.string())
+            yield pa.array([main_text(h or "", {e["role"]: e["text"] for e in f or ()}) for h, f in zip(pages_html.to_pylist(), fixed.to_pylist())], pa.string())
 
     joined = pages.join(templates.withColumnRenamed("fixed", "_fixed"), host == F.col("_host"), "left")
     return joined.withColumn("main_text", text_of(html, "_fixed")).drop("_host", "_fixed")

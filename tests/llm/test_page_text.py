@@ -39,6 +39,19 @@ def test_odd_markup():
     assert page_text.main_text('<p title="x>a</p><p>b</p>').endswith("b")
 
 
+def test_template_reaches_into_articles(spark):
+    def page(k):
+        notice = "Own remark" if k == 0 else "Read our terms"
+        return f"<article><h1>Title {k}</h1><div class=box>{notice}</div><p>Own text {k}</p></article>"
+
+    rows = [(f"http://a.example/{k}", page(k)) for k in range(12)]
+    rows += [(f"http://b.example/{k}", f"<i>{k}</i><article><p>Same everywhere</p></article>") for k in range(6)]
+    found = {r.url: r.main_text for r in page_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found["http://a.example/0"] == "Title 0\n\nOwn remark\n\nOwn text 0"
+    assert all(found[f"http://a.example/{k}"] == f"Title {k}\n\nOwn text {k}" for k in range(1, 12))
+    assert {found[f"http://b.example/{k}"] for k in range(6)} == {"Same everywhere"}
+
+
 def test_text_shared_by_a_host_is_template(spark):
     def page(k):
         return f"<body><div class=x>Welcome to our site</div><div class=y><p>Own text {k}</p><p>Common passage</p></div></body>"
