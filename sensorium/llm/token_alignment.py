@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -34,7 +35,7 @@ EDGE_BYTES = 1 << 10
 JOINED_AT_ONCE = 32
 # Token pairs whose counts are broadcast; rarer ones are joined.
 COMMON_PAIRS = 1 << 18
-CACHED_CELLS = 200_000
+CACHED_CELLS = 400_000
 ROWS_AT_ONCE = 1000
 # A single space between two other characters. No token of either tokenizer has a
 # space after another character, so both cut a text here, whatever is around it.
@@ -82,32 +83,44 @@ class Aligner:
         self.raw_b = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
                       for p in map(self.b.id_to_piece, range(self.b.get_piece_size()))]
         self.length_a, self.length_b = (np.array(list(map(len, raw)), np.int64) for raw in (self.raw_a, self.raw_b))
-        self.cells: dict[str, Fragment] = {}
+        self.written = [f"{i}{sign}" for i in range(max(len(self.raw_a), len(self.raw_b))) for sign in ",|;"]
+        self.cells: dict[str, tuple[bytes, bytes] | None] = {}
 
-    def tokens(self, cells: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-        """Ids of both tokenizers for a space and each cell, and whether both give
-        back those bytes."""
+    def tokens(self, cells: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """Packed ids of both tokenizers for a space and each cell; none where one of
+        them doesn't give back those bytes."""
         encoded = self.a.encode_batch([" " + c for c in cells], add_special_tokens=False)
         for cell, a, b in zip(cells, encoded, self.b.encode(cells, num_threads=1)):
-            raw = b" " + cell.encode()
-            same = b"".join([self.raw_a[i] for i in a.ids]) == raw == b"".join([self.raw_b[i] for i in b])
-            yield np.array(a.ids, np.int32), np.array(b, np.int32), same
+            raw, a = b" " + cell.encode(), a.ids
+            same = b"".join([self.raw_a[i] for i in a]) == raw == b"".join([self.raw_b[i] for i in b])
+            yield (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
 
     def close(self, a: np.ndarray, b: np.ndarray) -> Fragment:
         """Tokens that begin and end together, as closed groups alone."""
         if not len(a):
             return Fragment(closed=True)
         ends_a, ends_b = self.length_a[a].cumsum(), self.length_b[b].cumsum()
-        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
         # Between two neighbouring ends of either side lies one overlap of two tokens.
-        ends = np.union1d(ends_a, ends_b)
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        again = ends[1:] == ends[:-1]
+        both, ends = ends[1:][again], ends[np.append(True, ~again)]
         pairs = a[ends_a.searchsorted(ends)].astype(np.int64) << 32 | b[ends_b.searchsorted(ends)]
-        cuts_a, cuts_b = ((own.searchsorted(both) + 1).tolist() for own in (ends_a, ends_b))
-        ids_a, ids_b = (list(map(str, ids.tolist())) for ids in (a, b))
-        groups = [",".join(ids_a[i:j]) + "|" + ",".join(ids_b[k:n])
-                  for i, j, k, n in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
-        return Fragment(closed=True, groups=";".join(groups), n_a=len(a), n_b=len(b), n_groups=len(groups),
-                        pairs=pairs.tobytes(), times=np.ones(len(pairs), np.int32).tobytes())
+        return Fragment(closed=True, groups=self._listed(a, b, ends_a.searchsorted(both), ends_b.searchsorted(both)),
+                        n_a=len(a), n_b=len(b), n_groups=len(both), pairs=pairs.tobytes(),
+                        times=np.ones(len(pairs), np.int32).tobytes())
+
+    def _listed(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """The groups as text. last_a and last_b are the places of each group's last
+        tokens; every id is written with the sign that follows it."""
+        sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        before_a = np.repeat(last_b + 1 - sizes_b, sizes_a)
+        before_b = np.repeat(last_a + 1, sizes_b)
+        written = np.empty(len(a) + len(b), np.int64)
+        signs_a, signs_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        signs_a[last_a], signs_b[last_b] = 1, 2
+        written[np.arange(len(a)) + before_a] = 3 * a.astype(np.int64) + signs_a
+        written[np.arange(len(b)) + before_b] = 3 * b.astype(np.int64) + signs_b
+        return "".join(map(self.written.__getitem__, written.tolist()))[:-1]
 
     def fragment(self, a: np.ndarray, b: np.ndarray, low: int = 0, high: float = float("inf")) -> Fragment:
         """Of tokens that begin together at byte 0, those that end after byte `low`
@@ -145,20 +158,18 @@ class Aligner:
             self.cells.clear()
             new = set().union(*split)
         new = list(new)
-        for cell, (a, b, same) in zip(new, self.tokens(new)):
-            self.cells[cell] = self.close(a, b) if same else Fragment(closed=True, same=False)
+        self.cells.update(zip(new, self.tokens(new)))
         for cells, low, high in zip(split, skip, take):
-            ends = {0: (low, float("inf"))} if low else {}
-            if high:
-                last = len(cells) - 1
-                ends[last] = (ends.get(last, (0, 0))[0], high)
-            inner = side_by_side([self.cells[c] for c in cells[0 in ends:len(cells) - bool(high)]])
-            edges = [self._edge(cells[at], *ends[at]) if at in ends else Fragment() for at in (0, len(cells) - 1)]
-            yield edges[0] if len(cells) == 1 and ends else reduce(self.join, [edges[0], inner, edges[1]])
-
-    def _edge(self, cell: str, low: int, high: float) -> Fragment:
-        a, b, same = next(self.tokens([cell]))
-        return self.fragment(a, b, low, high)._replace(same=same) if same else Fragment(closed=True, same=False)
+            found = list(map(self.cells.__getitem__, cells))
+            if None in found:
+                yield Fragment(closed=True, same=False)
+                continue
+            a, b = (np.frombuffer(b"".join(ids), np.int32) for ids in zip(*found))
+            if low or high:
+                others = int(self.length_a[a].sum()) - len(cells[-1].encode()) - 1
+                yield self.fragment(a, b, low, others + high if high else float("inf"))
+            else:
+                yield self.close(a, b)
 
 
 def _byte_tokens(vocabulary: dict[str, int]) -> list[bytes]:

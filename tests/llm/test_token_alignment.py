@@ -4,6 +4,7 @@ import os
 import random
 from functools import reduce
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ def test_token_bytes_give_back_texts(aligner):
 def test_fragments_join_in_any_order(aligner):
     rng = random.Random(1)
     text = "unbelievable naïve漢字かな x=1;y 1234567"
-    a, b, _ = next(aligner.tokens([text]))
+    a, b = (np.frombuffer(ids, np.int32) for ids in next(aligner.tokens([text])))
     whole = aligner.join(Fragment(closed=True), aligner.fragment(a, b))
     size = len(text.encode()) + 1
     for _ in range(100):
