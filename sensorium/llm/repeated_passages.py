@@ -37,7 +37,7 @@ PASSAGE_BYTES = 200
 WINDOW_BYTES = 12
 PHRASE_BYTES = 32  # on average
 # Documents are gathered to chunks of about this size; longer ones are cut to pieces.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 # Text whose chunks one task reads, and whose keys one range holds on average.
 TASK_BYTES = 1 << 24
 RANGE_BYTES = 1 << 26

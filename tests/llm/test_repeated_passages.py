@@ -37,7 +37,7 @@ def texts() -> list[str | None]:
             "b" * WIDTH, "ab" * 300, "\x00" * 450, "漢" * 100, " ".join(rng.choices(words, k=2000)) * 2]
 
 
-@pytest.mark.parametrize("chunk_bytes", [1 << 21, 3000, 500])
+@pytest.mark.parametrize("chunk_bytes", [1 << 20, 3000, 500])
 def test_removal_equals_brute_force(spark, chunk_bytes):
     rows = [(i if i % 50 else None, t, "kept") for i, t in enumerate(texts(), 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, chunk string").repartition(3, "doc_id")
