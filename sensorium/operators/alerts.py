@@ -152,7 +152,21 @@ def _fold_groups(interval: int):
 def sustained_rise_alert(readings: DataFrame, interval_s: int = 10,
                          chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Alert when a sensor's temperature has not fallen for `interval_s`
-    seconds after a rise; pending deadlines fire at the end of the input.
+    seconds after a rise; pending deadlines fire at the end of the input."""
+    fired, pending = sustained_rises(readings, interval_s, chunk_rows)
+    return rise_messages(fired.unionByName(pending), interval_s)
+
+
+def rise_messages(deadlines: DataFrame, interval_s: int = 10) -> DataFrame:
+    """Alerts for passed deadlines (id, deadline in seconds)."""
+    message = F.concat(F.lit("sensor"), F.col("id"), F.lit(f" temperature {int(interval_s)} increase."))
+    return deadlines.select("id", F.timestamp_seconds("deadline").alias("alert_time"), message.alias("message"))
+
+
+def sustained_rises(readings: DataFrame, interval_s: int = 10,
+                    chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(id, deadline) of the deadlines that a later reading of the sensor reached,
+    and of those still pending after its last reading.
 
     The rule is a fold whose only hidden state is the pending deadline. Each
     (sensor, chunk) is folded on its own, first assuming no deadline enters
@@ -191,11 +205,5 @@ def sustained_rise_alert(readings: DataFrame, interval_s: int = 10,
 
     summary = results.where(F.col("kind") == "summary")
     last = summary.select(*KEY, "d_out", F.lead(O.CHUNK).over(O.over_chunks(KEY)).alias("_next"))
-    pending = last.where(F.col("_next").isNull() & F.col("d_out").isNotNull()).select(
-        *KEY, F.col("d_out").alias("alert"))
-    fired = results.where(F.col("kind") == "alert").select(*KEY, "alert")
-    alerts = fired.unionByName(pending)
-    return alerts.select(
-        "id", F.timestamp_seconds("alert").alias("alert_time"),
-        F.concat(F.lit("sensor"), F.col("id"), F.lit(f" temperature {interval} increase."))
-        .alias("message"))
+    pending = last.where(F.col("_next").isNull() & F.col("d_out").isNotNull()).select(*KEY, F.col("d_out").alias("deadline"))
+    return results.where(F.col("kind") == "alert").select(*KEY, F.col("alert").alias("deadline")), pending

@@ -141,11 +141,11 @@ def exact_decimal(col: Column | str) -> Column:
 def exact_sum(col: Column | str, over: Window | None = None) -> Column:
     """Sum of doubles that is the same for every partitioning: the values are
     added as decimals and rounded once. Falls back to a double sum when some
-    value has no exact decimal. With `over`, the sum over a window frame."""
+    value has no exact decimal or the sum has none. With `over`, the sum over a window frame."""
     c = F.col(col) if isinstance(col, str) else col
-    parts = [F.count_if(c.isNotNull() & exact_decimal(c).isNull()), F.sum(c), F.sum(exact_decimal(c))]
+    parts = [F.count_if(c.isNotNull() & exact_decimal(c).isNull()), F.sum(c), F.try_sum(exact_decimal(c))]
     misfits, plain, exact = [p.over(over) if over else p for p in parts]
-    return F.when(misfits > 0, plain).otherwise(exact.cast("double"))
+    return F.when((misfits > 0) | exact.isNull(), plain).otherwise(exact.cast("double"))
 
 
 def exact_avg(col: Column | str) -> Column:

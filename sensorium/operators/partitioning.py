@@ -1,4 +1,4 @@
-"""Redistributing rows: by key, round robin, or into one partition."""
+"""Redistributing rows: by key or round robin."""
 
 from __future__ import annotations
 
@@ -20,8 +20,3 @@ def partition_by_key(df: DataFrame, keys=("id",), n: int | None = None) -> DataF
 def partition_round_robin(df: DataFrame, n: int) -> DataFrame:
     """Rows spread evenly over `n` partitions, independent of their values."""
     return _tag(df.repartition(n))
-
-
-def partition_single(df: DataFrame) -> DataFrame:
-    """Every row in one partition; meant for small results."""
-    return _tag(df.repartition(1))

@@ -186,16 +186,17 @@ def session_proctime_count(readings: DataFrame, gap_s: int = 1,
 
 # --- count windows ----------------------------------------------------------------
 
-def _numbered_valid(readings: DataFrame, chunk_rows: int) -> DataFrame:
-    raw = O.with_key_chunks(readings.select("seq", "id", "temperature").where(valid_temperature()),
-                            ["id"], "seq", chunk_rows)
+def numbered_valid(readings: DataFrame, *columns: str, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """`columns` of the readings with a valid temperature, and `_k`, their number
+    within the sensor."""
+    raw = O.with_key_chunks(readings.select(*columns).where(valid_temperature()), ["id"], "seq", chunk_rows)
     return O.ordinal(O.distinct_in_order(raw, ["id"], ["seq"]), raw, ["id"])
 
 
 def count_window_tumbling(readings: DataFrame, size: int = 100,
                           chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Consecutive groups of `size` readings per sensor; only full groups fire."""
-    df = _numbered_valid(readings, chunk_rows)
+    df = numbered_valid(readings, "seq", "id", "temperature", chunk_rows=chunk_rows)
     df = df.withColumn("window_no", F.expr(f"(_k - 1) div {int(size)} + 1"))
     groups = df.groupBy("id", "window_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
@@ -208,7 +209,7 @@ def count_window_sliding(readings: DataFrame, size: int = 10, slide: int = 2,
     """Every `slide`-th reading of a sensor, the mean over its last `size`
     readings (fewer at the start). A sensor's numbered readings are cut into
     stretches, and each stretch also gets the `size - 1` readings before it."""
-    df = _numbered_valid(readings, chunk_rows)
+    df = numbered_valid(readings, "seq", "id", "temperature", chunk_rows=chunk_rows)
     stretch = F.expr(f"(_k - 1) div {max(1, int(chunk_rows))}")
     ahead = F.expr(f"(_k + {int(size) - 2}) div {max(1, int(chunk_rows))}")
     df = df.withColumn("_own", stretch).withColumn("_stretch", F.explode(F.sequence(stretch, ahead)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.sources.generator import generate_readings as generate
-from sensorium.sources.literals import sequence_between
+from sensorium.sources.ranges import sequence_between
 from sensorium.sources.tables import read_table
 
 DEFAULT_TICKS = 1000

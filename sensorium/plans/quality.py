@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorium.operators.custom import DecayingMean, aggregate_by_key
 from sensorium.operators.quality import clean_readings, reading_quality, topic_partition_quality
 from sensorium.plans.streams import TOPIC_RECORDS_SQL
 from sensorium.session import work_dir
@@ -64,3 +66,19 @@ WITH u AS (SELECT * REPLACE (translate(trim(id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXY
 SELECT seq, id, "timestamp", temperature, ingest_time FROM u
 QUALIFY row_number() OVER (PARTITION BY id, "timestamp", temperature ORDER BY seq) = 1
 """
+
+
+def sensor_temperature_level(spark: SparkSession, tables_dir: str, half_life: float = 3600.0) -> DataFrame:
+    """Each sensor's present temperature level: the mean of its clean readings, where
+    one that is `half_life` seconds older counts half as much."""
+    clean, _ = clean_readings(read_table(spark, tables_dir, "readings"))
+    levels = aggregate_by_key(clean.select("id", "timestamp", "temperature"), "id", DecayingMean(half_life))
+    return levels.select("id", "count", F.timestamp_seconds("latest").alias("latest"), "level")
+
+
+SENSOR_TEMPERATURE_LEVEL_SQL = f"""
+WITH c AS ({CURATED_READINGS_SQL}),
+w AS (SELECT *, 0.5 ** ((max("timestamp") OVER (PARTITION BY id) - "timestamp") / 3600.0) AS weight FROM c)
+SELECT id, count(*) AS count, to_timestamp(max("timestamp")) AS latest, sum(weight * temperature) / sum(weight) AS level
+FROM w GROUP BY id
+"""

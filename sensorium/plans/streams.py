@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorium.session import work_dir
 from sensorium.sources.tables import read_table, stream_table
-from sensorium.streaming import jobs
+from sensorium.streaming import alerting, jobs
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -95,9 +95,15 @@ def window_sum_with_lateness_stream(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def sustained_rise_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sustained-rise alerts with event-time timers."""
+    """Sustained-rise alerts, each once the event time has passed its deadline."""
     out, ck = _folders(spark, "sustained_rise_stream")
-    return jobs.sustained_rise_stream(stream_table(spark, tables_dir, "readings"), out, ck, 10)
+    return alerting.sustained_rise_stream(stream_table(spark, tables_dir, "readings"), out, ck, 10)
+
+
+def topic_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jump and sustained-rise alerts of the sensor topic, as published."""
+    out, ck = _folders(spark, "topic_alert_feed")
+    return alerting.topic_alert_feed(stream_table(spark, tables_dir, "sensor_messages"), out, ck)
 
 
 # What the topic jobs accept: a non-null UTF-8 payload of at least three

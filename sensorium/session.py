@@ -79,12 +79,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def ensure_state_store(spark: SparkSession) -> None:
-    """Stateful Python processors need the RocksDB state store provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    spark.conf.set(key, DEFAULT_CONF[key])
-
-
 def write_and_read(df, spark: SparkSession, name: str, fmt: str = "parquet"):
     """Write a job's output to a new folder under the checkpoint root and
     return it as read back, so callers see exactly what was written."""

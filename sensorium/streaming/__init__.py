@@ -1,2 +1,2 @@
-"""Structured Streaming forms of the operators: stateful processors, idempotent
-per-batch outputs, and runners that resume from a checkpoint."""
+"""Structured Streaming forms of the operators: batch rules over micro-batches,
+idempotent per-batch outputs, and runners that resume from a checkpoint."""

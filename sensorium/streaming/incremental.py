@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorium.operators import watermarks as WM
 from sensorium.operators.readings import valid_temperature
-from sensorium.operators.windows import window_cols
+from sensorium.operators.windows import numbered_valid, window_cols
 from sensorium.streaming.runner import attempt_path, finished_attempts, read_attempts, read_log, read_version, run_stream, unseen, write_version
 
 READING = ["seq", "id", "timestamp", "temperature"]
@@ -38,15 +38,33 @@ def last_timed() -> list[Column]:
     return [F.max_by(F.struct(*READING), F.when(F.col("timestamp").isNotNull(), F.col("seq")))]
 
 
-def _summary(rows: DataFrame, carried: list[Column]) -> DataFrame:
+def last_counted(size: int, slide: int) -> Callable[[DataFrame], DataFrame]:
+    """Carries on what windows over each sensor's last `size` valid readings need:
+    at least `size - 1` of them, and as many more as keep their number, divided by
+    `slide`, at the remainder that all readings have."""
+
+    def carried(rows: DataFrame) -> DataFrame:
+        numbered = numbered_valid(rows, *READING)
+        last = numbered.groupBy("id").agg(F.max("_k").alias("_n"))
+        surplus = F.pmod(F.col("_n") - (size - 1), F.lit(slide))
+        kept = numbered.join(last, "id").where(F.col("_k") > F.col("_n") - (size - 1) - surplus)
+        return kept.groupBy("id").agg(F.collect_list(F.struct(*READING)).alias("carried"))
+
+    return carried
+
+
+def _summary(rows: DataFrame, carried: list[Column] | Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per sensor: how many readings, the last one's seq, and those to carry on."""
+    if callable(carried):
+        none = F.array().cast("array<struct<seq:bigint,id:string,timestamp:bigint,temperature:double>>")
+        return _summary(rows, []).drop("carried").join(carried(rows), "id", "left").withColumn("carried", F.coalesce("carried", none))
     kept = F.array_distinct(F.array_compact(F.array(*carried))) if carried else F.array()
     kept = kept.cast("array<struct<seq:bigint,id:string,timestamp:bigint,temperature:double>>")
     return rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"), kept.alias("carried"))
 
 
 def keyed_stream(readings: DataFrame, out_dir: str, checkpoint: str, operator: Callable[[DataFrame], DataFrame],
-                 carried: Callable[[], list[Column]], revises: bool = False, trigger: dict | None = None):
+                 carried: Callable[[], list[Column] | Callable[[DataFrame], DataFrame]], revises: bool = False, trigger: dict | None = None):
     """Results of a per-sensor operator (rows with seq and id) over all readings so
     far, whatever the batches they came in.
 
@@ -88,9 +106,9 @@ def keyed_stream(readings: DataFrame, out_dir: str, checkpoint: str, operator: C
             work = rows.unionByName(context)
             results = operator(work)
             columns = results.columns
-            results = results.join(known.select("id", "low", "n"), "id").where("seq >= low")
+            results = results.join(known.select("id", "low", F.col("n").alias("_before")), "id").where("seq >= low")
             if "count" in results.columns:
-                results = results.withColumn("count", F.col("count") + F.col("n"))
+                results = results.withColumn("count", F.col("count") + F.col("_before"))
             results = results.select(*columns, F.lit(True).alias("_holds"))
             # A reading judged again that has no result now withdraws its earlier one.
             gone = again.select("id", "seq").join(results, ["id", "seq"], "left_anti").withColumn("_holds", F.lit(False))

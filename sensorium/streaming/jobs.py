@@ -10,20 +10,13 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.parsing import parse_reading_fields
 from sensorium.functions.text import record_text
-from sensorium.operators import alerts, ordered, rolling, words
+from sensorium.operators import alerts, ordered, rolling, windows, words
 from sensorium.operators.words import tokenize
-from sensorium.session import ensure_state_store, ship_package
 from sensorium.streaming import incremental as I
-from sensorium.streaming import processors as P
 from sensorium.streaming.runner import (attempt_path, batch_log_writer, latest_by_key, read_log, read_version, run_stream,
                                         unseen, write_version)
 
 
-def _stateful(spark: SparkSession) -> None:
-    ensure_state_store(spark)
-    ship_package(spark)
-
-
 # --- keyed counts and totals --------------------------------------------------------
 
 def keyed_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
@@ -86,25 +79,6 @@ def rolling_max_by_stream(readings: DataFrame, out_dir: str, checkpoint: str, tr
     return I.keyed_stream(readings, out_dir, checkpoint, rolling.rolling_max_by, I.hottest, trigger=trigger)
 
 
-def sustained_rise_stream(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10,
-                          delay: str = "10 seconds", trigger: dict | None = None):
-    """Sustained-rise alerts with event-time timers; a deadline fires when the
-    watermark (largest event time minus `delay`) passes it."""
-    spark = readings.sparkSession
-    _stateful(spark)
-    df = (readings.where(F.col("timestamp").isNotNull())
-          .withColumn("event_time", F.timestamp_seconds("timestamp"))
-          .withWatermark("event_time", delay)
-          .withColumn("event_ms", F.col("timestamp") * F.lit(1000))
-          .select("seq", "id", "temperature", "event_ms", "event_time"))
-    alerts = df.groupBy("id").transformWithStateInPandas(
-        P.SustainedRiseProcessor(interval_s), P.SustainedRiseProcessor.OUTPUT, "Append", "EventTime")
-    alerts = alerts.select("id", F.timestamp_millis("alert_time_ms").alias("alert_time"),
-                           F.concat(F.lit("sensor"), F.col("id"),
-                                    F.lit(f" temperature {int(interval_s)} increase.")).alias("message"))
-    return run_stream(alerts.writeStream.format("parquet").option("path", out_dir), checkpoint, lambda: spark.read.parquet(out_dir), trigger)
-
-
 # --- event-time windows -------------------------------------------------------------
 
 def _watermarked(readings: DataFrame, bound: str) -> DataFrame:
@@ -176,7 +150,7 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
-def _new_records(df: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+def new_records(df: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     """A batch's records that no earlier batch had, entered in a log of positions;
     records may be redelivered at any time and in any order."""
     keys = ["topic", "partition", "offset"]
@@ -195,7 +169,7 @@ def topic_ingest_stream(messages: DataFrame, out_dir: str, checkpoint: str, trig
     spark = messages.sparkSession
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = _new_records(df, out_dir, batch_id)
+        fresh = new_records(df, out_dir, batch_id)
         try:
             decoded = decode_records(fresh)
             landed_records(decoded).write.parquet(attempt_path(f"{out_dir}/landed", batch_id))
@@ -221,7 +195,7 @@ def topic_export_stream(messages: DataFrame, out_dir: str, checkpoint: str, kafk
     spark = messages.sparkSession
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = _new_records(df, out_dir, batch_id)
+        fresh = new_records(df, out_dir, batch_id)
         try:
             out = export_records(fresh)
             out.write.parquet(attempt_path(out_dir, batch_id))
@@ -306,12 +280,9 @@ def silence_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, int
 
 def count_window_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: int = 10,
                         slide: int = 2, trigger: dict | None = None):
-    """Sliding count-window means per sensor from a stream in seq order."""
-    spark = readings.sparkSession
-    _stateful(spark)
-    out = readings.select("seq", "id", "temperature").groupBy("id").transformWithStateInPandas(
-        P.CountWindowProcessor(size, slide), P.CountWindowProcessor.OUTPUT, "Append", "None")
-    return run_stream(out.writeStream.format("parquet").option("path", out_dir), checkpoint, lambda: spark.read.parquet(out_dir), trigger)
+    """Sliding count-window means per sensor, in whatever order its readings land."""
+    return I.keyed_stream(readings, out_dir, checkpoint, lambda df: windows.count_window_sliding(df, size, slide),
+                          lambda: I.last_counted(size, slide), trigger=trigger)
 
 
 def keyed_counter_stream(readings: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):

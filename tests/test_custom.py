@@ -1,26 +1,50 @@
 """User-function helpers and shard numbering."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from sensorium.operators.custom import flat_map, map_values, window_process
+from sensorium.operators.custom import Aggregate, DecayingMean, aggregate_by_key, window_process
 from sensorium.operators.rolling import number_by_shard
 from sensorium.sources.topic import as_topic_layout
 from tests.data import SAMPLE, readings
 
 
-def test_map_values_and_flat_map(spark):
-    df = readings(spark, SAMPLE)
-    got = df.select("seq", map_values(lambda t: t * 1.8 + 32, "double", "temperature").alias("f"))
-    assert {r.seq: round(r.f, 2) for r in got.collect()}[1] == 51.98
-    lines = spark.createDataFrame([(1, "a,b"), (2, "")], "line_id long, value string")
+class Longest(Aggregate):
+    """The longest and the first of some texts, for the test."""
 
-    def fields(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = [(i, f) for i, v in zip(pdf["line_id"], pdf["value"]) for f in v.split(",") if f]
-        return pd.DataFrame(rows, columns=["line_id", "field"])
+    state = output = "longest string, first string, tasks long"
 
-    out = flat_map(lines, fields, "line_id long, field string")
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (1, "b")]
+    def start(self):
+        return "", "~", 0
+
+    def add(self, state, rows):
+        return self.merge(state, (max(rows["text"], key=len), rows["text"].min(), int(state[2] == 0)))
+
+    def merge(self, left, right):
+        return max(left[0], right[0], key=len), min(left[1], right[1]), left[2] + right[2]
+
+    def result(self, state):
+        return state
+
+
+def test_user_aggregate_is_merged_from_every_task(spark):
+    rows = [("hot" if i % 10 else None, "x" * i) for i in range(1, 200)] + [("one", "y")]
+    df = spark.createDataFrame(rows, "key string, text string").repartition(7)
+    got = {r.key: (len(r.longest), r.first, r.tasks) for r in aggregate_by_key(df, "key", Longest()).collect()}
+    assert got == {"hot": (199, "x", 7), None: (190, "x" * 10, got[None][2]), "one": (1, "y", 1)}
+    assert aggregate_by_key(df.limit(0), "key", Longest()).count() == 0
+
+
+def test_decaying_mean_does_not_depend_on_parts():
+    rows = pd.DataFrame({"timestamp": [0, 3600, 3600, 7200], "temperature": [8.0, 4.0, 6.0, 1.0]})
+    mean = DecayingMean(3600)
+    whole = mean.result(mean.add(mean.start(), rows))
+    assert whole[:2] == (4, 7200) and whole[2] == pytest.approx((8 / 4 + 4 / 2 + 6 / 2 + 1) / (1 / 4 + 1 + 1))
+    for cut in range(1, 4):
+        parts = [mean.add(mean.start(), part) for part in (rows[cut:], rows[:cut])]
+        assert mean.result(mean.merge(*parts)) == pytest.approx(whole)
+    assert mean.result(mean.add(mean.start(), rows[:1])) == (1, 0, 8.0)
 
 
 def test_window_process_sees_whole_windows(spark):

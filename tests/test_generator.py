@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorium.sources.generator import generate_readings
-from sensorium.sources.literals import literal_readings, literal_values, sequence_range
+from sensorium.sources.ranges import sequence_range
 
 
 def test_generator_is_layout_independent(spark):
@@ -25,10 +25,6 @@ def test_generator_is_layout_independent(spark):
     assert a.agg(F.min("timestamp"), F.max("timestamp")).first() == (1709251200000, 1709251200000 + 499_000)
 
 
-def test_literals_and_ranges(spark):
-    schema = spark.createDataFrame([], "seq long, id string, timestamp long, temperature double").schema
-    assert [tuple(r) for r in literal_readings(spark, schema).collect()] == [
-        ("name_1", 1, 1.0), ("name_2", 1, 1.0), ("name_3", 1, 1.0)]
-    assert [r.value for r in literal_values(spark).orderBy("position").collect()] == [1, 2, 4, 56, 7]
+def test_ranges(spark):
     values = [r.value for r in sequence_range(spark, 1, 100).collect()]
     assert values == list(range(1, 101))

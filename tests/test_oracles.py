@@ -6,7 +6,7 @@ import os
 import pytest
 
 from sensorium.plans import generate, keyed, lateness, lines, quality, routing, sinks, streams, windows, words
-from tests.compare import diff
+from tests.compare import diff, duckdb_rows, spark_rows
 
 CASES = [
     (keyed.keyed_counter, keyed.KEYED_COUNTER_SQL),
@@ -101,3 +101,12 @@ def test_job_matches_sql(spark, data_root, tables, job, sql):
 def test_stream_job_matches_sql(spark, data_root, job, sql):
     folder = os.path.join(data_root, "odd")
     assert diff(job(spark, folder), sql, folder) is None
+
+
+def test_temperature_levels_match_sql(spark, data_root):
+    """Sums of weights depend on their order in the last digits."""
+    folder = os.path.join(data_root, "odd")
+    found = sorted(spark_rows(quality.sensor_temperature_level(spark, folder))[1])
+    expected = sorted(duckdb_rows(quality.SENSOR_TEMPERATURE_LEVEL_SQL, folder)[1])
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    assert [r[3] for r in found] == pytest.approx([r[3] for r in expected], rel=1e-9)

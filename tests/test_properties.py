@@ -100,3 +100,8 @@ def test_sliding_means_and_firings_keep_large_values(spark):
     assert [r.avg_temp for r in windows.count_window_sliding(rows, 2, 1).orderBy("seq").collect()] == [1e30, 5e29, (2.0 + 1e-12) / 2, 2e-12]
     fired = watermarks.allowed_lateness_firings(watermarks.classify_lateness(rows, 15, 1000, 60_000))
     assert sorted(r.temp_sum for r in fired.collect()) == [1e-12, 1e30, 1e30]
+
+
+def test_sums_beyond_decimals_stay_doubles(spark):
+    rows = spark.createDataFrame([("s", 9e27), ("s", 9e27), ("t", 0.1), ("t", 0.2)], "id string, t double")
+    assert {r.id: r.s for r in rows.groupBy("id").agg(exact_sum("t").alias("s")).collect()} == {"s": 1.8e28, "t": 0.3}

@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from sensorium.operators.partitioning import partition_by_key, partition_round_robin, partition_single
+from sensorium.operators.partitioning import partition_by_key, partition_round_robin
 from sensorium.operators.lifecycle import PartitionResource, tag_partition_index
 from sensorium.sinks.documents import reading_documents, write_documents
 from sensorium.sinks.hash import latest_temperature_fields, write_hash
@@ -104,8 +104,6 @@ def test_partitioning_laws(spark):
     rr = partition_round_robin(df, 4).groupBy("partition").count().collect()
     sizes = [r["count"] for r in rr]
     assert len(sizes) == 4 and max(sizes) - min(sizes) <= 5
-    single = partition_single(df)
-    assert {r.partition for r in single.collect()} == {0}
 
 
 class MarkerResource(PartitionResource):
