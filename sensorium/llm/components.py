@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from sensorium.llm.tables import stored
 
-MAX_PATH_DOUBLINGS = 64
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (columns a, b: long), where
@@ -27,9 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = stored(pairs, "components")
     before = _fingerprint(pairs)
-    for _ in range(MAX_PATH_DOUBLINGS):
-        if before[0] == 0:
-            break
+    while before[0]:
         pairs = stored(_small_star(_large_star(pairs)), "components")
         after = _fingerprint(pairs)
         if after == before:

@@ -41,6 +41,13 @@ ASIDE_WORDS = {
     "newsletter", "subscribe", "subscription", "signup", "login", "search", "share", "sharing", "social",
     "comment", "comments", "commentlist", "disqus", "respond", "reply", "replies",
 }
+# Within an article, one class name made of nothing but these means an advert, links
+# to other pages or readers' comments; it needs a word of the first set.
+INSERT_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "adsense", "sponsored", "promo", "related", "recommended",
+                "newsletter", "comment", "comments", "commentlist", "disqus", "replies"}
+INSERT_PARTS = {"area", "article", "articles", "banner", "block", "box", "container", "content", "form", "inline", "item", "items",
+                "links", "list", "post", "posts", "section", "slot", "stories", "thread", "unit", "widget", "wrap", "wrapper"}
+MAX_NAMED_DEPTH = 256
 MAIN_TAGS, MAIN_WORDS = {"article", "main"}, {"articlebody"}
 # Their ids are mostly made from the heading's words, so they name a subject.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -54,12 +61,21 @@ def _words(names: str | None) -> set[str]:
     return set(re.findall(r"[a-z]+", names.lower())) if names else set()
 
 
+def _is_insert(classes: str) -> bool:
+    found = map(_words, classes.split())
+    return any(name & INSERT_WORDS and not name - INSERT_WORDS - INSERT_PARTS for name in found)
+
+
 class _Element:
     """`aside` says that an element isn't part of an article. Within the main part,
-    no single word of a class or id decides that: the tag, the ARIA role or a
-    second word of the class has to agree."""
+    no word of an id and no part of a class name decides that: the tag, the ARIA
+    role, a whole class name or a second word of the class has to say so.
 
-    __slots__ = ("above", "role", "tag", "aside", "main", "inside")
+    `role` is the way to the element by tags and classes. Elements nested deeper
+    than MAX_NAMED_DEPTH share the role of the one at that depth, which bounds the
+    memory for pages with thousands of unclosed tags."""
+
+    __slots__ = ("above", "role", "tag", "aside", "main", "inside", "depth")
 
     def __init__(self, above: _Element | None, tag: str, attributes: str):
         self.above, self.tag = above, tag
@@ -67,11 +83,16 @@ class _Element:
         names = f"{found.get('class', '')} {found.get('id', '') if tag not in HEADINGS else ''}".lower()
         words = _words(names) if names != " " else set()
         self.inside = above is not None and (above.inside or above.main)
-        self.role = f"{above.role if above else ''}/{tag}" + ("." + re.sub(r"\d+", "0", names.strip()) if words else "")
+        self.depth = above.depth + 1 if above else 0
+        if self.depth > MAX_NAMED_DEPTH:
+            self.role = above.role
+        else:
+            self.role = f"{above.role if above else ''}/{tag}" + ("." + re.sub(r"\d+", "0", names.strip()) if words else "")
         comment = tag == "article" and _words(found.get("class")) & {"comment", "comments", "reply"}
         self.main = not comment and (tag in MAIN_TAGS or found.get("role") == "main" or found.get("itemprop", "").lower() in MAIN_WORDS)
         if self.inside:
-            named = len(_words(found.get("class")) & ASIDE_WORDS) > 1
+            classes = found.get("class", "")
+            named = len(_words(classes) & ASIDE_WORDS) > 1 or tag not in HEADINGS and _is_insert(classes)
         else:
             named = bool(words & ASIDE_WORDS) or "header" in words
         self.aside = not self.main and tag not in ("html", "body") and (

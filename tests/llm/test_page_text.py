@@ -1,5 +1,7 @@
 """Pages of several layouts, each with text that must and must not come out."""
 
+import tracemalloc
+
 import pytest
 
 from sensorium.llm import page_text
@@ -32,6 +34,22 @@ def test_names_of_parts_of_an_article_are_no_reason_to_drop_them():
     assert page_text.main_text('<div><h2 id="related-work">Related work</h2>text</div>') == "Related work\n\ntext"
 
 
+def test_adverts_and_comments_inside_an_article_go():
+    inserts = ('<div class="advert"><p>buy</p></div>', '<section id="comments" class="comments-area"><p>nice</p></section>',
+               '<div class="related">more</div>', '<ul class="wide related-posts"><li>more</ul>')
+    for insert in inserts:
+        assert page_text.main_text(f"<article><p>One</p>{insert}<p>Two</p></article>") == "One\n\nTwo"
+    kept = '<div class="related-work-figure">Figure</div><h2 class="comments">Comments on method</h2>'
+    assert page_text.main_text(f"<article>{kept}</article>") == "Figure\n\nComments on method"
+
+
+def test_thousands_of_unclosed_tags_take_little_memory():
+    tracemalloc.start()
+    assert page_text.main_text("<font color=red>x" * 10_000).startswith("x")
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+
+
 def test_odd_markup():
     assert page_text.main_text("") == page_text.main_text("<article></article>") == page_text.main_text("<script>x") == ""
     assert page_text.main_text("1 < 2 <3 & ok") == "1 < 2 <3 & ok"
