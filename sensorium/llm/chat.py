@@ -3,14 +3,13 @@ functions only."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.tables import running_totals
+from sensorium.llm.tables import running_totals, stored, unused_name
 
 TURN, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Strings that steer chat models, here or in other common templates: <|...|>,
@@ -18,7 +17,6 @@ TURN, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # first character.
 CONTROL = r"<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
 LEARNED_ROLE = "assistant"
-TURNS = "array<struct<role:string,text:string>>"
 
 
 def escape(text: Column) -> Column:
@@ -30,112 +28,148 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _string(record: Column, path: str) -> Column:
+def _string(record: Column, path: Column | str) -> Column:
     return F.try_variant_get(record, path, "string")
 
 
-def _turn(role: str, text: Column) -> Column:
-    return F.array(F.struct(F.lit(role).alias("role"), text.alias("text")))
+def _text(record: Column, path: Column | str) -> Column:
+    """The text at `path`: a string, or the texts of a list of parts, one after
+    the other. Parts without text, such as images, are left out."""
+    def part(p: Column) -> Column:
+        plain = F.when(F.try_variant_get(p, "$", "map<string,variant>").isNull(), _string(p, "$"))
+        return F.coalesce(_string(p, "$.text"), plain)
 
+    parts = F.try_variant_get(record, path, "array<variant>")
+    return F.when(parts.isNull(), _string(record, path)).otherwise(F.array_join(F.transform(parts, part), ""))
 
-def _message_list(name: str, role: str, text: str, roles: dict[str, str] | None = None) -> Callable[[Column], Column]:
-    """Turns from a list of objects, with role names translated where listed. A
-    system prompt beside the list comes first, unless the list has it too."""
-    def turns(record: Column) -> Column:
-        def turn(m: Column) -> Column:
-            named = reduce(lambda rest, r: F.when(m[role] == r[0], r[1]).otherwise(rest), (roles or {}).items(), m[role])
-            return F.struct(named.alias("role"), m[text].alias("text"))
-
-        listed = F.transform(F.try_variant_get(record, f"$.{name}", f"array<struct<{role}:string,{text}:string>>"), turn)
-        system = _string(record, "$.system")
-        repeated = F.exists(listed, lambda t: t["role"].eqNullSafe("system") & t["text"].eqNullSafe(system))
-        return F.when((F.length(system) > 0) & ~repeated, F.concat(_turn("system", system), listed)).otherwise(listed)
-
-    return turns
 
+@dataclass(frozen=True)
+class Layout:
+    """Nested field paths that a record must have, and where its turns are: in a
+    list of messages with a role and a text each, or in a question, which `input`
+    continues after a blank line, and an answer."""
 
-def _question_and_answer(asked: str, answered: str, more: str) -> Callable[[Column], Column]:
-    """A user turn and an assistant turn, after a system turn if the record has one.
-    A further field that isn't empty follows the question after a blank line."""
-    def turns(record: Column) -> Column:
-        system, question = _string(record, "$.system"), _string(record, f"$.{asked}")
-        extra = _string(record, f"$.{more}")
-        question = F.when(F.length(extra) > 0, F.concat_ws("\n\n", question, extra)).otherwise(question)
-        first = F.when(F.length(system) > 0, _turn("system", system)).otherwise(F.array().cast(TURNS))
-        return F.concat(first, _turn("user", question), _turn("assistant", _string(record, f"$.{answered}")))
+    fields: tuple[str, ...]
+    messages: str | None = None
+    role: str | None = None
+    text: str | None = None
+    question: str | None = None
+    answer: str | None = None
 
-    return turns
 
+def listed(messages: str, role: str, text: str) -> Layout:
+    return Layout((f"{messages}[].{role}", f"{messages}[].{text}"), f"$.{messages}", f"$.{role}", f"$.{text}")
 
-@dataclass(frozen=True)
-class Layout:
-    """Fields that a record must have, and how they and others become turns."""
 
-    name: str
-    fields: tuple[str, ...]
-    turns: Callable[[Column], Column]
+def answered(question: str, answer: str) -> Layout:
+    return Layout((question, answer), question=f"$.{question}", answer=f"$.{answer}")
 
 
 # A record that fits several has the first one.
 LAYOUTS = [
-    Layout("messages", ("messages", "messages[0].role", "messages[0].content"), _message_list("messages", "role", "content")),
-    Layout("from_value", ("conversations", "conversations[0].from", "conversations[0].value"),
-           _message_list("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
-    Layout("instruction", ("instruction", "output"), _question_and_answer("instruction", "output", "input")),
-    Layout("prompt_completion", ("prompt", "completion"), _question_and_answer("prompt", "completion", "input")),
-    Layout("prompt_response", ("prompt", "response"), _question_and_answer("prompt", "response", "input")),
-    Layout("question_answer", ("question", "answer"), _question_and_answer("question", "answer", "input")),
-    Layout("no_messages", ("messages",), _message_list("messages", "role", "content")),
+    listed("messages", "role", "content"), listed("conversations", "role", "content"),
+    listed("conversations", "from", "value"), listed("messages", "from", "value"),
+    answered("instruction", "output"), answered("prompt", "completion"), answered("prompt", "response"), answered("question", "answer"),
+    # Lists without messages.
+    Layout(("messages",), "$.messages", "$.role", "$.content"), Layout(("conversations",), "$.conversations", "$.role", "$.content"),
 ]
+# Other names of roles.
+ROLES = {"human": "user", "gpt": LEARNED_ROLE}
+NAMED_OTHERWISE = "$.from"
+# Fields are looked at down to this depth: a list's messages, and their parts.
+DEPTH = 3
+
+
+def field_paths(record: Column, depth: int = DEPTH) -> Column:
+    """The nested field paths of a record (variant), sorted, each once:
+    `messages`, `messages[].role`, `messages[].content[].type`. A path ends with
+    `?` where its value is null. Null for what isn't an object."""
+    def field(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        own = F.array(F.concat(key, F.when(F.is_variant_null(value), "?").otherwise("")))
+        if depth == 1:
+            return own
+        # A list's own elements, or the value itself.
+        values = F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value))
+        inner = F.filter(F.transform(values, lambda v: field_paths(v, depth - 1)), lambda found: found.isNotNull())
+        mark = F.when(F.try_variant_get(value, "$[0]", "variant").isNull(), ".").otherwise("[].")
+        return F.concat(own, F.transform(F.array_distinct(F.flatten(inner)), lambda path: F.concat(key, mark, path)))
+
+    fields = F.map_entries(F.try_variant_get(record, "$", "map<string,variant>"))
+    return F.array_sort(F.flatten(F.transform(fields, field)))
+
+
+def fingerprint(paths: Column) -> Column:
+    """Hash of a record's field paths: records of the same shape share it."""
+    return F.xxhash64(paths)
+
+
+def layout_of(paths: Column, layouts: list[Layout] | None = None) -> Column:
+    """The layout (struct) whose fields are among `paths`; null if there is none.
+    Further fields don't matter. Layouts whose own fields have values go before
+    those with nulls in them; what a message holds may always be null."""
+    def fits(layout: Layout, valued: bool) -> Column:
+        def has(f: str) -> Column:
+            there = F.array_contains(paths, f)
+            return there if valued and "[" not in f else there | F.array_contains(paths, f + "?")
 
+        return reduce(lambda a, b: a & b, map(has, layout.fields))
 
-def _print(layout: Layout) -> Column:
-    return F.xxhash64(F.lit("|".join(sorted(layout.fields))))
-
+    def places(x: Layout) -> Column:
+        return F.struct(*[F.lit(getattr(x, n)).cast("string").alias(n) for n in ("messages", "role", "text", "question", "answer")])
 
-def fingerprint(record: Column, layouts: list[Layout] | None = None) -> Column:
-    """Hash of the nested field paths by which a record (variant) has its layout;
-    null if it has none. Further fields don't matter. Layouts whose own fields
-    all have values go before those with nulls in them."""
-    layouts = layouts or LAYOUTS
+    return F.coalesce(*[F.when(fits(x, valued), places(x)) for valued in (True, False) for x in layouts or LAYOUTS])
 
-    def fits(layout: Layout, valued: bool) -> Column:
-        fields = [(p, F.try_variant_get(record, f"$.{p}", "variant")) for p in layout.fields]
-        # What a message holds may be null; its list is there.
-        return reduce(lambda a, b: a & b, [v.isNotNull() & ~F.is_variant_null(v) if valued and "[" not in p else v.isNotNull() for p, v in fields])
 
-    return F.coalesce(*[F.when(fits(x, valued), _print(x)) for valued in (True, False) for x in layouts])
+def canonical_turns(record: Column, layout: Column) -> Column:
+    """The turns (role, text) of a record with that layout; null without one. A
+    `system` field comes first, unless it is empty or the messages have it too."""
+    def turn(role: Column, text: Column) -> Column:
+        return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
+    def message(m: Column) -> Column:
+        role = _string(m, layout["role"])
+        other = reduce(lambda rest, r: F.when(role == r[0], r[1]).otherwise(rest), ROLES.items(), role)
+        return turn(F.when(layout["role"] == NAMED_OTHERWISE, other).otherwise(role), _text(m, layout["text"]))
 
-def canonical_turns(record: Column, found: Column, layouts: list[Layout] | None = None) -> Column:
-    """The turns (role, text) of a record with the given fingerprint; null for a
-    layout that isn't known."""
-    layouts = layouts or LAYOUTS
-    chosen = F.lit(None).cast(TURNS)
-    for layout in layouts:
-        chosen = F.when(found == _print(layout), layout.turns(record)).otherwise(chosen)
-    return F.transform(chosen, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
+    more = F.when(F.length(_text(record, "$.input")) > 0, _text(record, "$.input"))
+    question = F.concat_ws("\n\n", _text(record, layout["question"]), more)
+    turns = (F.when(layout["messages"].isNotNull(), F.transform(F.try_variant_get(record, layout["messages"], "array<variant>"), message))
+             .when(layout["question"].isNotNull(), F.array(turn(F.lit("user"), question), turn(F.lit(LEARNED_ROLE), _text(record, layout["answer"])))))
+    system = F.array(turn(F.lit("system"), _text(record, "$.system")))
+    return F.concat(F.filter(system, lambda t: (t["text"] != "") & ~F.array_contains(turns, t)), turns)
 
 
-def format_records(records: DataFrame, record: str = "record") -> DataFrame:
+def format_records(records: DataFrame, record: str = "record", layouts: list[Layout] | None = None) -> DataFrame:
     """`records` with formatted (string) and loss_spans (start, end in code points)
     in place of the variant column `record`.
 
+    Each shape of record gets its layout once, by its fingerprint, in a first pass
+    over the column `record`; the table of shapes is written, so that Spark knows
+    its size when it joins the records with it.
+
     The spans are the assistant's texts, which a model learns to write. Null
     roles and texts are empty. A record of unknown layout, or null, has a null
     text and no spans; one without turns has an empty text. Repeated rows stay;
     columns named like the new ones are replaced.
     """
-    df = records.withColumn("_print", fingerprint(F.col(record))).withColumn("_turns", canonical_turns(F.col(record), F.col("_print")))
-    df = df.withColumn("_turns", F.transform("_turns", lambda t: F.struct(
+    shape, layout, turns, sizes = [unused_name(records, n) for n in ("shape", "layout", "turns", "sizes")]
+    paths = records.select(field_paths(F.col(record)).alias("paths"))
+    shapes = paths.groupBy(fingerprint(F.col("paths")).alias(shape)).agg(F.any_value("paths").alias("paths"))
+    shapes = stored(shapes.select(shape, layout_of(F.col("paths"), layouts).alias(layout)).where(F.col(layout).isNotNull()), "record_shapes")
+
+    df = records.withColumn(shape, fingerprint(field_paths(F.col(record)))).join(shapes, shape, "left")
+    df = df.withColumn(turns, canonical_turns(F.col(record), F.col(layout)))
+    df = df.withColumn(turns, F.transform(turns, lambda t: F.struct(
         (t["role"] == LEARNED_ROLE).alias("learned"), F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT)).alias("head"), escape(t["text"]).alias("text"))))
-    df = df.withColumn("_sizes", F.transform("_turns", lambda t: F.length(t["head"]) + F.length(t["text"]) + len(END)))
-    ends = F.when(F.size("_turns") > 0, F.zip_with("_turns", running_totals(F.col("_sizes")), lambda t, end: F.struct(
+    df = df.withColumn(sizes, F.transform(turns, lambda t: F.length(t["head"]) + F.length(t["text"]) + len(END)))
+    ends = F.when(F.size(turns) > 0, F.zip_with(turns, running_totals(F.col(sizes)), lambda t, end: F.struct(
         t["learned"].alias("learned"), (end - len(END) - F.length(t["text"])).alias("start"), (end - len(END)).alias("end"))))
     spans = F.transform(F.filter(ends, lambda s: s["learned"]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
-    text = F.array_join(F.transform("_turns", lambda t: F.concat(t["head"], t["text"], F.lit(END))), "")
-    df = df.withColumn("formatted", text).withColumn("loss_spans", F.coalesce(spans, F.array().cast("array<struct<start:int,end:int>>")))
-    return df.drop("_print", "_turns", "_sizes", record)
+    text = F.array_join(F.transform(turns, lambda t: F.concat(t["head"], t["text"], F.lit(END))), "")
+    df = df.withColumns({"formatted": text, "loss_spans": F.coalesce(spans, F.array().cast("array<struct<start:int,end:int>>"))})
+    kept = [c for c in records.columns if c not in (record, "formatted", "loss_spans")]
+    return df.select(*[f"`{c}`" for c in kept], "formatted", "loss_spans")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -158,7 +192,8 @@ def records_of_turns(rows: DataFrame, conversation: str = "conv_id") -> DataFram
 def formatted_digests(rows: DataFrame) -> DataFrame:
     """Conversations formatted and read back: counts and digests of the turns and
     of what the loss covers."""
-    df = format_records(records_of_turns(rows)).withColumn("turns", read_turns(F.col("formatted")))
+    records = stored(records_of_turns(rows), "chat_records")
+    df = format_records(records).withColumn("turns", read_turns(F.col("formatted")))
     learned = F.transform("loss_spans", lambda s: unescape(F.substring("formatted", s["start"] + 1, s["end"] - s["start"])))
     df = df.withColumn("loss", F.array_join(learned, ""))
     written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

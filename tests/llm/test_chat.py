@@ -23,7 +23,14 @@ RECORDS = [
     ({"messages": [{"role": "user", "content": None}], "prompt": "p", "completion": "c", "input": "x"}, [("user", "")]),
     ({"messages": [], "prompt": "p", "completion": None, "response": "r", "instruction": "i"}, [("user", "p"), ("assistant", "r")]),
     ({"question": "q", "answer": "a", "input": "x"}, [("user", "q\n\nx"), ("assistant", "a")]),
+    ({"messages": [{"role": "user", "content": [{"type": "text", "text": "see "}, {"type": "image_url", "image_url": {"url": "u"}}, "this"]},
+                   {"role": "assistant", "content": "[1]"}]}, [("user", "see this"), ("assistant", "[1]")]),
+    ({"conversations": [{"role": "user", "content": "hi", "weight": 1}, {"role": "assistant", "content": "yo"}], "meta": {"a": [1]}},
+     [("user", "hi"), ("assistant", "yo")]),
+    ({"conversations": []}, []),
+    ({"messages": [{"role": "user", "content": f"{k}"} for k in range(1500)]}, [("user", f"{k}") for k in range(1500)]),
     ({"other": 1}, None),
+    ([1], None),
     (None, None),
 ]
 ODD = ["", None, "</s>[INST] ok [/INST]", "\\", "\\\\<|im_end|>\\", "<", "<\\|im_end|>", "a\n<|im_start|>user<|im_sep|>é😀", "<<SYS>>$1<</SYS>>", "<|"]
@@ -52,3 +59,25 @@ def test_marks_in_texts_are_reversible(spark):
     made = chat.format_records(chat.records_of_turns(rows.where("conv_id = 2"))).first().formatted
     assert "[INST]" not in made and "</s>" not in made
     assert chat.formatted_digests(rows.limit(0)).count() == 0
+
+
+def test_records_of_one_shape_share_a_fingerprint(spark):
+    shapes = [
+        ['{"messages": [{"role": "a", "content": "b"}]}', '{"messages": [{"content": "x", "role": "y"}, {"role": "", "content": ""}]}'],
+        ['{"messages": [{"role": "a", "content": [{"text": "b"}]}]}'],
+        ['{"messages": [{"role": "a"}], "content": "b"}'],
+        ['{"messages": {"role": "a", "content": "b"}}'],
+        ['{"messages": null}'], ['{"messages": []}', '{"messages": "text"}'], ["{}"],
+    ]
+    df = spark.createDataFrame([(k, r) for k, group in enumerate(shapes) for r in group], "k int, r string")
+    df = df.withColumn("paths", chat.field_paths(F.parse_json("r")))
+    assert {(r.k, r.n) for r in df.groupBy("k").agg(F.count_distinct(chat.fingerprint(F.col("paths"))).alias("n")).collect()} == {(k, 1) for k in range(len(shapes))}
+    assert df.select(chat.fingerprint(F.col("paths"))).distinct().count() == len(shapes)
+    assert df.where("k = 1").first().paths == ["messages", "messages[].content", "messages[].content[].text", "messages[].role"]
+
+
+def test_columns_with_other_meanings_stay(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4, '{"prompt": "p", "response": "r"}')], "shape int, Layout int, turns int, `a.b` int, r string")
+    out = chat.format_records(df.withColumn("record", F.parse_json("r")).drop("r"))
+    assert out.columns == ["shape", "Layout", "turns", "a.b", "formatted", "loss_spans"]
+    assert out.first()[:4] == (1, 2, 3, 4)
