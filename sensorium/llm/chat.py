@@ -154,9 +154,9 @@ def format_records(records: DataFrame, record: str = "record", layouts: list[Lay
     columns named like the new ones are replaced.
     """
     shape, layout, turns, sizes = [unused_name(records, n) for n in ("shape", "layout", "turns", "sizes")]
-    paths = records.select(field_paths(F.col(record)).alias("paths"))
-    shapes = paths.groupBy(fingerprint(F.col("paths")).alias(shape)).agg(F.any_value("paths").alias("paths"))
-    shapes = stored(shapes.select(shape, layout_of(F.col("paths"), layouts).alias(layout)).where(F.col(layout).isNotNull()), "record_shapes")
+    paths = records.select(field_paths(F.col(record)).alias("paths")).distinct()
+    shapes = paths.select(fingerprint(F.col("paths")).alias(shape), layout_of(F.col("paths"), layouts).alias(layout))
+    shapes = stored(shapes.dropDuplicates([shape]), "record_shapes")
 
     df = records.withColumn(shape, fingerprint(field_paths(F.col(record)))).join(shapes, shape, "left")
     df = df.withColumn(turns, canonical_turns(F.col(record), F.col(layout)))
