@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.operators import alerts, rolling
+from sensorium.operators import alerts, rolling, series
+from sensorium.operators.readings import valid_temperature
 from sensorium.session import work_dir, write_and_read
 from sensorium.sources.tables import read_table
 
@@ -222,3 +223,21 @@ SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, to_timestamp(min("timest
        to_timestamp(max("timestamp")) AS end_time, count(*) AS count, max(temperature) AS max_temp, run < any_value(lows) AS ended
 FROM r WHERE temperature > 30.0 GROUP BY id, run
 """
+
+
+def alert_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each alert with the sensor's temperatures from five minutes before it to five
+    minutes after."""
+    moments = alert_digest(spark, tables_dir).where("alert_time IS NOT NULL").distinct()
+    usable = _readings(spark, tables_dir).where(valid_temperature() & F.col("timestamp").isNotNull())
+    return series.around_moments(moments, usable)
+
+
+ALERT_CONTEXT_SQL = f"""
+WITH a AS (SELECT DISTINCT kind, id, alert_time, CAST(epoch(alert_time) AS BIGINT) AS t FROM ({ALERT_DIGEST_SQL}) WHERE alert_time IS NOT NULL),
+r AS (SELECT * FROM {DISTINCT_READINGS} WHERE {VALID} AND "timestamp" IS NOT NULL)
+SELECT a.kind, a.id, a.alert_time, count(r.seq) AS count, arg_min(r.temperature, (r."timestamp", r.seq)) AS first_temp,
+       arg_max(r.temperature, (r."timestamp", r.seq)) AS last_temp, min(r.temperature) AS min_temp, max(r.temperature) AS max_temp
+FROM a LEFT JOIN r ON r.id = a.id AND r."timestamp" BETWEEN a.t - 300 AND a.t + 300
+GROUP BY a.kind, a.id, a.alert_time
+"""

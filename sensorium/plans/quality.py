@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from sensorium.operators.custom import DecayingMean, aggregate_by_key
 from sensorium.operators.quality import clean_readings, reading_quality, topic_partition_quality
+from sensorium.operators.recovery import recover_readings
+from sensorium.operators.series import hourly_series
+from sensorium.plans.lines import ingest_lines
 from sensorium.plans.streams import TOPIC_RECORDS_SQL
 from sensorium.session import work_dir
 from sensorium.sources.tables import read_table
-from sensorium.streaming.jobs import decode_records
+from sensorium.streaming.jobs import decode_records, distinct_records
 
 
 def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +85,44 @@ w AS (SELECT *, 0.5 ** ((max("timestamp") OVER (PARTITION BY id) - "timestamp")
 SELECT id, count(*) AS count, to_timestamp(max("timestamp")) AS latest, sum(weight * temperature) / sum(weight) AS level
 FROM w GROUP BY id
 """
+
+
+def hourly_temperature_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's clean readings as an hourly series without gaps."""
+    clean, _ = clean_readings(read_table(spark, tables_dir, "readings"))
+    return hourly_series(clean)
+
+
+HOURLY_TEMPERATURE_SERIES_SQL = f"""
+WITH c AS ({CURATED_READINGS_SQL}),
+r AS (SELECT *, lead("timestamp") OVER (PARTITION BY id ORDER BY "timestamp", seq) AS nxt FROM c),
+h AS (SELECT id, unnest(generate_series(min("timestamp") // 3600, max("timestamp") // 3600)) * 3600 AS h FROM c GROUP BY id),
+s AS (SELECT h.id, h.h, r."timestamp" AS t, r.seq, r.temperature,
+             least(coalesce(r.nxt, h.h + 3600), h.h + 3600) - greatest(r."timestamp", h.h) AS seconds
+      FROM h JOIN r ON r.id = h.id AND r."timestamp" < h.h + 3600 AND (r.nxt IS NULL OR r.nxt > h.h OR r."timestamp" >= h.h))
+SELECT id, to_timestamp(h) AS hour, count(*) FILTER (WHERE t >= h) AS count,
+       sum(temperature * seconds) / sum(seconds) AS avg_temp, arg_max(temperature, (t, seq)) AS end_temp
+FROM s GROUP BY id, h
+"""
+
+
+def recover_quarantined(lines: DataFrame, records: DataFrame, out_dir: str) -> DataFrame:
+    """Recover readings from rejected lines (line_id, value) and topic records
+    (partition, offset, value in bytes). Readings go to `recovered`, all other
+    texts to `remaining`, which can be gone through again. Returns the readings."""
+    text = F.col("value").cast("string")
+    texts = lines.select(F.lit("file").alias("source"), F.lit(None).cast("int").alias("partition"), F.col("line_id").alias("position"), F.col("value").alias("text"), F.lit(None).cast("binary").alias("payload"))
+    texts = texts.unionByName(records.select(F.lit("topic").alias("source"), "partition", F.col("offset").alias("position"),
+                                             F.when(F.is_valid_utf8(text), text).alias("text"), F.col("value").alias("payload")))
+    recovered, remaining = recover_readings(texts)
+    recovered.drop("payload").write.parquet(f"{out_dir}/recovered")
+    remaining.write.parquet(f"{out_dir}/remaining")
+    return lines.sparkSession.read.parquet(f"{out_dir}/recovered")
+
+
+def quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings recovered from what the file and topic ingests reject."""
+    out = work_dir(spark, "quarantine_recovery")
+    ingest_lines(read_table(spark, tables_dir, "reading_lines"), f"{out}/lines")
+    decoded = decode_records(distinct_records(read_table(spark, tables_dir, "sensor_messages")))
+    return recover_quarantined(spark.read.parquet(f"{out}/lines/rejected"), decoded.where("NOT _p.ok"), out)

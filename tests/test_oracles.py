@@ -70,6 +70,7 @@ CASES = [
     (quality.topic_ingest_report, quality.TOPIC_INGEST_REPORT_SQL),
     (quality.curated_readings, quality.CURATED_READINGS_SQL),
     (keyed.warning_episodes, keyed.WARNING_EPISODES_SQL),
+    (keyed.alert_context, keyed.ALERT_CONTEXT_SQL),
     (lateness.late_readings_merge, lateness.LATE_READINGS_MERGE_SQL),
 ]
 
@@ -110,3 +111,13 @@ def test_temperature_levels_match_sql(spark, data_root):
     expected = sorted(duckdb_rows(quality.SENSOR_TEMPERATURE_LEVEL_SQL, folder)[1])
     assert [r[:3] for r in found] == [r[:3] for r in expected]
     assert [r[3] for r in found] == pytest.approx([r[3] for r in expected], rel=1e-9)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_hourly_series_matches_sql(spark, data_root, tables):
+    """Means over time depend on the order of their sums in the last digits."""
+    folder = os.path.join(data_root, tables)
+    found = sorted(spark_rows(quality.hourly_temperature_series(spark, folder))[1])
+    expected = sorted(duckdb_rows(quality.HOURLY_TEMPERATURE_SERIES_SQL, folder)[1])
+    assert [r[:3] + r[4:] for r in found] == [r[:3] + r[4:] for r in expected]
+    assert [r[3] for r in found] == pytest.approx([r[3] for r in expected], rel=1e-9, abs=1e-9)
