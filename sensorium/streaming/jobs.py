@@ -5,7 +5,7 @@ across stops and restarts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions.parsing import parse_reading_fields
@@ -135,6 +135,37 @@ def land_lines_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
     return run_stream(lines.writeStream.foreachBatch(write), checkpoint, lambda: read_log(lines.sparkSession, f"{out_dir}/landed"), trigger)
 
 
+def land_growing_files_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Land the lines of growing files (see `sources.growing`) as typed readings with
+    their line numbers, and quarantine rejects with file name and line number.
+
+    A table with one row per file and version keeps how many lines each file has had, so
+    numbers go on from there. Within a batch, lines are numbered by the counts of the
+    ranges that tasks read; a file of any size never has to pass through one task."""
+    spark = lines.sparkSession
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        batch = df.persist()
+        try:
+            before = read_version(spark, f"{out_dir}/files", batch_id - 1)
+            if before is None:
+                before = spark.createDataFrame([], "file_name string, lines long")
+            earlier = Window.partitionBy("file_name").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+            ranges = (batch.groupBy("file_name", "range_start").agg(F.count(F.lit(1)).alias("_n")).join(before, "file_name", "left")
+                      .withColumn("_before", F.coalesce("lines", F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+            parsed = (batch.join(ranges.select("file_name", "range_start", "_before"), ["file_name", "range_start"])
+                      .select("file_name", (F.col("_before") + F.col("at") + 1).alias("line_no"), "value", parse_reading_fields("value").alias("_p")))
+            (parsed.where("_p.ok").select("file_name", "line_no", "_p.id", "_p.timestamp", "_p.temperature")
+             .write.parquet(attempt_path(f"{out_dir}/landed", batch_id)))
+            parsed.where("NOT _p.ok").select("file_name", "line_no", "value").write.parquet(attempt_path(f"{out_dir}/rejected", batch_id))
+            now = ranges.groupBy("file_name").agg(F.max(F.col("_before") + F.col("_n")).alias("lines"))
+            write_version(before.join(now, "file_name", "left_anti").unionByName(now), f"{out_dir}/files", batch_id)
+        finally:
+            batch.unpersist()
+
+    return run_stream(lines.writeStream.foreachBatch(write), checkpoint, lambda: read_log(spark, f"{out_dir}/landed"), trigger)
+
+
 def decode_records(messages: DataFrame) -> DataFrame:
     """Decode topic records: UTF-8 payload text parsed as `id,timestamp,temperature`
     (the temperature trimmed of spaces only). Adds `_p` (ok, id, timestamp,
