@@ -15,7 +15,7 @@ from sensorium.operators import alerts
 from sensorium.operators.readings import valid_temperature
 from sensorium.streaming.incremental import READING
 from sensorium.streaming.jobs import decode_records, new_records
-from sensorium.streaming.runner import (BATCH, attempt_path, finished_attempts, read_attempts, read_log, read_version, run_stream,
+from sensorium.streaming.runner import (BATCH, attempt_path, earlier_log, finished_attempts, read_attempts, read_log, read_version, run_stream,
                                         unseen, write_version)
 
 STATE = "id string, last_seq long, last_temp double, deadline long"
@@ -58,7 +58,7 @@ def sustained_rise_stream(readings: DataFrame, out_dir: str, checkpoint: str, in
     spark = readings.sparkSession
 
     def write(df: DataFrame, batch_id: int) -> None:
-        log = read_log(spark, f"{out_dir}/arrivals", batch_id)
+        log = earlier_log(spark, f"{out_dir}/arrivals", batch_id, "seq")
         fresh = unseen(df.select(*READING), log, ["seq"]).persist()
         try:
             fresh.write.parquet(attempt_path(f"{out_dir}/arrivals", batch_id))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sensorium.operators import watermarks as WM
 from sensorium.operators.readings import valid_temperature
 from sensorium.operators.windows import numbered_valid, window_cols
-from sensorium.streaming.runner import attempt_path, finished_attempts, read_attempts, read_log, read_version, run_stream, unseen, write_version
+from sensorium.streaming.runner import attempt_path, earlier_log, finished_attempts, read_attempts, read_log, read_version, run_stream, unseen, write_version
 
 READING = ["seq", "id", "timestamp", "temperature"]
 
@@ -80,7 +80,7 @@ def keyed_stream(readings: DataFrame, out_dir: str, checkpoint: str, operator: C
     folders = {name: f"{out_dir}/{name}" for name in ("arrivals", "summary", "rows")}
 
     def write(df: DataFrame, batch_id: int) -> None:
-        log = read_log(spark, folders["arrivals"], batch_id)
+        log = earlier_log(spark, folders["arrivals"], batch_id, "seq")
         fresh = unseen(df.select(*READING), log, ["seq"]).persist()
         try:
             fresh.write.parquet(attempt_path(folders["arrivals"], batch_id))
@@ -134,7 +134,7 @@ def keyed_totals(readings: DataFrame, out_dir: str, checkpoint: str, trigger: di
     spark = readings.sparkSession
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = unseen(df.select("id", "seq"), read_log(spark, f"{out_dir}/arrivals", batch_id), ["seq"]).persist()
+        fresh = unseen(df.select("id", "seq"), earlier_log(spark, f"{out_dir}/arrivals", batch_id, "seq"), ["seq"]).persist()
         try:
             fresh.write.parquet(attempt_path(f"{out_dir}/arrivals", batch_id))
             counts = fresh.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
@@ -161,7 +161,7 @@ def windowed_stream(readings: DataFrame, out_dir: str, checkpoint: str, partial:
     spark = readings.sparkSession
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = unseen(df.select(*READING), read_log(spark, f"{out_dir}/arrivals", batch_id), ["seq"]).persist()
+        fresh = unseen(df.select(*READING), earlier_log(spark, f"{out_dir}/arrivals", batch_id, "seq"), ["seq"]).persist()
         try:
             fresh.write.parquet(attempt_path(f"{out_dir}/arrivals", batch_id))
             before = read_version(spark, f"{out_dir}/progress", batch_id - 1)

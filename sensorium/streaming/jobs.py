@@ -13,7 +13,7 @@ from sensorium.functions.text import record_text
 from sensorium.operators import alerts, ordered, rolling, windows, words
 from sensorium.operators.words import tokenize
 from sensorium.streaming import incremental as I
-from sensorium.streaming.runner import (attempt_path, batch_log_writer, latest_by_key, read_log, read_version, run_stream,
+from sensorium.streaming.runner import (attempt_path, batch_log_writer, earlier_log, latest_by_key, read_log, read_version, run_stream,
                                         unseen, write_version)
 
 
@@ -185,7 +185,7 @@ def new_records(df: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     """A batch's records that no earlier batch had, entered in a log of positions;
     records may be redelivered at any time and in any order."""
     keys = ["topic", "partition", "offset"]
-    fresh = unseen(df, read_log(df.sparkSession, f"{out_dir}_positions", batch_id), keys).persist()
+    fresh = unseen(df, earlier_log(df.sparkSession, f"{out_dir}_positions", batch_id, "offset"), keys).persist()
     fresh.select(*keys).write.parquet(attempt_path(f"{out_dir}_positions", batch_id))
     return fresh
 

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH = "batch"
 ATTEMPT = "attempt"
 VERSION = "v"
+# How many folders of a batch log are merged into one.
+MERGE = 16
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -54,18 +56,19 @@ def attempt_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
 
 
-def finished_attempts(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """Folders of one finished attempt per batch or version, in order. An attempt
-    is finished once its job has committed and left a _SUCCESS file; what a lost
-    driver left half-written is never read. `before` leaves out that batch and
-    later ones."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/*/_SUCCESS")
+def _finished(spark: SparkSession, folders: str) -> list[str]:
+    """Attempts in `folders`, a path or pattern, whose job has committed and left a
+    _SUCCESS file; what a lost driver left half-written is never read."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folders}/*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def finished_attempts(spark: SparkSession, root: str) -> list[str]:
+    """Folders of one finished attempt per batch or version, in order."""
     chosen: dict[int, str] = {}
-    for path in sorted(status.getPath().getParent().toString() for status in found):
-        number = int(path.split("/")[-2].split("=")[1])
-        if before is None or number < before:
-            chosen.setdefault(number, path)
+    for path in _finished(spark, f"{root}/*"):
+        chosen.setdefault(int(path.split("/")[-2].split("=")[1]), path)
     return [chosen[n] for n in sorted(chosen)]
 
 
@@ -93,13 +96,50 @@ def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     """All rows of a batch log (append-only outputs), one attempt per batch; None
     while no batch has finished."""
-    paths = finished_attempts(spark, path, before)
+    paths = finished_attempts(spark, path)
     return read_attempts(spark, path, paths).drop(BATCH) if paths else None
 
 
+def _merged(spark: SparkSession, root: str, level: int, index: int, order: str) -> str | None:
+    """The folder with the rows of MERGE ** level finished batches, the `index`-th of
+    that many. It is written when first asked for, in the order of a column, so that
+    readers can skip most of it."""
+    if level == 0:
+        return next(iter(_finished(spark, f"{root}/{BATCH}={index}")), None)
+    folder = f"{root}_merged/level={level}/from={index * MERGE ** level}"
+    found = _finished(spark, folder)
+    if found:
+        return found[0]
+    parts = [_merged(spark, root, level - 1, index * MERGE + i, order) for i in range(MERGE)]
+    parts = [part for part in parts if part]
+    if not parts:
+        return None
+    path = f"{folder}/{ATTEMPT}={uuid.uuid4().hex}"
+    spark.read.parquet(*parts).repartitionByRange(order).sortWithinPartitions(order).write.parquet(path)
+    return path
+
+
+def earlier_log(spark: SparkSession, root: str, batch_id: int, order: str) -> DataFrame | None:
+    """All rows that batches before `batch_id` wrote to a batch log; None without any.
+
+    For jobs that look into their log in every batch. Every MERGE batches are merged
+    into one folder under `<root>_merged`, every MERGE of those into a larger one, and
+    so on, so the folders listed and read stay few however long the job has run: under
+    MERGE for each level. A row is written once more per level. Folders that went into
+    a larger one stay; nothing reads them here any more.
+    """
+    paths, level, left = [], 0, batch_id
+    while left:
+        left, rest = divmod(left, MERGE)
+        paths += [_merged(spark, root, level, left * MERGE + i, order) for i in range(rest)]
+        level += 1
+    paths = [path for path in paths if path]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def unseen(rows: DataFrame, log: DataFrame | None, keys: list[str]) -> DataFrame:
     """Rows whose keys are not in the log yet, each once. Only the part of the log
     between the smallest and the largest new value of the last key is read."""
@@ -118,6 +158,8 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
     """One version of a versioned table (the newest when `version` is None); None
     if it was never written."""
-    paths = finished_attempts(spark, root)
-    chosen = paths[-1:] if version is None else [p for p in paths if f"/{VERSION}={version}/" in p]
+    if version is None:
+        chosen = finished_attempts(spark, root)[-1:]
+    else:
+        chosen = _finished(spark, f"{root}/{VERSION}={version}")[:1]
     return read_attempts(spark, root, chosen).drop(VERSION) if chosen else None
