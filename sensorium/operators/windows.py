@@ -114,22 +114,30 @@ def all_sensors_window(readings: DataFrame, size_s: int = 15) -> DataFrame:
               .select(*window_cols(size_s), "count", "avg_temp"))
 
 
-def sliding_count(readings: DataFrame, size_s: int = 15, slide_s: int = 1) -> DataFrame:
-    """Counts in windows of `size_s` starting every `slide_s` seconds. Readings
-    are first counted per (sensor, slide step); each step count then feeds the
-    size/slide windows covering it, so the fan-out applies to steps, not rows."""
-    if size_s % slide_s:
-        raise ValueError("size must be a multiple of slide")
+def step_counts(readings: DataFrame, slide_s: int = 1) -> DataFrame:
+    """Readings per sensor and step of `slide_s` seconds: id, `_step`, `_n`."""
     df = readings.select("seq", "id", "timestamp").where(F.col("timestamp").isNotNull())
     df = df.withColumn("_step", tumbling_start("timestamp", slide_s))
-    steps = one_per_seq(df, ["id", "_step"]).groupBy("id", "_step").agg(F.count(F.lit(1)).alias("_n"))
-    k = size_s // slide_s
-    starts = F.sequence(F.col("_step") - F.lit((k - 1) * slide_s), F.col("_step"), F.lit(slide_s))
+    return one_per_seq(df, ["id", "_step"]).groupBy("id", "_step").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def windows_of_steps(steps: DataFrame, size_s: int = 15, slide_s: int = 1) -> DataFrame:
+    """Counts of sliding windows from the counts of the steps that they cover."""
+    if size_s % slide_s:
+        raise ValueError("size must be a multiple of slide")
+    starts = F.sequence(F.col("_step") - F.lit(size_s - slide_s), F.col("_step"), F.lit(slide_s))
     fanned = steps.select("id", "_n", F.explode(starts).alias("_ws"))
     return (fanned.groupBy("id", "_ws").agg(F.sum("_n").alias("count"))
                   .select("id", *window_cols(size_s), "count"))
 
 
+def sliding_count(readings: DataFrame, size_s: int = 15, slide_s: int = 1) -> DataFrame:
+    """Counts in windows of `size_s` starting every `slide_s` seconds. Readings
+    are first counted per (sensor, slide step); each step count then feeds the
+    size/slide windows covering it, so the fan-out applies to steps, not rows."""
+    return windows_of_steps(step_counts(readings, slide_s), size_s, slide_s)
+
+
 def tumbling_proctime_count(readings: DataFrame, size_s: int = 15) -> DataFrame:
     """Counts per window of arrival (ingest) time, at microsecond precision."""
     size_us = int(size_s) * MICROS
@@ -167,11 +175,37 @@ def sessions(df: DataFrame, time_col: str, gap: int, chunk_rows: int = O.DEFAULT
         F.min(time_col).alias("_start"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("count"))
 
 
+def merged_sessions(parts: DataFrame, gap: int, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Sessions put together from the sessions of parts of the readings (id, `_start`,
+    `_last`, count), which may touch, overlap or lie within each other.
+
+    A part opens a new session when it starts more than `gap` after everything that
+    began before it has ended.
+    """
+    keys, order = ["id"], ["_start"]
+    parts = parts.groupBy("id", "_start").agg(F.max("_last").alias("_last"), F.sum("count").alias("count"))
+    df = O.with_key_chunks(parts, keys, "_start", chunk_rows)
+    ends = df.groupBy(*keys, O.CHUNK).agg(F.max("_last").alias("_end"))
+    carry = ends.select(*keys, O.CHUNK, F.max("_end").over(O.before_chunk(keys)).alias("_carry"))
+    reach = F.max("_last").over(O.in_chunk(keys, order).rowsBetween(Window.unboundedPreceding, -1))
+    df = O.join_summary(df.withColumn("_reach", reach), carry, keys)
+    before = F.greatest("_reach", "_carry")
+    df = df.withColumn("_new", (before.isNull() | (F.col("_start") - before > F.lit(gap))).cast("int"))
+    opened = df.groupBy(*keys, O.CHUNK).agg(F.sum("_new").alias("_s"))
+    offsets = opened.select(*keys, O.CHUNK, F.coalesce(F.sum("_s").over(O.before_chunk(keys)), F.lit(0)).alias("_soff"))
+    df = O.join_summary(df.withColumn("_run", F.sum("_new").over(O.running(keys, order))), offsets, keys)
+    return df.groupBy(*keys, (F.col("_soff") + F.col("_run")).alias("_session")).agg(
+        F.min("_start").alias("_start"), F.max("_last").alias("_last"), F.sum("count").alias("count"))
+
+
+def event_sessions(sessions: DataFrame, gap_s: int) -> DataFrame:
+    return sessions.select("id", F.timestamp_seconds("_start").alias("session_start"),
+                           F.timestamp_seconds(F.col("_last") + F.lit(int(gap_s))).alias("session_end"), "count")
+
+
 def session_count(readings: DataFrame, gap_s: int = 1, chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Event-time sessions; readings exactly one gap apart merge."""
-    s = sessions(readings.select("seq", "id", "timestamp"), "timestamp", int(gap_s), chunk_rows)
-    return s.select("id", F.timestamp_seconds("_start").alias("session_start"),
-                    F.timestamp_seconds(F.col("_last") + F.lit(int(gap_s))).alias("session_end"), "count")
+    return event_sessions(sessions(readings.select("seq", "id", "timestamp"), "timestamp", int(gap_s), chunk_rows), gap_s)
 
 
 def session_proctime_count(readings: DataFrame, gap_s: int = 1,

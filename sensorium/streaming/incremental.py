@@ -189,3 +189,30 @@ def windowed_stream(readings: DataFrame, out_dir: str, checkpoint: str, partial:
         return merged.where(closed).select("id", *window_cols(size_s), *merge)
 
     return run_stream(readings.writeStream.foreachBatch(write), checkpoint, result, trigger)
+
+
+def counted_stream(readings: DataFrame, out_dir: str, checkpoint: str, count: Callable[[DataFrame], DataFrame],
+                   merge: Callable[[DataFrame], DataFrame], end: str, delay_s: int, trigger: dict | None = None):
+    """Results that can be put together from counts of parts of the readings.
+
+    Each batch adds the counts of its own new readings to a log, in whatever order they
+    land. `merge` makes results of all counts so far; those whose column `end` is at
+    least `delay_s` before the newest event time are returned. A reading that lands
+    after that still counts, so later results take it in.
+    """
+    spark = readings.sparkSession
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        fresh = unseen(df.select("seq", "id", "timestamp"), earlier_log(spark, f"{out_dir}/arrivals", batch_id, "seq"), ["seq"]).persist()
+        try:
+            fresh.write.parquet(attempt_path(f"{out_dir}/arrivals", batch_id))
+            count(fresh).write.parquet(attempt_path(f"{out_dir}/counts", batch_id))
+        finally:
+            fresh.unpersist()
+
+    def result() -> DataFrame:
+        newest = read_log(spark, f"{out_dir}/arrivals").agg(F.max("timestamp")).first()[0]
+        closed = F.col(end) <= F.timestamp_seconds(F.lit(newest).cast("long") - delay_s)
+        return merge(read_log(spark, f"{out_dir}/counts")).where(closed)
+
+    return run_stream(readings.writeStream.foreachBatch(write), checkpoint, result, trigger)

@@ -81,12 +81,6 @@ def rolling_max_by_stream(readings: DataFrame, out_dir: str, checkpoint: str, tr
 
 # --- event-time windows -------------------------------------------------------------
 
-def _watermarked(readings: DataFrame, bound: str) -> DataFrame:
-    df = readings.where(F.col("timestamp").isNotNull()).withColumn(
-        "event_time", F.timestamp_seconds("timestamp"))
-    return df.withWatermark("event_time", bound).dropDuplicatesWithinWatermark(["seq"])
-
-
 def tumbling_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, size_s: int = 15, bound_ms: int = 1000,
                           trigger: dict | None = None):
     """Per-sensor counts of closed windows; rows behind the watermark go to the
@@ -279,24 +273,20 @@ def topic_upsert_stream(messages: DataFrame, table: DataFrame, out_dir: str, che
     return run_stream(messages.writeStream.foreachBatch(write), checkpoint, lambda: read_version(spark, out_dir).select("id", "temp"), trigger)
 
 
-def session_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, gap: str = "1 second",
-                         delay: str = "10 seconds", trigger: dict | None = None):
-    """Event-time sessions per sensor, each emitted once the watermark closes it."""
-    df = _watermarked(readings, delay)
-    sessions = (df.groupBy("id", F.session_window("event_time", gap)).agg(F.count(F.lit(1)).alias("count"))
-                .select("id", F.col("session_window.start").alias("session_start"),
-                        F.col("session_window.end").alias("session_end"), "count"))
-    return run_stream(sessions.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, lambda: readings.sparkSession.read.parquet(out_dir), trigger)
-
-
-def sliding_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: str = "15 seconds",
-                         slide: str = "1 second", delay: str = "1 second", trigger: dict | None = None):
-    """Per-sensor counts in overlapping windows, each emitted once it closes."""
-    counts = (_watermarked(readings, delay).groupBy("id", F.window("event_time", size, slide))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select("id", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "count"))
-    return run_stream(counts.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, lambda: readings.sparkSession.read.parquet(out_dir), trigger)
+def session_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, gap_s: int = 1, delay_s: int = 10,
+                         trigger: dict | None = None):
+    """Event-time sessions per sensor that have closed. A reading that lands late joins
+    its session, or makes one session of two."""
+    return I.counted_stream(readings, out_dir, checkpoint, lambda df: windows.sessions(df, "timestamp", gap_s).drop("_session"),
+                            lambda parts: windows.event_sessions(windows.merged_sessions(parts, gap_s), gap_s), "session_end", delay_s, trigger)
+
+
+def sliding_count_stream(readings: DataFrame, out_dir: str, checkpoint: str, size_s: int = 15, slide_s: int = 1, delay_s: int = 1,
+                         trigger: dict | None = None):
+    """Per-sensor counts in overlapping windows that have closed. Batches only count
+    readings per step; the windows are added up from the steps."""
+    return I.counted_stream(readings, out_dir, checkpoint, lambda df: windows.step_counts(df, slide_s),
+                            lambda steps: windows.windows_of_steps(steps, size_s, slide_s), "window_end", delay_s, trigger)
 
 
 def silence_alert_stream(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10, trigger: dict | None = None):

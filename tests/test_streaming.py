@@ -223,6 +223,32 @@ def test_streamed_windows_and_alerts_match_batch_once_closed(spark, odd, scratch
     assert sorted(spark_rows(sliding.where(closed))[1]) == sorted(spark_rows(batch.where(closed))[1])
 
 
+def test_late_readings_join_sessions_and_sliding_windows(spark, scratch):
+    """The middle of every session lands last, with copies of earlier readings."""
+    from sensorium.operators import windows
+    from tests.data import READINGS_SCHEMA
+
+    rows = [(i + 1, f"s{i % 2}", i // 4 + 5 * (i // 24), 1.0) for i in range(96)] + [(97, "s0", None, 1.0), (98, "s1", 500, 1.0)]
+    parts = [[r for r in rows if r[0] % 24 < 8 or r[0] > 96], [r for r in rows if r[0] % 24 > 16] + rows[:5],
+             [r for r in rows if 8 <= r[0] % 24 <= 16]]
+    for name, job, operator in [("sessions", jobs.session_count_stream, windows.session_count), ("sliding", jobs.sliding_count_stream, windows.sliding_count)]:
+        landing = os.path.join(scratch, name)
+        for part in parts:
+            spark.createDataFrame(part, READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+            found = job(stream_files(spark, landing, READINGS_SCHEMA), landing + "-out", landing + "-ck")
+        want = operator(spark.createDataFrame(rows, READINGS_SCHEMA)).where("unix_timestamp(%s) <= 490" % found.columns[2])
+        assert sorted(spark_rows(found)[1]) == sorted(spark_rows(want)[1]) != []
+
+
+@pytest.mark.parametrize("chunk", [2, 1000])
+def test_sessions_from_overlapping_parts(spark, chunk):
+    from sensorium.operators import windows
+
+    parts = [("a", 0, 50, 3), ("a", 2, 4, 2), ("a", 10, 10, 1), ("a", 51, 52, 2), ("a", 54, 60, 2), ("a", 54, 54, 1), ("a", 90, 90, 1), ("b", 7, 7, 1)]
+    found = windows.merged_sessions(spark.createDataFrame(parts, "id string, _start long, _last long, count long"), 1, chunk)
+    assert sorted(tuple(r)[0:1] + tuple(r)[2:] for r in found.collect()) == [("a", 0, 52, 8), ("a", 54, 60, 3), ("a", 90, 90, 1), ("b", 7, 7, 1)]
+
+
 def test_replayed_batch_is_read_once(spark, scratch):
     from sensorium.streaming.runner import batch_log_writer, latest_by_key, read_log, read_version, write_version
 
