@@ -28,16 +28,45 @@ ROUND_SHARE = 0.1
 SOURCE_SLOTS, LANG_SLOTS = 32, 8
 
 
+# Words and pairs of neighbouring words are counted in this many slots (a power of
+# two), by hashes of whole blocks of text at a time.
+WORD_SLOT_BITS = 8
+BLOCK_BYTES = 1 << 20
+MIX = 0x9E3779B97F4A7C15
+PLACES = np.array([pow(MIX, k + 1, 1 << 64) for k in range(64)], np.uint64)
+
+
+def word_shares(raw: bytes) -> np.ndarray:
+    """Shares of the hashed words and word pairs of a text (their square roots). Its
+    blocks are hashed one by one, so memory stays bounded; a word on their edge
+    counts as two."""
+    counts = np.zeros(1 << WORD_SLOT_BITS)
+    for at in range(0, len(raw), BLOCK_BYTES):
+        codes = np.frombuffer(raw[at:at + BLOCK_BYTES].lower(), np.uint8)
+        inside = codes > 32
+        starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+        if not len(starts):
+            continue
+        codes, starts = (codes * inside)[starts[0]:], starts - starts[0]
+        place = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+        words = np.add.reduceat(codes * PLACES[place & 63], starts)
+        hashes = np.append(words, words[:-1] * np.uint64(MIX) + words[1:])
+        slots = ((hashes ^ (hashes >> np.uint64(32))) * np.uint64(MIX)) >> np.uint64(64 - WORD_SLOT_BITS)
+        counts += np.bincount(slots.astype(np.int64), minlength=len(counts))
+    return np.sqrt(counts / max(1, counts.sum()))
+
+
 def text_features(text: str) -> np.ndarray:
-    """Shares of the byte values (their square roots), and how varied words and
-    lines are."""
+    """What the text says, by its words and word pairs; how it is written, by the shares
+    of the byte values (their square roots); and how varied words and lines are."""
     raw = text.encode()
     shares = np.sqrt(np.bincount(np.frombuffer(raw, np.uint8), minlength=256) / max(1, len(raw)))
     words, lines = raw.split(), raw.split(b"\n")
-    return np.append(shares, [len(set(words)) / max(1, len(words)), len(set(lines)) / len(lines), len(raw) / max(1, len(words)) / 100])
+    varied = [len(set(words)) / max(1, len(words)), len(set(lines)) / len(lines), len(raw) / max(1, len(words)) / 100]
+    return np.concatenate([word_shares(raw), shares, varied])
 
 
-TEXT_FEATURES = 256 + 3
+TEXT_FEATURES = (1 << WORD_SLOT_BITS) + 256 + 3
 METADATA_FEATURES = 3 + SOURCE_SLOTS + LANG_SLOTS
 
 

@@ -37,6 +37,29 @@ def test_held_out_documents(tables, spark, tmp_path):
     assert np.mean(judged) > 0.95
 
 
+def test_text_view_reads_words_and_their_order():
+    """Both kinds of text have the same letters and words; only neighbours differ."""
+    rng = random.Random(2)
+    texts, good = [], []
+    for k in range(400):
+        parts = rng.choices(["dog bites man", "salt eats slat"] if k % 2 else ["man bites dog", "slat eats salt"], k=12)
+        texts.append(" . ".join(parts))
+        good.append(k % 2)
+    x, y = np.array([quality.text_features(t) for t in texts]), np.array(good, float)
+    model = quality.fit_logistic(x[:300], y[:300])
+    assert np.mean((model.probability(x[300:]) > 0.5) == y[300:]) > 0.95
+
+
+def test_word_shares_of_odd_texts(monkeypatch):
+    for text in (b"", b" \n ", b"\x00"):
+        assert quality.word_shares(text).sum() == 0
+    assert (quality.word_shares(b"  One two\n") == quality.word_shares(b"one  TWO")).all()
+    text = b"some words " * 500
+    whole = quality.word_shares(text)
+    monkeypatch.setattr(quality, "BLOCK_BYTES", 1100)
+    assert np.abs(quality.word_shares(text) - whole).max() < 0.02
+
+
 def test_views_teach_each_other():
     rng = np.random.default_rng(4)
     truth = rng.integers(0, 2, 4000)
