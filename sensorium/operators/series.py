@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorium.operators.partitioning import in_small_parts
+
 HOUR = 3600
 
 
@@ -43,23 +45,27 @@ def around_moments(moments: DataFrame, readings: DataFrame, around_s: int = 300,
     seconds before to as many after: their count, first and last temperature by
     event time, lowest and highest. Takes readings with a time and a temperature.
 
-    Readings are first merged per second. Time is cut into blocks, and a reading
-    near an edge goes to both blocks, so that no task needs a sensor's whole history
-    and no reading is paired with each moment near it.
+    Time is cut into blocks, and a reading near an edge goes to both blocks, so that
+    no task needs a sensor's whole history. There, readings are first merged per
+    second, and none is paired with each moment near it. Blocks are dealt to tasks in
+    parts of limited size.
     """
     def block(t: Column) -> Column:
         return t - F.pmod(t, F.lit(block_s))
 
     t, step = F.col("_t"), F.lit(block_s).cast("long")
-    seconds = readings.dropDuplicates(["id", "timestamp", "seq"]).groupBy("id", F.col("timestamp").alias("_t")).agg(
+    rows = readings.count()
+    blocks = F.explode(F.sequence(block(t - around_s), block(t + around_s), step))
+    dealt = in_small_parts(readings.select("id", F.col("timestamp").alias("_t"), "seq", "temperature").withColumn("_block", blocks), ["id", "_block"], rows)
+    seconds = dealt.dropDuplicates(["id", "_block", "_t", "seq"]).groupBy("id", "_block", "_t").agg(
         F.count(F.lit(1)).alias("_n"), F.min_by("temperature", "seq").alias("_first"), F.max_by("temperature", "seq").alias("_last"),
         F.min("temperature").alias("_min"), F.max("temperature").alias("_max"))
-    seconds = seconds.withColumn("_block", F.explode(F.sequence(block(t - around_s), block(t + around_s), step)))
     asked = moments.select("id", F.unix_seconds("alert_time").alias("_t"), F.struct("*").alias("_moment")).withColumn("_block", block(t))
 
     near = Window.partitionBy("id", "_block").orderBy("_t").rangeBetween(-around_s, around_s)
     read_at = F.when(F.col("_n").isNotNull(), t)
-    found = asked.unionByName(seconds, allowMissingColumns=True).select(
+    both = in_small_parts(asked.unionByName(seconds, allowMissingColumns=True), ["id", "_block"], 2 * rows)
+    found = both.select(
         "_moment", F.coalesce(F.sum("_n").over(near), F.lit(0)).alias("count"), F.min_by("_first", read_at).over(near).alias("first_temp"),
         F.max_by("_last", read_at).over(near).alias("last_temp"), F.min("_min").over(near).alias("min_temp"), F.max("_max").over(near).alias("max_temp"))
     return found.where("_moment IS NOT NULL").select("_moment.*", "count", "first_temp", "last_temp", "min_temp", "max_temp")

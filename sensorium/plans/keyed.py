@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators import alerts, rolling, series
+from sensorium.operators.partitioning import in_small_parts
 from sensorium.operators.readings import valid_temperature
 from sensorium.session import work_dir, write_and_read
 from sensorium.sources.tables import read_table
@@ -228,7 +229,8 @@ FROM r WHERE temperature > 30.0 GROUP BY id, run
 def alert_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each alert with the sensor's temperatures from five minutes before it to five
     minutes after."""
-    moments = alert_digest(spark, tables_dir).where("alert_time IS NOT NULL").distinct()
+    alerted = alert_digest(spark, tables_dir).where("alert_time IS NOT NULL")
+    moments = in_small_parts(alerted, ["id", "alert_time"], alerted.count()).distinct()
     usable = _readings(spark, tables_dir).where(valid_temperature() & F.col("timestamp").isNotNull())
     return series.around_moments(moments, usable)
 
