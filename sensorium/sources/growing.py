@@ -19,6 +19,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from sensorium.session import ship_package
 
 READ_BYTES = 1 << 20
+# After a very large growth, tasks read longer ranges instead of becoming more than this.
+MOST_TASKS = 2000
 LOOK_BACK_BYTES = 1 << 16
 SCHEMA = "file_name string, range_start bigint, at bigint, value binary"
 
@@ -98,7 +100,8 @@ class GrowingTextReader(DataSourceStreamReader):
         shrunk = [name for name, size in start.items() if end.get(name, size) < size]
         if shrunk:
             raise ValueError(f"files were cut or replaced after they had been read: {shrunk[:10]}")
-        return cut_ranges(start, end, self.range_bytes)
+        growth = sum(size - start.get(name, 0) for name, size in end.items())
+        return cut_ranges(start, end, max(self.range_bytes, growth // MOST_TASKS))
 
     def read(self, partition: Ranges) -> Iterator[pa.RecordBatch]:
         system, root = self._open()
@@ -126,12 +129,12 @@ class GrowingTextSource(DataSource):
         return GrowingTextReader(self.options["path"], int(self.options["rangebytes"]))
 
 
-def follow_text_files(spark: SparkSession, folder: str, range_bytes: int = 32 << 20) -> DataFrame:
+def follow_text_files(spark: SparkSession, folder: str, range_bytes: int = 1 << 20) -> DataFrame:
     """Complete lines of all files in `folder` and its subfolders, as they are written.
 
     file_name is the path within the folder. `at` counts a line's place from 0 among
-    the lines that end in the `range_bytes` or fewer bytes from `range_start`; adding the
-    lines of earlier ranges gives its number in the file. Only line feeds end a line.
+    the lines that end in the range of bytes from `range_start`; adding the lines of
+    earlier ranges gives its number in the file. One task reads about `range_bytes`. Only line feeds end a line.
     Files may only grow: one that became shorter stops the stream with an error. The
     folder is a path or URI that pyarrow can open. Each position in the checkpoint has
     one number per file, so finished files are best moved away once they have landed;

@@ -139,7 +139,8 @@ def land_growing_files_stream(lines: DataFrame, out_dir: str, checkpoint: str, t
     spark = lines.sparkSession
 
     def write(df: DataFrame, batch_id: int) -> None:
-        batch = df.persist()
+        # Parsed once, by the tasks that read the lines.
+        batch = df.withColumn("_p", parse_reading_fields("value")).persist()
         try:
             before = read_version(spark, f"{out_dir}/files", batch_id - 1)
             if before is None:
@@ -148,7 +149,7 @@ def land_growing_files_stream(lines: DataFrame, out_dir: str, checkpoint: str, t
             ranges = (batch.groupBy("file_name", "range_start").agg(F.count(F.lit(1)).alias("_n")).join(before, "file_name", "left")
                       .withColumn("_before", F.coalesce("lines", F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
             parsed = (batch.join(ranges.select("file_name", "range_start", "_before"), ["file_name", "range_start"])
-                      .select("file_name", (F.col("_before") + F.col("at") + 1).alias("line_no"), "value", parse_reading_fields("value").alias("_p")))
+                      .select("file_name", (F.col("_before") + F.col("at") + 1).alias("line_no"), "value", "_p"))
             (parsed.where("_p.ok").select("file_name", "line_no", "_p.id", "_p.timestamp", "_p.temperature")
              .write.parquet(attempt_path(f"{out_dir}/landed", batch_id)))
             parsed.where("NOT _p.ok").select("file_name", "line_no", "value").write.parquet(attempt_path(f"{out_dir}/rejected", batch_id))

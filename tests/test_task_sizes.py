@@ -1,10 +1,12 @@
 """What one task has to hold stays the same when the input grows."""
 
+import inspect
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorium.operators import partitioning, series
+from sensorium.sources import growing
 
 
 @pytest.fixture
@@ -34,3 +36,10 @@ def test_context_of_moments_deals_readings_in_small_parts(spark, small_tasks):
     found = series.around_moments(moments, _many(spark), around_s=0, block_s=60)
     assert len(small_tasks) == 2 and max(small_tasks) < 200
     assert found.agg(F.count("*"), F.sum("count")).first() == (3000, 3000)
+
+
+def test_large_growth_is_read_by_many_tasks():
+    usual = inspect.signature(growing.follow_text_files).parameters["range_bytes"].default
+    reader = growing.GrowingTextSource({"path": "file:///none", "rangebytes": str(usual)}).streamReader(None)
+    assert len(reader.partitions({}, {"f": 50 << 20})) == 50
+    assert len(reader.partitions({"f": 1 << 20}, {"f": 1 << 40})) <= growing.MOST_TASKS + 1
