@@ -2,9 +2,9 @@
 
 Time windows are half-open `[start, start + size)` and aligned to the epoch;
 empty windows give no row. Event time is `timestamp` in seconds unless a
-function says otherwise. Rows sharing a `seq` count once: they are removed by
-an aggregate keyed by (window keys, seq), whose output the window aggregate
-then combines partially, so a hot sensor spreads over its many windows.
+function says otherwise. Rows sharing a `seq` count once. Readings are dealt to
+tasks by sensor and window, in parts of limited size, so a hot sensor spreads
+over its many windows and no task's memory grows with the input.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.time import tumbling_start
 from sensorium.operators import ordered as O
+from sensorium.operators.partitioning import in_small_parts
 from sensorium.operators.readings import one_per_seq, valid_temperature
 
 MICROS = 1_000_000
+# Sliding windows are worked out in stretches of time with this many starts.
+BLOCK_STEPS = 3600
 
 
 def with_tumbling(df: DataFrame, size_s: int, ts: str = "timestamp") -> DataFrame:
@@ -121,21 +124,37 @@ def step_counts(readings: DataFrame, slide_s: int = 1) -> DataFrame:
     return one_per_seq(df, ["id", "_step"]).groupBy("id", "_step").agg(F.count(F.lit(1)).alias("_n"))
 
 
-def windows_of_steps(steps: DataFrame, size_s: int = 15, slide_s: int = 1) -> DataFrame:
-    """Counts of sliding windows from the counts of the steps that they cover."""
+def windows_of_steps(steps: DataFrame, size_s: int = 15, slide_s: int = 1, rows: int | None = None) -> DataFrame:
+    """Counts of sliding windows from the counts of the steps that they cover; `rows` is
+    about how many steps there are, if that is known.
+
+    A step's count is added at the first window that covers it and taken off after the
+    last. The running sum holds until the next change, so windows are written out from
+    it and never grouped. Time is cut into blocks, and a step whose windows reach into
+    two blocks goes to both, so a sensor with many readings spreads over tasks.
+    """
     if size_s % slide_s:
         raise ValueError("size must be a multiple of slide")
-    starts = F.sequence(F.col("_step") - F.lit(size_s - slide_s), F.col("_step"), F.lit(slide_s))
-    fanned = steps.select("id", "_n", F.explode(starts).alias("_ws"))
-    return (fanned.groupBy("id", "_ws").agg(F.sum("_n").alias("count"))
-                  .select("id", *window_cols(size_s), "count"))
+    block_s = slide_s * max(BLOCK_STEPS, size_s // slide_s)
+    first, last = F.col("_step") - F.lit(size_s - slide_s), F.col("_step")
+    blocks = F.sequence(tumbling_start(first, block_s), tumbling_start(last, block_s), F.lit(block_s).cast("long"))
+    dealt = in_small_parts(steps.select("id", "_step", "_n", F.explode(blocks).alias("_block")), ["id", "_block"],
+                           steps.count() if rows is None else rows)
+    begins, ends = F.greatest(first, "_block"), F.least(last + slide_s, F.col("_block") + block_s)
+    changes = dealt.select("id", "_block", F.inline(F.array(F.struct(begins.alias("_at"), F.col("_n").alias("_change")),
+                                                            F.struct(ends.alias("_at"), (-F.col("_n")).alias("_change")))))
+    # Changes at the same time share one running sum, and only the last of them has a later one next.
+    by_time = Window.partitionBy("id", "_block").orderBy("_at")
+    held = changes.select("id", "_at", F.sum("_change").over(by_time).alias("count"), F.lead("_at").over(by_time).alias("_until"))
+    starts = F.sequence("_at", F.col("_until") - slide_s, F.lit(slide_s).cast("long"))
+    return (held.where((F.col("count") > 0) & (F.col("_until") > F.col("_at"))).select("id", "count", F.explode(starts).alias("_ws"))
+            .select("id", *window_cols(size_s), "count"))
 
 
 def sliding_count(readings: DataFrame, size_s: int = 15, slide_s: int = 1) -> DataFrame:
     """Counts in windows of `size_s` starting every `slide_s` seconds. Readings
-    are first counted per (sensor, slide step); each step count then feeds the
-    size/slide windows covering it, so the fan-out applies to steps, not rows."""
-    return windows_of_steps(step_counts(readings, slide_s), size_s, slide_s)
+    are first counted per (sensor, slide step); the windows are made from those."""
+    return windows_of_steps(step_counts(readings, slide_s), size_s, slide_s, readings.count())
 
 
 def tumbling_proctime_count(readings: DataFrame, size_s: int = 15) -> DataFrame:

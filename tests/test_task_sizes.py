@@ -1,11 +1,12 @@
 """What one task has to hold stays the same when the input grows."""
 
 import inspect
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorium.operators import partitioning, series
+from sensorium.operators import partitioning, series, windows
 from sensorium.sources import growing
 
 
@@ -20,7 +21,7 @@ def small_tasks(monkeypatch):
         largest.append(max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()))
         return dealt
 
-    for module in (series,):
+    for module in (series, windows):
         monkeypatch.setattr(module, "in_small_parts", watched)
     return largest
 
@@ -38,6 +39,25 @@ def test_context_of_moments_deals_readings_in_small_parts(spark, small_tasks):
     assert found.agg(F.count("*"), F.sum("count")).first() == (3000, 3000)
 
 
+@pytest.mark.parametrize("size, slide", [(15, 1), (12, 4), (5, 5)])
+def test_sliding_windows_across_blocks(spark, monkeypatch, size, slide):
+    monkeypatch.setattr(windows, "BLOCK_STEPS", 4)
+    dice = random.Random(size)
+    times = [dice.randrange(-60, 200) for _ in range(80)]
+    found = {r.window_start: r["count"] for r in windows.sliding_count(one_key(spark, [(t, 1) for t in times]), size, slide)
+             .withColumn("window_start", F.unix_seconds("window_start")).collect()}
+    starts = range(-60 // slide * slide - size, 200, slide)
+    expected = {s: sum(s <= t < s + size for t in times) for s in range(starts[0] // slide * slide, 200, slide)}
+    assert found == {s: n for s, n in expected.items() if n}
+
+
+def test_sliding_windows_are_not_grouped(spark):
+    """Windows outnumber readings by size over slide, so no aggregate may hold them."""
+    steps = spark.createDataFrame([("s", 10, 2), ("s", 12, 1)], "id string, _step long, _n long")
+    plan = windows.windows_of_steps(steps, 15, 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_large_growth_is_read_by_many_tasks():
     usual = inspect.signature(growing.follow_text_files).parameters["range_bytes"].default
     reader = growing.GrowingTextSource({"path": "file:///none", "rangebytes": str(usual)}).streamReader(None)
