@@ -120,7 +120,7 @@ def all_sensors_window(readings: DataFrame, size_s: int = 15) -> DataFrame:
 def step_counts(readings: DataFrame, slide_s: int = 1) -> DataFrame:
     """Readings per sensor and step of `slide_s` seconds: id, `_step`, `_n`."""
     df = readings.select("seq", "id", "timestamp").where(F.col("timestamp").isNotNull())
-    df = df.withColumn("_step", tumbling_start("timestamp", slide_s))
+    df = in_small_parts(df.withColumn("_step", tumbling_start("timestamp", slide_s)), ["id", "_step"], readings.count())
     return one_per_seq(df, ["id", "_step"]).groupBy("id", "_step").agg(F.count(F.lit(1)).alias("_n"))
 
 
