@@ -38,7 +38,8 @@ def windowed_readings(readings: DataFrame, size_s: int, keys: tuple[str, ...] =
     df = readings.select("seq", "id", "timestamp", "temperature")
     if valid_only:
         df = df.where(valid_temperature())
-    df = with_tumbling(df, size_s)
+    # A window over all sensors can hold very many readings, so those are spread by seq.
+    df = in_small_parts(with_tumbling(df, size_s), [*keys, "_ws"] if keys else ["_ws", "seq"], readings.count())
     return one_per_seq(df, [*keys, "_ws"])
 
 
@@ -161,7 +162,7 @@ def tumbling_proctime_count(readings: DataFrame, size_s: int = 15) -> DataFrame:
     """Counts per window of arrival (ingest) time, at microsecond precision."""
     size_us = int(size_s) * MICROS
     df = readings.select("seq", "id", F.unix_micros("ingest_time").alias("_t"))
-    df = df.withColumn("_ws", tumbling_start("_t", size_us))
+    df = in_small_parts(df.withColumn("_ws", tumbling_start("_t", size_us)), ["id", "_ws"], readings.count())
     return (one_per_seq(df, ["id", "_ws"]).groupBy("id", "_ws").agg(F.count(F.lit(1)).alias("count"))
             .select("id", F.timestamp_micros("_ws").alias("window_start"),
                     F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"), "count"))

@@ -32,6 +32,12 @@ def _many(spark, n=3000):
     return readings(spark, rows + rows)
 
 
+def test_tumbling_windows_deal_readings_in_small_parts(spark, small_tasks):
+    found = windows.window_mean(_many(spark), 15)
+    assert len(small_tasks) == 1 and small_tasks[0] < 150
+    assert found.agg(F.count("*"), F.sum("n")).first() == (3000, 3000)
+
+
 def test_context_of_moments_deals_readings_in_small_parts(spark, small_tasks):
     moments = spark.range(3000).selectExpr("concat('s', id % 7) AS id", "timestamp_seconds(id * 20) AS alert_time")
     found = series.around_moments(moments, _many(spark), around_s=0, block_s=60)
