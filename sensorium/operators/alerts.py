@@ -17,6 +17,8 @@ from sensorium.session import ship_package
 
 KEY = ["id"]
 ORDER = ["seq"]
+# Readings folded at once in Python, which needs some hundred bytes for each.
+FOLD_ROWS = 100_000
 
 
 def _chunked(df: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +152,7 @@ def _fold_groups(interval: int):
 
 
 def sustained_rise_alert(readings: DataFrame, interval_s: int = 10,
-                         chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> DataFrame:
+                         chunk_rows: int = FOLD_ROWS) -> DataFrame:
     """Alert when a sensor's temperature has not fallen for `interval_s`
     seconds after a rise; pending deadlines fire at the end of the input."""
     fired, pending = sustained_rises(readings, interval_s, chunk_rows)
@@ -164,7 +166,7 @@ def rise_messages(deadlines: DataFrame, interval_s: int = 10) -> DataFrame:
 
 
 def sustained_rises(readings: DataFrame, interval_s: int = 10,
-                    chunk_rows: int = O.DEFAULT_CHUNK_ROWS) -> tuple[DataFrame, DataFrame]:
+                    chunk_rows: int = FOLD_ROWS) -> tuple[DataFrame, DataFrame]:
     """(id, deadline) of the deadlines that a later reading of the sensor reached,
     and of those still pending after its last reading.
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sensorium.operators import partitioning, series, windows
+from sensorium.operators import alerts, partitioning, series, windows
 from sensorium.sources import growing
 
 
@@ -64,6 +64,13 @@ def test_sliding_windows_are_not_grouped(spark):
     assert "Aggregate" not in plan
 
 
+def test_rises_are_folded_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(alerts.O, "with_key_chunks", lambda df, keys, col, rows, cut=alerts.O.with_key_chunks: sizes.append(rows) or cut(df, keys, col, rows))
+    sizes = []
+    assert alerts.sustained_rise_alert(one_key(spark, [(0, 1), (5, 2), (20, 3)])).count() == 2
+    assert sizes and max(sizes) <= 100_000
+
+
 def test_large_growth_is_read_by_many_tasks():
     usual = inspect.signature(growing.follow_text_files).parameters["range_bytes"].default
     reader = growing.GrowingTextSource({"path": "file:///none", "rangebytes": str(usual)}).streamReader(None)
