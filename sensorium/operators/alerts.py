@@ -189,7 +189,7 @@ def sustained_rises(readings: DataFrame, interval_s: int = 10,
         if entering is None:
             rows = rows.withColumn("_d_in", F.lit(None).cast("long"))
         else:
-            rows = rows.join(entering, [*KEY, O.CHUNK])
+            rows = rows.join(F.broadcast(entering), [*KEY, O.CHUNK])
         return rows.groupBy(*KEY, O.CHUNK).applyInPandas(fold, _FOLD_OUT)
 
     results = run(df, None).checkpoint()
@@ -201,8 +201,9 @@ def sustained_rises(readings: DataFrame, interval_s: int = 10,
             *KEY, O.CHUNK, F.col("_want").alias("_d_in")).checkpoint()
         if changed.isEmpty():
             break
-        redo = run(df.join(changed.select(*KEY, O.CHUNK), [*KEY, O.CHUNK], "left_semi"), changed)
-        kept = results.join(changed.select(*KEY, O.CHUNK), [*KEY, O.CHUNK], "left_anti")
+        # Only chunks of sensors that were cut can change: at most one for each chunk_rows readings.
+        redo = run(df, changed)
+        kept = results.join(F.broadcast(changed.select(*KEY, O.CHUNK)), [*KEY, O.CHUNK], "left_anti")
         results = kept.unionByName(redo).checkpoint()
 
     summary = results.where(F.col("kind") == "summary")
