@@ -38,6 +38,12 @@ def test_tumbling_windows_deal_readings_in_small_parts(spark, small_tasks):
     assert found.agg(F.count("*"), F.sum("n")).first() == (3000, 3000)
 
 
+def test_hourly_statistics_deal_readings_in_small_parts(spark, small_tasks):
+    found = windows.window_stats(_many(spark), 60)
+    assert len(small_tasks) == 1 and small_tasks[0] < 150
+    assert found.agg(F.sum("n")).first()[0] == 3000
+
+
 def test_context_of_moments_deals_readings_in_small_parts(spark, small_tasks):
     moments = spark.range(3000).selectExpr("concat('s', id % 7) AS id", "timestamp_seconds(id * 20) AS alert_time")
     found = series.around_moments(moments, _many(spark), around_s=0, block_s=60)
