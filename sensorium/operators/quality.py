@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorium.operators.partitioning import in_small_parts
+
 FAULT_CODE = 9999.0  # temperature value the sensors send when a probe fails
 
 
@@ -12,24 +14,31 @@ def reading_quality(readings: DataFrame) -> DataFrame:
     """Per sensor: rows received, distinct readings (by seq), redelivered
     copies, replays (a reading repeating an earlier reading's timestamp and
     temperature under a new seq), and readings with a missing timestamp, a
-    missing or NaN temperature, or the fault code. Copies are removed by an
-    aggregate keyed by (id, seq); replays are counted as readings minus
-    distinct (timestamp, temperature) pairs, both two-phase aggregates."""
-    per_seq = readings.groupBy("id", "seq").agg(
+    missing or NaN temperature, or the fault code. Copies are merged by (id, seq),
+    then readings by (timestamp, temperature), where all but the first are replays.
+    Both steps deal the rows in parts of limited size; only sums go to the sensor."""
+    rows = readings.count()
+    per_seq = in_small_parts(readings.select("id", "seq", "timestamp", "temperature"), ["id", "seq"], rows).groupBy("id", "seq").agg(
         F.count(F.lit(1)).alias("_rows"), F.first("timestamp").alias("timestamp"),
         F.first("temperature").alias("temperature"))
     t = F.col("temperature")
-    complete = F.col("timestamp").isNotNull() & t.isNotNull()
-    pair = F.when(complete, F.struct("timestamp", "temperature"))
-    return per_seq.groupBy("id").agg(
+    # Readings without a timestamp are spread by seq instead.
+    dealt = in_small_parts(per_seq.withColumn("_at", F.coalesce("timestamp", "seq")), ["id", "_at"], rows)
+    equal = dealt.groupBy("id", "_at", "timestamp", "temperature").agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+
+    def readings_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    return equal.groupBy("id").agg(
         F.sum("_rows").alias("rows"),
-        F.count(F.lit(1)).alias("readings"),
-        (F.sum("_rows") - F.count(F.lit(1))).alias("copies"),
-        (F.count_if(complete) - F.count_distinct(pair)).alias("replays"),
-        F.count_if(F.col("timestamp").isNull()).alias("missing_timestamp"),
-        F.count_if(t.isNull()).alias("missing_temperature"),
-        F.count_if(F.isnan(t)).alias("nan_temperature"),
-        F.count_if(t == F.lit(FAULT_CODE)).alias("fault_code"))
+        F.sum(n).alias("readings"),
+        (F.sum("_rows") - F.sum(n)).alias("copies"),
+        F.sum(F.when(F.col("timestamp").isNotNull() & t.isNotNull(), n - 1).otherwise(0)).alias("replays"),
+        readings_if(F.col("timestamp").isNull()).alias("missing_timestamp"),
+        readings_if(t.isNull()).alias("missing_temperature"),
+        readings_if(F.isnan(t)).alias("nan_temperature"),
+        readings_if(t == F.lit(FAULT_CODE)).alias("fault_code"))
 
 
 def topic_partition_quality(decoded: DataFrame) -> DataFrame:

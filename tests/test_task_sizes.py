@@ -6,8 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sensorium.operators import alerts, partitioning, series, windows
+from sensorium.operators import alerts, partitioning, quality, series, windows
 from sensorium.sources import growing
+from tests.data import one_key, readings
 
 
 @pytest.fixture
@@ -21,7 +22,7 @@ def small_tasks(monkeypatch):
         largest.append(max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()))
         return dealt
 
-    for module in (series, windows):
+    for module in (windows, series, quality):
         monkeypatch.setattr(module, "in_small_parts", watched)
     return largest
 
@@ -44,6 +45,12 @@ def test_hourly_statistics_deal_readings_in_small_parts(spark, small_tasks):
     assert found.agg(F.sum("n")).first()[0] == 3000
 
 
+def test_quality_report_deals_readings_in_small_parts(spark, small_tasks):
+    found = quality.reading_quality(_many(spark))
+    assert len(small_tasks) == 2 and max(small_tasks) < 150
+    assert found.agg(F.sum("rows"), F.sum("readings"), F.sum("copies"), F.sum("replays")).first() == (6000, 3000, 3000, 0)
+
+
 def test_context_of_moments_deals_readings_in_small_parts(spark, small_tasks):
     moments = spark.range(3000).selectExpr("concat('s', id % 7) AS id", "timestamp_seconds(id * 20) AS alert_time")
     found = series.around_moments(moments, _many(spark), around_s=0, block_s=60)
